@@ -1,0 +1,5 @@
+-- Exact distinct EVD patients; the estimate must lie within 5 % of it.
+SELECT count(DISTINCT coalesce(nullif(subject_identifier, ''), nullif(case_identifier, '')))::DOUBLE
+         AS patients_estimate
+FROM report_lab_result
+WHERE test_code = '86518-8'
