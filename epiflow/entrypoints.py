@@ -89,3 +89,51 @@ def gold_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         _t(spark, data_dir, "report_lab_result"),
         _t(spark, data_dir, "report_screening"),
     )
+
+
+def _metric_set(spark: SparkSession, data_dir: str):
+    from epiflow.plans.payload import Metrics
+    return Metrics(
+        _t(spark, data_dir, "report_case_investigation"),
+        _t(spark, data_dir, "report_contact_registration"),
+        _t(spark, data_dir, "report_lab_result"),
+        _t(spark, data_dir, "report_screening"),
+        _t(spark, data_dir, "report_treatment_outcome"),
+    )
+
+
+def metrics_long(spark: SparkSession, data_dir: str) -> DataFrame:
+    from epiflow.plans.payload import metrics_long as long_form
+    return long_form(_metric_set(spark, data_dir))
+
+
+def metrics_payload(spark: SparkSession, data_dir: str) -> DataFrame:
+    from epiflow.plans.payload import metrics_payload as payload
+    return payload(_metric_set(spark, data_dir))
+
+
+# --- request log ---
+
+def app_id_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    from epiflow.plans import requests
+    return requests.app_id_class(_t(spark, data_dir, "request_log"))
+
+
+def json_unwrap(spark: SparkSession, data_dir: str) -> DataFrame:
+    from epiflow.plans import requests
+    return requests.json_unwrap(_t(spark, data_dir, "request_log"))
+
+
+def redact_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    from epiflow.plans import requests
+    return requests.redact_secrets(_t(spark, data_dir, "request_log"))
+
+
+def request_rate_limit(spark: SparkSession, data_dir: str) -> DataFrame:
+    from epiflow.plans import requests
+    return requests.request_rate_limit(_t(spark, data_dir, "request_log"))
+
+
+def request_traffic_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    from epiflow.plans import requests
+    return requests.request_traffic_daily(_t(spark, data_dir, "request_log"))
