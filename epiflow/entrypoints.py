@@ -137,3 +137,63 @@ def request_rate_limit(spark: SparkSession, data_dir: str) -> DataFrame:
 def request_traffic_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     from epiflow.plans import requests
     return requests.request_traffic_daily(_t(spark, data_dir, "request_log"))
+
+
+# --- notifications ---
+
+DEFAULT_NOTIFICATION_SEARCH = "alert"
+
+
+def notification_page(spark: SparkSession, data_dir: str) -> DataFrame:
+    from epiflow.plans import notifications as N
+    return N.notification_page(_t(spark, data_dir, "notifications"))
+
+
+def notification_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    from epiflow.plans import notifications as N
+    return N.notification_search(_t(spark, data_dir, "notifications"), DEFAULT_NOTIFICATION_SEARCH)
+
+
+def notification_inbox(spark: SparkSession, data_dir: str) -> DataFrame:
+    from epiflow.plans import notifications as N
+    return N.notification_inbox(_t(spark, data_dir, "notifications"))
+
+
+def notification_inbox_unread(spark: SparkSession, data_dir: str) -> DataFrame:
+    from epiflow.plans import notifications as N
+    return N.notification_inbox_unread(_t(spark, data_dir, "notifications"))
+
+
+def notification_unread_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from epiflow.plans import notifications as N
+    return N.notification_unread_counts(_t(spark, data_dir, "notifications"))
+
+
+def notification_create_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    from epiflow.plans import notifications as N
+    return N.notification_create_batch(_t(spark, data_dir, "request_log"),
+                                       _t(spark, data_dir, "notifications"))[0]
+
+
+def notification_mark_read(spark: SparkSession, data_dir: str) -> DataFrame:
+    from epiflow.plans import notifications as N
+    return N.notification_mark_read(_t(spark, data_dir, "request_log"),
+                                    _t(spark, data_dir, "notifications"))[0]
+
+
+def notification_mark_all_read(spark: SparkSession, data_dir: str) -> DataFrame:
+    from epiflow.plans import notifications as N
+    return N.notification_mark_all_read(_t(spark, data_dir, "request_log"),
+                                        _t(spark, data_dir, "notifications"))[0]
+
+
+def notification_patch(spark: SparkSession, data_dir: str) -> DataFrame:
+    from epiflow.plans import notifications as N
+    return N.notification_patch(_t(spark, data_dir, "request_log"),
+                                _t(spark, data_dir, "notifications"))[0]
+
+
+def notification_delete(spark: SparkSession, data_dir: str) -> DataFrame:
+    from epiflow.plans import notifications as N
+    return N.notification_delete(_t(spark, data_dir, "request_log"),
+                                 _t(spark, data_dir, "notifications"))[0]

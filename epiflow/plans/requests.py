@@ -81,3 +81,25 @@ def request_traffic_daily(log: DataFrame, limit: int = DEFAULT_LIMIT,
             .agg(F.count(F.lit(1)).alias("requests"),
                  F.count_distinct("client_key").alias("clients"),
                  F.count_if(~F.col("allowed")).cast("bigint").alias("rejected")))
+
+
+# --- typed requests for the jobs that replay the log ---
+
+def last_segment() -> Column:
+    return F.element_at(F.split(F.col("path"), "/"), -1)
+
+
+def segment_from_end(n: int) -> Column:
+    """The n-th path segment counted from the end (1 = last)."""
+    return F.element_at(F.split(F.col("path"), "/"), -n)
+
+
+def with_decoded_body(requests: DataFrame) -> DataFrame:
+    """Add ``body_kind``, ``body_json`` (compact text) and ``body`` as a
+    VARIANT when the decoded body is a JSON object (else NULL)."""
+    from epiflow.functions.json_fields import as_variant
+    d = requests.withColumn("_d", decode_body("body"))
+    return (d.withColumn("body_kind", F.col("_d.kind"))
+            .withColumn("body_json", F.col("_d.decoded"))
+            .withColumn("body", F.when(F.col("body_kind") == "object", as_variant(F.col("body_json"))))
+            .drop("_d"))
