@@ -197,3 +197,64 @@ def notification_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     from epiflow.plans import notifications as N
     return N.notification_delete(_t(spark, data_dir, "request_log"),
                                  _t(spark, data_dir, "notifications"))[0]
+
+
+# --- users ---
+
+def user_serialize(spark: SparkSession, data_dir: str) -> DataFrame:
+    from epiflow.plans import users as U
+    return U.serialize(_t(spark, data_dir, "app_users"))
+
+
+def user_page(spark: SparkSession, data_dir: str) -> DataFrame:
+    from epiflow.plans import users as U
+    return U.user_page(_t(spark, data_dir, "app_users"))
+
+
+def email_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from epiflow.plans import users as U
+    return U.email_conflicts(_t(spark, data_dir, "app_users"))
+
+
+def user_validate(spark: SparkSession, data_dir: str) -> DataFrame:
+    from epiflow.plans import users as U
+    return U.user_validate(_t(spark, data_dir, "request_log"))
+
+
+def user_create_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    from epiflow.plans import users as U
+    return U.user_create_batch(_t(spark, data_dir, "request_log"), _t(spark, data_dir, "app_users"))["users"]
+
+
+def user_patch(spark: SparkSession, data_dir: str) -> DataFrame:
+    from epiflow.plans import users as U
+    return U.user_patch(_t(spark, data_dir, "request_log"), _t(spark, data_dir, "app_users"))["users"]
+
+
+def user_me_patch(spark: SparkSession, data_dir: str) -> DataFrame:
+    from epiflow.plans import users as U
+    return U.user_me_patch(_t(spark, data_dir, "request_log"), _t(spark, data_dir, "app_users"))
+
+
+def user_deactivate(spark: SparkSession, data_dir: str) -> DataFrame:
+    from epiflow.plans import users as U
+    return U.user_deactivate(_t(spark, data_dir, "request_log"), _t(spark, data_dir, "app_users"),
+                             _t(spark, data_dir, "auth_sessions"))["changes"]
+
+
+def user_activate(spark: SparkSession, data_dir: str) -> DataFrame:
+    from epiflow.plans import users as U
+    return U.user_activate(_t(spark, data_dir, "request_log"), _t(spark, data_dir, "app_users"))["changes"]
+
+
+def user_delete_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
+    from epiflow.plans import users as U
+    return U.user_delete_cascade(_t(spark, data_dir, "request_log"), _t(spark, data_dir, "app_users"),
+                                 _t(spark, data_dir, "auth_accounts"),
+                                 _t(spark, data_dir, "auth_sessions"))["summary"]
+
+
+def credential_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    from epiflow.plans import users as U
+    return U.credential_upsert(_t(spark, data_dir, "request_log"), _t(spark, data_dir, "app_users"),
+                               _t(spark, data_dir, "auth_accounts"))["result"]
