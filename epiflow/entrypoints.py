@@ -258,3 +258,20 @@ def credential_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     from epiflow.plans import users as U
     return U.credential_upsert(_t(spark, data_dir, "request_log"), _t(spark, data_dir, "app_users"),
                                _t(spark, data_dir, "auth_accounts"))["result"]
+
+
+# --- message logs ---
+
+def sms_delivery_apply(spark: SparkSession, data_dir: str) -> DataFrame:
+    from epiflow.plans import messaging as M
+    return M.sms_delivery_apply(_t(spark, data_dir, "sms_logs"), _t(spark, data_dir, "sms_delivery_reports"))
+
+
+def delivery_report_unmatched(spark: SparkSession, data_dir: str) -> DataFrame:
+    from epiflow.plans import messaging as M
+    return M.delivery_report_unmatched(_t(spark, data_dir, "sms_delivery_reports"), _t(spark, data_dir, "sms_logs"))
+
+
+def phone_normalise(spark: SparkSession, data_dir: str) -> DataFrame:
+    from epiflow.plans import messaging as M
+    return M.phone_normalise(_t(spark, data_dir, "sms_logs"))
