@@ -275,3 +275,56 @@ def delivery_report_unmatched(spark: SparkSession, data_dir: str) -> DataFrame:
 def phone_normalise(spark: SparkSession, data_dir: str) -> DataFrame:
     from epiflow.plans import messaging as M
     return M.phone_normalise(_t(spark, data_dir, "sms_logs"))
+
+
+# --- catalogue ---
+
+def gold_table_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    from epiflow.plans import catalog
+    return catalog.gold_table_list(spark, data_dir)
+
+
+def gold_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    from epiflow.plans import catalog
+    return catalog.check_gold_schema(spark, data_dir)
+
+
+def ensure_operational_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    from epiflow.plans import catalog
+    return catalog.ensure_operational_tables(spark, catalog.database_for(data_dir), existing_dir=data_dir)
+
+
+# --- streams (each runs until the tables are consumed, then returns the
+# resulting table; progress is kept under the shared checkpoint folder) ---
+
+def _stream_home(spark: SparkSession, name: str, data_dir: str) -> str:
+    import hashlib
+
+    from epiflow.sources import shared_dir
+    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{shared_dir(spark)}/streams/{name}/{tag}"
+
+
+def stream_sms_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    from epiflow.streaming import sms_delivery
+    home = _stream_home(spark, "stream_sms_delivery", data_dir)
+    logs = _t(spark, data_dir, "sms_logs")
+    reports = sms_delivery.read_reports_stream(spark, data_dir, "sms_delivery_reports.parquet")
+    sms_delivery.start(reports, logs, f"{home}/updates", f"{home}/checkpoint").awaitTermination()
+    return sms_delivery.current_log(spark, logs, f"{home}/updates")
+
+
+def stream_redact_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    from epiflow.streaming import redact
+    home = _stream_home(spark, "stream_redact_secrets", data_dir)
+    log = redact.read_log_stream(spark, data_dir, "request_log.parquet")
+    redact.start(log, f"{home}/output", f"{home}/checkpoint").awaitTermination()
+    return redact.read_output(spark, f"{home}/output")
+
+
+def stream_rate_limit(spark: SparkSession, data_dir: str) -> DataFrame:
+    from epiflow.streaming import rate_limit, redact
+    home = _stream_home(spark, "stream_rate_limit", data_dir)
+    log = redact.read_log_stream(spark, data_dir, "request_log.parquet")
+    rate_limit.start(log, f"{home}/output", f"{home}/checkpoint").awaitTermination()
+    return spark.read.parquet(f"{home}/output")

@@ -4,6 +4,7 @@ from epiflow.sources.tables import (
     checkpoint_dir,
     empty_table,
     read_table,
+    shared_dir,
     table_path,
     use_utc,
     write_snapshot,

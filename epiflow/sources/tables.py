@@ -53,3 +53,16 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     if value:
         return value
     return spark.sparkContext.getCheckpointDir()
+
+
+def shared_dir(spark: SparkSession) -> str:
+    """The cluster's shared folder for checkpoints and intermediate tables
+    (``spark.checkpoint.dir``).  Only when the session names none, as in a
+    local test session, a folder of its own is created and set."""
+    existing = checkpoint_dir(spark)
+    if existing:
+        return existing.rstrip("/")
+    import tempfile
+    local = tempfile.mkdtemp(prefix="epiflow-checkpoints-")
+    spark.sparkContext.setCheckpointDir(local)
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
