@@ -5,8 +5,9 @@ take over each other's e-mail addresses): the dependent events are split
 into independent components, each small, which can then be folded in
 parallel.  Each round is a pair of joins and aggregations over the edge
 table; rounds stop when no label changes, which takes about as many rounds
-as the widest component is long.  Lineage is cut every few rounds with a
-reliable checkpoint in the cluster's checkpoint folder.
+as the widest component is long.  The edge table and every round's labels
+are written as reliable checkpoints in the cluster's checkpoint folder, so a
+round never recomputes the lineage that produced the edges.
 """
 
 from __future__ import annotations
@@ -14,19 +15,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CHECKPOINT_EVERY = 4
-
 
 def bipartite_components(edges: DataFrame, left: str, right: str, max_rounds: int = 100) -> DataFrame:
     """(left, component) for every left node; ``component`` is the smallest
     right value reachable from it.  Edge columns must be strings."""
-    e = edges.select(F.col(left).alias("l"), F.col(right).alias("r")).distinct()
-    labels = e.groupBy("l").agg(F.min("r").alias("c"))
-    for round_no in range(1, max_rounds + 1):
+    from epiflow.sources import shared_dir
+    shared_dir(edges.sparkSession)
+    e = edges.select(F.col(left).alias("l"), F.col(right).alias("r")).distinct().checkpoint()
+    labels = e.groupBy("l").agg(F.min("r").alias("c")).checkpoint()
+    for _ in range(max_rounds):
         right_labels = e.join(labels, "l").groupBy("r").agg(F.min("c").alias("c"))
-        updated = e.join(right_labels, "r").groupBy("l").agg(F.min("c").alias("c"))
-        if round_no % CHECKPOINT_EVERY == 0:
-            updated = updated.checkpoint()
+        updated = e.join(right_labels, "r").groupBy("l").agg(F.min("c").alias("c")).checkpoint()
         changed = updated.join(labels.withColumnRenamed("c", "_old"), "l").where(F.col("c") != F.col("_old"))
         if changed.isEmpty():
             return updated.withColumnRenamed("l", left).withColumnRenamed("c", "component")

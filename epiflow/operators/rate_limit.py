@@ -12,10 +12,20 @@ on every earlier request of its client: it is a fold.  The fold runs where
 the data already sits: the log is hash-partitioned by client and sorted by
 (client, time, id) inside each partition, then one pass of ``mapInPandas``
 carries O(1) state (current client, window start, reset, count) through the
-sorted Arrow batches.  No client's requests are ever gathered into a list,
-so a client with a huge share of the traffic streams through one task in
-constant memory.  Times cross into Python as epoch microseconds, which keeps
-the fold independent of the session time zone.
+sorted Arrow batches.  No client's requests are ever gathered into a list.
+Times cross into Python as epoch microseconds, which keeps the fold
+independent of the session time zone.
+
+Hot clients are split before the fold: a request that comes more than one
+window after the previous request of its client always opens a new window,
+whatever happened before, so a client's requests fall into independent
+segments at such gaps.  Gaps are found per (client, day) with a window
+function, segment numbers are made continuous with per-day offsets computed
+on a table of one row per client and day, and the fold runs per (client,
+segment).  A busy gateway with idle periods is thereby spread over many
+tasks; only an unbroken stream of requests (no gap longer than the window)
+stays one sequence, because each of its windows starts where the previous
+one ended.
 """
 
 from __future__ import annotations
@@ -64,10 +74,37 @@ class _NoKey:
 _NO_KEY = _NoKey()
 
 
+DAY_US = 86_400 * 1_000_000
+
+
+def gap_segments(df: DataFrame, key: str, t_us: str, order: str, gap_us: int) -> DataFrame:
+    """Add ``_seg``: per ``key``, the number of gaps longer than ``gap_us``
+    before each row (rows in order of ``t_us``, ``order``).  Computed per
+    (key, day) plus per-day offsets, so no key is gathered whole."""
+    from pyspark.sql import Window
+    local_w = Window.partitionBy(key, "_day").orderBy(t_us, order)
+    x = (df.withColumn("_day", F.floor(F.col(t_us) / DAY_US))
+         .withColumn("_prev", F.lag(t_us).over(local_w)))
+    x = x.withColumn("_local_gaps", F.sum(
+        (F.col("_prev").isNotNull() & (F.col(t_us) - F.col("_prev") > gap_us)).cast("int")).over(
+        local_w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    per_day = x.groupBy(key, "_day").agg(F.min(t_us).alias("_first"), F.max(t_us).alias("_last"),
+                                         F.max("_local_gaps").alias("_day_gaps"))
+    days_w = Window.partitionBy(key).orderBy("_day")
+    prev_last = F.lag("_last").over(days_w)
+    per_day = per_day.withColumn("_opens", (prev_last.isNull() | (F.col("_first") - prev_last > gap_us)).cast("int"))
+    per_day = per_day.withColumn("_before", F.coalesce(F.sum(F.col("_opens") + F.col("_day_gaps")).over(
+        days_w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    return (x.join(per_day.select(key, "_day", "_opens", "_before"), [key, "_day"])
+            .withColumn("_seg", (F.col("_before") + F.col("_opens") + F.col("_local_gaps")).cast("bigint"))
+            .drop("_day", "_prev", "_local_gaps", "_opens", "_before"))
+
+
 def fixed_window_decisions(df: DataFrame, key: str, time_col: str, order_col: str,
                            limit: int = DEFAULT_LIMIT,
                            window_seconds: float = DEFAULT_WINDOW_SECONDS,
-                           carry: tuple[str, ...] = ()) -> DataFrame:
+                           carry: tuple[str, ...] = (),
+                           split_at_gaps: bool = True) -> DataFrame:
     """Add ``allowed`` and ``window_start`` to every row of ``df``.
 
     ``key`` identifies the client, rows of a client are decided in order of
@@ -76,12 +113,13 @@ def fixed_window_decisions(df: DataFrame, key: str, time_col: str, order_col: st
     if limit < 1 or window_seconds <= 0:
         raise ValueError("limit must be >= 1 and window_seconds > 0")
     window_us = int(round(window_seconds * 1_000_000))
-    staged = (
-        df.select(F.col(key).alias("_k"), F.unix_micros(F.col(time_col)).alias("_t"),
-                  F.col(order_col).alias("_o"), *carry)
-        .repartition("_k")
-        .sortWithinPartitions("_k", "_t", "_o")
-    )
+    staged = df.select(F.col(key).alias("_k"), F.unix_micros(F.col(time_col)).alias("_t"),
+                       F.col(order_col).alias("_o"), *carry)
+    if split_at_gaps:
+        staged = gap_segments(staged, "_k", "_t", "_o", window_us)
+    else:
+        staged = staged.withColumn("_seg", F.lit(0).cast("bigint"))
+    staged = staged.repartition("_k", "_seg").sortWithinPartitions("_k", "_seg", "_t", "_o")
     out_schema = T.StructType(staged.schema.fields + [
         T.StructField("_allowed", T.BooleanType()),
         T.StructField("_start", T.LongType()),
@@ -90,7 +128,7 @@ def fixed_window_decisions(df: DataFrame, key: str, time_col: str, order_col: st
     def fold(batches):
         state: dict = {}
         for pdf in batches:
-            allowed, starts = fold_windows(pdf["_k"].tolist(), pdf["_t"].to_numpy(),
+            allowed, starts = fold_windows(list(zip(pdf["_k"], pdf["_seg"])), pdf["_t"].to_numpy(),
                                            limit, window_us, state)
             yield pdf.assign(_allowed=allowed, _start=pd.Series(starts, index=pdf.index))
 

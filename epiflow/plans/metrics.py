@@ -4,8 +4,8 @@ Each function takes the report DataFrames it needs and returns a lazy
 DataFrame.  Everything is declarative: filters and column lists reach the
 Parquet scan, every metric is one pass of partial + final hash aggregation,
 and the only data-dependent constant (the newest event of a table, which
-anchors its 24-hour window) is a scalar subquery that Spark runs first over
-the two or three event-time columns alone.
+anchors its 24-hour window) is a one-row aggregate over the two or three
+event-time columns alone, broadcast to the scan that uses it.
 
 Outputs are small by construction (one row, one row per period, or one row
 per place), so nothing here ever brings raw rows to the driver.
@@ -72,13 +72,14 @@ def evd_tests(lab: DataFrame) -> DataFrame:
     return lab.where(F.col("test_code") == F.lit(EVD_TEST_CODE))
 
 
-def newest_event(df: DataFrame, event: Column) -> Column:
-    """The newest event instant of ``df`` as a scalar subquery.
+def with_anchor(df: DataFrame, event: Column, name: str = "_anchor") -> DataFrame:
+    """``df`` with its newest event instant as column ``name``.
 
-    Spark executes it once, before the aggregation that uses it, reading only
-    the event-time columns; the result is a single value, so nothing grows
-    with the data."""
-    return df.agg(F.max(event)).scalar()
+    The newest instant is a global aggregate over the event-time columns
+    alone; it has exactly one row, so broadcasting it is bounded whatever the
+    table size, and the join is a nested loop over a single build row."""
+    bounds = df.agg(F.max(event).alias(name))
+    return df.crossJoin(F.broadcast(bounds))
 
 
 def patient_identifier() -> Column:
@@ -96,9 +97,9 @@ def _round_half_away_1(total: Column, n: Column, divisor: int) -> Column:
 
 
 def lab_summary(lab: DataFrame) -> DataFrame:
-    evd = evd_tests(lab)
     ev = lab_event_time()
-    anchor = newest_event(evd, ev)
+    evd = with_anchor(evd_tests(lab), ev)
+    anchor = F.col("_anchor")
     pos = F.col("positive_test_count").cast("bigint")
     neg = F.col("negative_test_count").cast("bigint")
     inc = F.col("inconclusive_test_count").cast("bigint")
@@ -166,8 +167,8 @@ def lab_trend(lab: DataFrame) -> DataFrame:
 
 def case_summary(cases: DataFrame, outcomes: DataFrame, contacts: DataFrame) -> DataFrame:
     c_ev = case_event_time()
-    c_anchor = newest_event(cases, c_ev)
-    c = cases.agg(
+    c_anchor = F.col("_anchor")
+    c = with_anchor(cases, c_ev).agg(
         sum0("total_investigation_count").alias("total_cases"),
         sum0("final_suspected_count").alias("suspected"),
         sum0("final_probable_count").alias("probable"),
@@ -180,8 +181,8 @@ def case_summary(cases: DataFrame, outcomes: DataFrame, contacts: DataFrame) ->
         utc_seconds_text(F.max(c_ev)).alias("window_end"),
     )
     o_ev = outcome_event_time()
-    o_anchor = newest_event(outcomes, o_ev)
-    o = outcomes.agg(
+    o_anchor = F.col("_anchor")
+    o = with_anchor(outcomes, o_ev).agg(
         sum0("deceased_count").alias("deaths"),
         sum0("recovered_count").alias("recoveries"),
         sum0(F.when(in_last_24h(o_ev, o_anchor), F.col("deceased_count"))).alias("deaths_24h"),
@@ -251,8 +252,8 @@ def _suspected_screenings() -> Column:
 
 def poe_summary(screening: DataFrame) -> DataFrame:
     ev = screening_event_time()
-    anchor = newest_event(screening, ev)
-    agg = screening.agg(
+    anchor = F.col("_anchor")
+    agg = with_anchor(screening, ev).agg(
         sum0("total_screening_count").alias("total_screened"),
         sum0("flagged_screening_count").alias("alerts"),
         sum0(_suspected_screenings()).alias("suspected"),

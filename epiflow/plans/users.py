@@ -481,6 +481,11 @@ def user_patch(log: DataFrame, users: DataFrame) -> dict[str, DataFrame]:
         J.string_field(b, "role").alias("new_role"),
         J.boolean_field(b, "banned").alias("new_banned"),
     )
+    # the staged edits feed four branches below; keep them once in the
+    # shared checkpoint folder instead of decoding the bodies four times
+    from epiflow.sources import shared_dir
+    shared_dir(log.sparkSession)
+    staged = staged.checkpoint()
     email_req = staged.where(F.col("new_email").isNotNull())
     refused = _refused_email_changes(email_req, users).where(F.col("refused")).select("request_id")
     applied = staged.join(refused, "request_id", "left_anti")

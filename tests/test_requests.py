@@ -111,3 +111,32 @@ def test_rate_limit_does_not_depend_on_partitioning(spark, sf001):
     a = requests.request_rate_limit(log.repartition(7), limit=3, window_seconds=600)
     b = requests.request_rate_limit(log.coalesce(1), limit=3, window_seconds=600)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_gap_split_equals_unsplit_fold(spark):
+    import datetime as dt
+    import random
+    rng = random.Random(7)
+    t0 = dt.datetime(2026, 3, 1)
+    rows, rid = [], 0
+    # made-up traffic: one hot client in bursts across days, a few quiet ones,
+    # ties on time and bursts that cross midnight
+    for burst in range(60):
+        start = t0 + dt.timedelta(hours=7 * burst, seconds=rng.randint(0, 3000))
+        for _ in range(rng.randint(5, 40)):
+            rid += 1
+            rows.append((rid, start + dt.timedelta(seconds=rng.randint(0, 150)), "hot"))
+    for c in range(5):
+        for _ in range(30):
+            rid += 1
+            rows.append((rid, t0 + dt.timedelta(minutes=rng.randint(0, 20000)), f"c{c}"))
+    df = spark.createDataFrame(rows, "request_id long, received_at timestamp, client_key string").repartition(5)
+    split = fixed_window_decisions(df, "client_key", "received_at", "request_id", limit=7, window_seconds=60)
+    whole = fixed_window_decisions(df, "client_key", "received_at", "request_id", limit=7, window_seconds=60,
+                                   split_at_gaps=False)
+    assert split.exceptAll(whole).count() == 0 and whole.exceptAll(split).count() == 0
+    from epiflow.operators.rate_limit import gap_segments
+    from pyspark.sql import functions as F
+    staged = df.select("client_key", F.unix_micros("received_at").alias("t"), "request_id")
+    segs = gap_segments(staged, "client_key", "t", "request_id", 60_000_000)
+    assert segs.where("client_key = 'hot'").select("_seg").distinct().count() >= 30
