@@ -270,7 +270,9 @@ def user_deactivate(log: DataFrame, users: DataFrame, sessions: DataFrame) -> di
         F.max_by(F.struct(F.coalesce(F.when(reason != "", reason), F.lit(DEFAULT_BAN_REASON)).alias("reason"),
                           F.col("received_at").alias("at")),
                  F.struct("received_at", "request_id")).alias("_last"))
-    per_user_sessions = sessions.groupBy(F.col("userId").alias("target")).agg(F.count(F.lit(1)).alias("_n"))
+    targets = last.select(F.col("target").alias("userId"))
+    per_user_sessions = (sessions.join(targets, "userId", "left_semi")
+                         .groupBy(F.col("userId").alias("target")).agg(F.count(F.lit(1)).alias("_n")))
     changed = (last.join(per_user_sessions, "target", "left")
                .select(F.col("target").alias("id"), F.lit(True).alias("banned"),
                        F.col("_last.reason").alias("banReason"),
@@ -305,9 +307,11 @@ def user_delete_cascade(log: DataFrame, users: DataFrame, accounts: DataFrame,
                         sessions: DataFrame) -> dict[str, DataFrame]:
     known, unknown = _existing(delete_requests(log), users, "target")
     deleted = known.select(F.col("target").alias("id")).distinct()
-    per_user_sessions = sessions.groupBy(F.col("userId").alias("id")).agg(F.count(F.lit(1)).alias("sessions_removed"))
+    per_user_sessions = (sessions.join(deleted.select(F.col("id").alias("userId")), "userId", "left_semi")
+                         .groupBy(F.col("userId").alias("id")).agg(F.count(F.lit(1)).alias("sessions_removed")))
     # an account linked by both owner and account id counts once for that user
-    linked = accounts.select(F.explode(F.array_distinct(F.array("userId", "accountId"))).alias("id"))
+    linked = (accounts.select(F.explode(F.array_distinct(F.array("userId", "accountId"))).alias("id"))
+              .join(deleted, "id", "left_semi"))
     per_user_accounts = linked.groupBy("id").agg(F.count(F.lit(1)).alias("accounts_removed"))
     summary = (deleted.join(per_user_sessions, "id", "left").join(per_user_accounts, "id", "left")
                .select("id", F.coalesce("sessions_removed", F.lit(0)).cast("bigint").alias("sessions_removed"),
