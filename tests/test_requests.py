@@ -140,3 +140,11 @@ def test_gap_split_equals_unsplit_fold(spark):
     staged = df.select("client_key", F.unix_micros("received_at").alias("t"), "request_id")
     segs = gap_segments(staged, "client_key", "t", "request_id", 60_000_000)
     assert segs.where("client_key = 'hot'").select("_seg").distinct().count() >= 30
+
+
+def test_lone_surrogate_stays_valid_text():
+    # made-up body with a lone surrogate escape, valid JSON but not UTF-8
+    value = json_body.unwrap('{"a": "x\\ud800y"}')
+    text = json_body.dumps(value)
+    text.encode("utf-8")
+    assert json.loads(text) == value
