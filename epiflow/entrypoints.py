@@ -141,7 +141,7 @@ def request_traffic_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- notifications ---
 
-DEFAULT_NOTIFICATION_SEARCH = "alert"
+DEFAULT_NOTIFICATION_SEARCH = None
 
 
 def notification_page(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -206,6 +206,16 @@ def user_serialize(spark: SparkSession, data_dir: str) -> DataFrame:
     return U.serialize(_t(spark, data_dir, "app_users"))
 
 
+def email_normalise(spark: SparkSession, data_dir: str) -> DataFrame:
+    from epiflow.plans import users as U
+    return U.email_normalise(_t(spark, data_dir, "app_users"))
+
+
+def role_normalise(spark: SparkSession, data_dir: str) -> DataFrame:
+    from epiflow.plans import users as U
+    return U.role_normalise(_t(spark, data_dir, "app_users"))
+
+
 def user_page(spark: SparkSession, data_dir: str) -> DataFrame:
     from epiflow.plans import users as U
     return U.user_page(_t(spark, data_dir, "app_users"))

@@ -71,6 +71,20 @@ def serialize(users: DataFrame) -> DataFrame:
     )
 
 
+def email_normalise(users: DataFrame) -> DataFrame:
+    """Stored e-mail and its normalised form (outer white space removed,
+    lower-cased), the form every e-mail comparison uses."""
+    return users.select("id", "email", normalise_email("email").alias("email_normalised"))
+
+
+def role_normalise(users: DataFrame) -> DataFrame:
+    """Stored role and the role the service acts on: 'user' or 'admin'
+    exactly, anything else counts as 'user'."""
+    role = F.col("role")
+    return users.select("id", "role", F.when(role.isin(*ROLES), role).otherwise(F.lit(DEFAULT_ROLE))
+                        .alias("role_normalised"))
+
+
 def user_page(users: DataFrame, search: str | None = None, status: str | None = None,
               page: int = DEFAULT_PAGE, limit: int = DEFAULT_LIMIT) -> DataFrame:
     matches = users

@@ -11,7 +11,7 @@ from epiflow.plans import users as U
 
 from .compare import assert_same, duck
 
-ORACLE = ["user_serialize", "user_page", "email_conflicts", "user_validate", "user_create_batch",
+ORACLE = ["email_normalise", "role_normalise", "user_serialize", "user_page", "email_conflicts", "user_validate", "user_create_batch",
           "user_me_patch", "user_deactivate", "user_activate", "user_delete_cascade", "credential_upsert"]
 ORDERED = {"user_page"}
 
