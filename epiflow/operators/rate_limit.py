@@ -23,9 +23,17 @@ segments at such gaps.  Gaps are found per (client, day) with a window
 function, segment numbers are made continuous with per-day offsets computed
 on a table of one row per client and day, and the fold runs per (client,
 segment).  A busy gateway with idle periods is thereby spread over many
-tasks; only an unbroken stream of requests (no gap longer than the window)
-stays one sequence, because each of its windows starts where the previous
-one ended.
+tasks.
+
+A segment that is still large (an unbroken stream of requests) goes through
+a block-parallel fold instead: its time line is cut into blocks of
+``block_windows`` window lengths.  The state entering a block is either
+"no open window" or an open window started by one of the requests in the
+last window length of the previous block, so each block is folded once per
+possible entry state (vectorised, linear in the block's rows), giving a
+table from entry to exit state.  Chaining those small tables block by block
+fixes the true entry of every block, and each block is then folded again
+from its true entry, all blocks in parallel.
 """
 
 from __future__ import annotations
@@ -100,11 +108,117 @@ def gap_segments(df: DataFrame, key: str, t_us: str, order: str, gap_us: int) ->
             .drop("_day", "_prev", "_local_gaps", "_opens", "_before"))
 
 
+HOT_SEGMENT_ROWS = 2_000_000
+BLOCK_WINDOWS = 1440
+NO_ENTRY = -(2**63)
+
+
+def _block_exits(entry_t: np.ndarray, t: np.ndarray, window_us: int,
+                 block_end: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each entry (an open window started at ``entry_t``, or -1 for no
+    open window), the index of the last window start inside the block (-1
+    when none) and whether that window is still open at the block's end."""
+    n = len(t)
+    fresh = entry_t < 0
+    # first request that opens a new window after the entry's window
+    cur = np.where(fresh, 0, np.searchsorted(t, entry_t + window_us, side="right"))
+    last = np.full(len(entry_t), -1, dtype=np.int64)
+    active = cur < n
+    while active.any():
+        idx = np.nonzero(active)[0]
+        last[idx] = cur[idx]
+        cur[idx] = np.searchsorted(t, t[cur[idx]] + window_us, side="right")
+        active = cur < n
+    open_at_end = (last >= 0) & (t[np.maximum(last, 0)] + window_us >= block_end)
+    return last, open_at_end
+
+
+def _hot_segment_decisions(staged: DataFrame, limit: int, window_us: int, block_windows: int) -> DataFrame:
+    """Block-parallel fold of large (key, segment) runs; see the module notes."""
+    from pyspark.sql import Window
+
+    block_us = window_us * block_windows
+    rows = staged.withColumn("_block", F.floor(F.col("_t") / block_us).cast("bigint"))
+    tail = rows.where(F.col("_t") >= (F.col("_block") + 1) * block_us - window_us)
+    candidates = tail.select("_k", "_seg", (F.col("_block") + 1).alias("_block"), "_t", "_o",
+                             F.lit(1).alias("_kind"))
+    phase_a_in = rows.select("_k", "_seg", "_block", "_t", "_o", F.lit(0).alias("_kind")).unionByName(candidates)
+    table_schema = ("_k string, _seg long, _block long, entry_o long, entry_t long, entry_count long, "
+                    "exit_o long, exit_t long, exit_count long")
+
+    def block_table(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(["_t", "_o"], kind="stable")
+        main = pdf[pdf["_kind"] == 0]
+        cand = pdf[pdf["_kind"] == 1]
+        k, seg, block = pdf["_k"].iloc[0], pdf["_seg"].iloc[0], int(pdf["_block"].iloc[0])
+        block_end = (block + 1) * block_us
+        t = main["_t"].to_numpy(dtype=np.int64)
+        o = main["_o"].to_numpy(dtype=np.int64)
+        ct = cand["_t"].to_numpy(dtype=np.int64)
+        # requests of a candidate's window before this block: from it to the end
+        ccount = np.minimum(limit, len(ct) - np.arange(len(ct)))
+        entry_t = np.concatenate([[-1], ct])
+        entry_o = np.concatenate([[NO_ENTRY], cand["_o"].to_numpy(dtype=np.int64)])
+        entry_count = np.concatenate([[0], ccount])
+        if len(t) == 0:
+            return pd.DataFrame(columns=table_schema_cols)
+        last, open_end = _block_exits(entry_t, t, window_us, block_end)
+        # requests of the exit window inside this block, capped at the limit
+        exit_count = np.where(open_end, np.minimum(limit, len(t) - last), 0)
+        return pd.DataFrame({
+            "_k": k, "_seg": seg, "_block": block,
+            "entry_o": entry_o, "entry_t": entry_t, "entry_count": entry_count,
+            "exit_o": np.where(open_end, o[np.maximum(last, 0)], NO_ENTRY),
+            "exit_t": np.where(open_end, t[np.maximum(last, 0)], -1),
+            "exit_count": exit_count,
+        })
+
+    table_schema_cols = [c.split()[0] for c in table_schema.split(", ")]
+    table = phase_a_in.groupBy("_k", "_seg", "_block").applyInPandas(block_table, table_schema)
+
+    def chain(pdf: pd.DataFrame) -> pd.DataFrame:
+        fresh = (NO_ENTRY, -1, 0)
+        out, prev_block, state = [], None, fresh
+        by_block = {b: g.set_index("entry_o") for b, g in pdf.groupby("_block")}
+        for b in sorted(by_block):
+            g = by_block[b]
+            entry = state if prev_block is not None and b == prev_block + 1 else fresh
+            if entry[0] not in g.index:
+                raise RuntimeError(f"block {b}: no table row for entry {entry[0]}")
+            row = g.loc[entry[0]]
+            out.append((pdf["_k"].iloc[0], int(pdf["_seg"].iloc[0]), int(b), entry[1], entry[2]))
+            state = (int(row["exit_o"]), int(row["exit_t"]), int(row["exit_count"]))
+            prev_block = b
+        return pd.DataFrame(out, columns=["_k", "_seg", "_block", "start_t", "start_count"])
+
+    entries = table.groupBy("_k", "_seg").applyInPandas(
+        chain, "_k string, _seg long, _block long, start_t long, start_count long")
+    carry_cols = [c for c in staged.columns if c not in ("_k", "_seg", "_t", "_o")]
+    out_schema = T.StructType(rows.schema.fields + [
+        T.StructField("start_t", T.LongType()), T.StructField("start_count", T.LongType()),
+        T.StructField("_allowed", T.BooleanType()), T.StructField("_start", T.LongType())])
+
+    def refold(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(["_t", "_o"], kind="stable")
+        start_t, count = int(pdf["start_t"].iloc[0]), int(pdf["start_count"].iloc[0])
+        state = {"key": pdf["_k"].iloc[0]}
+        if start_t >= 0:
+            state.update(start=start_t, reset=start_t + window_us, count=count)
+        allowed, starts = fold_windows([state["key"]] * len(pdf), pdf["_t"].to_numpy(), limit, window_us, state)
+        return pdf.assign(_allowed=allowed, _start=starts)
+
+    joined = rows.join(entries, ["_k", "_seg", "_block"])
+    decided = joined.groupBy("_k", "_seg", "_block").applyInPandas(refold, out_schema)
+    return decided.select("_k", "_seg", "_t", "_o", *carry_cols, "_allowed", "_start")
+
+
 def fixed_window_decisions(df: DataFrame, key: str, time_col: str, order_col: str,
                            limit: int = DEFAULT_LIMIT,
                            window_seconds: float = DEFAULT_WINDOW_SECONDS,
                            carry: tuple[str, ...] = (),
-                           split_at_gaps: bool = True) -> DataFrame:
+                           split_at_gaps: bool = True,
+                           hot_segment_rows: int | None = HOT_SEGMENT_ROWS,
+                           block_windows: int = BLOCK_WINDOWS) -> DataFrame:
     """Add ``allowed`` and ``window_start`` to every row of ``df``.
 
     ``key`` identifies the client, rows of a client are decided in order of
@@ -119,6 +233,15 @@ def fixed_window_decisions(df: DataFrame, key: str, time_col: str, order_col: st
         staged = gap_segments(staged, "_k", "_t", "_o", window_us)
     else:
         staged = staged.withColumn("_seg", F.lit(0).cast("bigint"))
+    hot_decided = None
+    if hot_segment_rows is not None:
+        # segments above the threshold: at most (rows / threshold) of them,
+        # so the list of hot segments has a proven size bound
+        sizes = staged.groupBy("_k", "_seg").agg(F.count(F.lit(1)).alias("_n"))
+        hot = F.broadcast(sizes.where(F.col("_n") > hot_segment_rows).select("_k", "_seg"))
+        hot_decided = _hot_segment_decisions(staged.join(hot, ["_k", "_seg"], "left_semi"),
+                                             limit, window_us, block_windows)
+        staged = staged.join(hot, ["_k", "_seg"], "left_anti")
     staged = staged.repartition("_k", "_seg").sortWithinPartitions("_k", "_seg", "_t", "_o")
     out_schema = T.StructType(staged.schema.fields + [
         T.StructField("_allowed", T.BooleanType()),
@@ -133,6 +256,8 @@ def fixed_window_decisions(df: DataFrame, key: str, time_col: str, order_col: st
             yield pdf.assign(_allowed=allowed, _start=pd.Series(starts, index=pdf.index))
 
     decided = staged.mapInPandas(fold, out_schema)
+    if hot_decided is not None:
+        decided = decided.unionByName(hot_decided)
     return decided.select(
         F.col("_k").alias(key), F.timestamp_micros("_t").alias(time_col),
         F.col("_o").alias(order_col), *carry,

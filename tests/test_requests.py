@@ -148,3 +148,35 @@ def test_lone_surrogate_stays_valid_text():
     text = json_body.dumps(value)
     text.encode("utf-8")
     assert json.loads(text) == value
+
+
+@pytest.mark.parametrize("block_windows", [1, 3, 50])
+def test_block_parallel_fold_equals_sequential_fold(spark, block_windows):
+    import datetime as dt
+    import random
+    rng = random.Random(block_windows)
+    t0 = dt.datetime(2026, 3, 1)
+    rows, t = [], t0
+    # made-up unbroken stream of one client (no gap longer than the window),
+    # with ties on time, plus a quiet client
+    for rid in range(1, 3000):
+        t = t + dt.timedelta(milliseconds=rng.choice([0, 5, 400, 900, 2000, 7000]))
+        rows.append((rid, t, "gateway"))
+    rows += [(10_000 + i, t0 + dt.timedelta(minutes=3 * i), "quiet") for i in range(40)]
+    df = spark.createDataFrame(rows, "request_id long, received_at timestamp, client_key string").repartition(4)
+    blocked = fixed_window_decisions(df, "client_key", "received_at", "request_id", limit=4, window_seconds=10,
+                                     hot_segment_rows=100, block_windows=block_windows)
+    plain = fixed_window_decisions(df, "client_key", "received_at", "request_id", limit=4, window_seconds=10,
+                                   hot_segment_rows=None)
+    assert blocked.count() == len(rows)
+    assert blocked.exceptAll(plain).count() == 0 and plain.exceptAll(blocked).count() == 0
+
+
+def test_block_path_on_the_request_log(spark, sf001):
+    log = spark.read.parquet(f"{sf001}/request_log.parquet")
+    keyed = log.select("request_id", "received_at", requests.client_key().alias("client_key"))
+    forced = fixed_window_decisions(keyed, "client_key", "received_at", "request_id", limit=2,
+                                    window_seconds=3600, hot_segment_rows=2, block_windows=2)
+    plain = fixed_window_decisions(keyed, "client_key", "received_at", "request_id", limit=2,
+                                   window_seconds=3600, hot_segment_rows=None, split_at_gaps=False)
+    assert forced.exceptAll(plain).count() == 0 and plain.exceptAll(forced).count() == 0
