@@ -16,7 +16,9 @@ sorted Arrow batches.  No client's requests are ever gathered into a list.
 Times cross into Python as epoch microseconds, which keeps the fold
 independent of the session time zone.
 
-Hot clients are split before the fold: a request that comes more than one
+Hot clients (more requests than a threshold; found first by one count per
+client, at most rows / threshold of them) are split before the fold: a
+request that comes more than one
 window after the previous request of its client always opens a new window,
 whatever happened before, so a client's requests fall into independent
 segments at such gaps.  Gaps are found per (client, day) with a window
@@ -212,52 +214,65 @@ def _hot_segment_decisions(staged: DataFrame, limit: int, window_us: int, block_
     return decided.select("_k", "_seg", "_t", "_o", *carry_cols, "_allowed", "_start")
 
 
+def _plain_fold(staged: DataFrame, limit: int, window_us: int) -> DataFrame:
+    """The fold over (key, segment) runs, one sorted pass per partition."""
+    staged = staged.repartition("_k", "_seg").sortWithinPartitions("_k", "_seg", "_t", "_o")
+    out_schema = T.StructType(staged.schema.fields + [
+        T.StructField("_allowed", T.BooleanType()),
+        T.StructField("_start", T.LongType()),
+    ])
+
+    def fold(batches):
+        state: dict = {}
+        for pdf in batches:
+            allowed, starts = fold_windows(list(zip(pdf["_k"], pdf["_seg"])), pdf["_t"].to_numpy(),
+                                           limit, window_us, state)
+            yield pdf.assign(_allowed=allowed, _start=pd.Series(starts, index=pdf.index))
+
+    return staged.mapInPandas(fold, out_schema)
+
+
+def hot_keys(staged: DataFrame, hot_key_rows: int) -> list:
+    """Keys with more than ``hot_key_rows`` rows.  There are at most
+    rows / hot_key_rows of them, so the list is small by construction; it is
+    found by one partial-aggregated count over the key column."""
+    counts = staged.groupBy("_k").agg(F.count(F.lit(1)).alias("_n"))
+    return [r["_k"] for r in counts.where(F.col("_n") > hot_key_rows).select("_k").collect()]
+
+
 def fixed_window_decisions(df: DataFrame, key: str, time_col: str, order_col: str,
                            limit: int = DEFAULT_LIMIT,
                            window_seconds: float = DEFAULT_WINDOW_SECONDS,
                            carry: tuple[str, ...] = (),
-                           split_at_gaps: bool = True,
-                           hot_segment_rows: int | None = HOT_SEGMENT_ROWS,
+                           hot_key_rows: int | None = HOT_SEGMENT_ROWS,
                            block_windows: int = BLOCK_WINDOWS) -> DataFrame:
     """Add ``allowed`` and ``window_start`` to every row of ``df``.
 
     ``key`` identifies the client, rows of a client are decided in order of
     (``time_col``, ``order_col``); ``carry`` columns pass through unchanged,
-    so callers need no join back to the input."""
+    so callers need no join back to the input.  Clients with more than
+    ``hot_key_rows`` requests are split at idle gaps, and their segments that
+    are still larger go through the block-parallel fold; ``None`` folds every
+    client in one sequence."""
     if limit < 1 or window_seconds <= 0:
         raise ValueError("limit must be >= 1 and window_seconds > 0")
     window_us = int(round(window_seconds * 1_000_000))
     staged = df.select(F.col(key).alias("_k"), F.unix_micros(F.col(time_col)).alias("_t"),
                        F.col(order_col).alias("_o"), *carry)
-    if split_at_gaps:
-        staged = gap_segments(staged, "_k", "_t", "_o", window_us)
+    hot = hot_keys(staged, hot_key_rows) if hot_key_rows is not None else []
+    if not hot:
+        decided = _plain_fold(staged.withColumn("_seg", F.lit(0).cast("bigint")), limit, window_us)
     else:
-        staged = staged.withColumn("_seg", F.lit(0).cast("bigint"))
-    hot_decided = None
-    if hot_segment_rows is not None:
-        # segments above the threshold: at most (rows / threshold) of them,
-        # so the list of hot segments has a proven size bound
-        sizes = staged.groupBy("_k", "_seg").agg(F.count(F.lit(1)).alias("_n"))
-        hot = F.broadcast(sizes.where(F.col("_n") > hot_segment_rows).select("_k", "_seg"))
-        hot_decided = _hot_segment_decisions(staged.join(hot, ["_k", "_seg"], "left_semi"),
-                                             limit, window_us, block_windows)
-        staged = staged.join(hot, ["_k", "_seg"], "left_anti")
-    staged = staged.repartition("_k", "_seg").sortWithinPartitions("_k", "_seg", "_t", "_o")
-    out_schema = T.StructType(staged.schema.fields + [
-        T.StructField("_allowed", T.BooleanType()),
-        T.StructField("_start", T.LongType()),
-    ])
-
-    def fold(batches):
-        state: dict = {}
-        for pdf in batches:
-            allowed, starts = fold_windows(list(zip(pdf["_k"], pdf["_seg"])), pdf["_t"].to_numpy(),
-                                           limit, window_us, state)
-            yield pdf.assign(_allowed=allowed, _start=pd.Series(starts, index=pdf.index))
-
-    decided = staged.mapInPandas(fold, out_schema)
-    if hot_decided is not None:
-        decided = decided.unionByName(hot_decided)
+        is_hot = F.coalesce(F.col("_k").isin(hot), F.lit(False))
+        cold = _plain_fold(staged.where(~is_hot).withColumn("_seg", F.lit(0).cast("bigint")), limit, window_us)
+        segmented = gap_segments(staged.where(is_hot), "_k", "_t", "_o", window_us)
+        sizes = segmented.groupBy("_k", "_seg").agg(F.count(F.lit(1)).alias("_n"))
+        # at most (rows / hot_key_rows) segments are large: a bounded broadcast
+        big = F.broadcast(sizes.where(F.col("_n") > hot_key_rows).select("_k", "_seg"))
+        small = _plain_fold(segmented.join(big, ["_k", "_seg"], "left_anti"), limit, window_us)
+        blocked = _hot_segment_decisions(segmented.join(big, ["_k", "_seg"], "left_semi"),
+                                         limit, window_us, block_windows)
+        decided = cold.unionByName(small).unionByName(blocked)
     return decided.select(
         F.col("_k").alias(key), F.timestamp_micros("_t").alias(time_col),
         F.col("_o").alias(order_col), *carry,

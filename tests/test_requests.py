@@ -131,9 +131,10 @@ def test_gap_split_equals_unsplit_fold(spark):
             rid += 1
             rows.append((rid, t0 + dt.timedelta(minutes=rng.randint(0, 20000)), f"c{c}"))
     df = spark.createDataFrame(rows, "request_id long, received_at timestamp, client_key string").repartition(5)
-    split = fixed_window_decisions(df, "client_key", "received_at", "request_id", limit=7, window_seconds=60)
+    split = fixed_window_decisions(df, "client_key", "received_at", "request_id", limit=7, window_seconds=60,
+                                   hot_key_rows=50)
     whole = fixed_window_decisions(df, "client_key", "received_at", "request_id", limit=7, window_seconds=60,
-                                   split_at_gaps=False)
+                                   hot_key_rows=None)
     assert split.exceptAll(whole).count() == 0 and whole.exceptAll(split).count() == 0
     from epiflow.operators.rate_limit import gap_segments
     from pyspark.sql import functions as F
@@ -165,9 +166,9 @@ def test_block_parallel_fold_equals_sequential_fold(spark, block_windows):
     rows += [(10_000 + i, t0 + dt.timedelta(minutes=3 * i), "quiet") for i in range(40)]
     df = spark.createDataFrame(rows, "request_id long, received_at timestamp, client_key string").repartition(4)
     blocked = fixed_window_decisions(df, "client_key", "received_at", "request_id", limit=4, window_seconds=10,
-                                     hot_segment_rows=100, block_windows=block_windows)
+                                     hot_key_rows=100, block_windows=block_windows)
     plain = fixed_window_decisions(df, "client_key", "received_at", "request_id", limit=4, window_seconds=10,
-                                   hot_segment_rows=None)
+                                   hot_key_rows=None)
     assert blocked.count() == len(rows)
     assert blocked.exceptAll(plain).count() == 0 and plain.exceptAll(blocked).count() == 0
 
@@ -176,7 +177,7 @@ def test_block_path_on_the_request_log(spark, sf001):
     log = spark.read.parquet(f"{sf001}/request_log.parquet")
     keyed = log.select("request_id", "received_at", requests.client_key().alias("client_key"))
     forced = fixed_window_decisions(keyed, "client_key", "received_at", "request_id", limit=2,
-                                    window_seconds=3600, hot_segment_rows=2, block_windows=2)
+                                    window_seconds=3600, hot_key_rows=2, block_windows=2)
     plain = fixed_window_decisions(keyed, "client_key", "received_at", "request_id", limit=2,
-                                   window_seconds=3600, hot_segment_rows=None, split_at_gaps=False)
+                                   window_seconds=3600, hot_key_rows=None)
     assert forced.exceptAll(plain).count() == 0 and plain.exceptAll(forced).count() == 0
