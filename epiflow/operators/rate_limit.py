@@ -256,6 +256,8 @@ def fixed_window_decisions(df: DataFrame, key: str, time_col: str, order_col: st
     client in one sequence."""
     if limit < 1 or window_seconds <= 0:
         raise ValueError("limit must be >= 1 and window_seconds > 0")
+    from epiflow.sources import ship_library
+    ship_library(df.sparkSession)
     window_us = int(round(window_seconds * 1_000_000))
     staged = df.select(F.col(key).alias("_k"), F.unix_micros(F.col(time_col)).alias("_t"),
                        F.col(order_col).alias("_o"), *carry)

@@ -442,6 +442,8 @@ def _refused_email_changes(email_req: DataFrame, users: DataFrame) -> DataFrame:
     from pyspark.sql import types as T
 
     from epiflow.operators.components import bipartite_components
+    from epiflow.sources import ship_library
+    ship_library(users.sparkSession)
 
     holders = (users.where(F.col("email").isNotNull())
                .select(F.col("id").alias("user"), normalise_email("email").alias("email")))

@@ -3,8 +3,10 @@
 from epiflow.sources.tables import (
     checkpoint_dir,
     empty_table,
+    prepare,
     read_table,
     shared_dir,
+    ship_library,
     table_path,
     use_utc,
     write_snapshot,

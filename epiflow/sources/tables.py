@@ -28,7 +28,7 @@ def use_utc(spark: SparkSession) -> None:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan one table with its declared schema."""
-    use_utc(spark)
+    prepare(spark)
     return spark.read.schema(schemas.ALL_TABLES[name]).parquet(table_path(data_dir, name))
 
 
@@ -66,3 +66,37 @@ def shared_dir(spark: SparkSession) -> str:
     local = tempfile.mkdtemp(prefix="epiflow-checkpoints-")
     spark.sparkContext.setCheckpointDir(local)
     return spark.sparkContext.getCheckpointDir().rstrip("/")
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make the library importable in the Python workers, once per context.
+
+    Pandas UDFs and grouped-map functions refer to library modules, which a
+    worker must import; on a cluster (or from another working directory)
+    the package is not on the workers' path unless it is shipped.  The
+    package is zipped and added with ``addPyFile``, which sends it to every
+    executor, including ones that join later."""
+    sc = spark.sparkContext
+    if getattr(sc, "_epiflow_shipped", False):
+        return
+    import os
+    import tempfile
+    import zipfile
+
+    import epiflow
+    root = os.path.dirname(os.path.abspath(epiflow.__file__))
+    fd, path = tempfile.mkstemp(prefix="epiflow-", suffix=".zip")
+    with os.fdopen(fd, "wb") as raw, zipfile.ZipFile(raw, "w", zipfile.ZIP_DEFLATED) as z:
+        for dirpath, _, files in os.walk(root):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(dirpath, name)
+                    z.write(full, os.path.relpath(full, os.path.dirname(root)))
+    sc.addPyFile(path)
+    sc._epiflow_shipped = True
+
+
+def prepare(spark: SparkSession) -> None:
+    """UTC session time zone and the library shipped to the workers."""
+    use_utc(spark)
+    ship_library(spark)

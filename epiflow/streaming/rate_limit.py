@@ -27,6 +27,8 @@ STATE_SCHEMA = "start_us long, reset_us long, count long"
 
 def decisions(log_stream: DataFrame, limit: int = DEFAULT_LIMIT,
               window_seconds: float = DEFAULT_WINDOW_SECONDS) -> DataFrame:
+    from epiflow.sources import ship_library
+    ship_library(log_stream.sparkSession)
     window_us = int(round(window_seconds * 1_000_000))
     staged = log_stream.select("request_id", client_key().alias("client_key"),
                                F.unix_micros("received_at").alias("t_us"))
