@@ -114,13 +114,17 @@ def lab_summary(lab: DataFrame) -> DataFrame:
         sum0("unknown_result_count").alias("unknown_results"),
         sum0("result_not_available_count").alias("pending_results"),
         F.sum(pos + neg + inc).alias("_den"),
-        F.count_distinct(patient_identifier()).alias("patients_tested"),
         F.sum(tat).alias("_tat_sum"),
         F.count(tat).alias("_tat_n"),
         F.min(period).alias("_first"),
         F.max(period).alias("_last"),
         sum0(F.when(in_last_24h(ev, anchor), F.col("total_test_count"))).alias("tests_24h"),
     )
+    # the exact distinct count runs as its own aggregation over the
+    # identifier column alone, so only identifiers cross the shuffle (not
+    # every partial sum alongside each identifier); the sums above need none
+    patients = evd_tests(lab).agg(F.count_distinct(patient_identifier()).alias("patients_tested"))
+    agg = agg.crossJoin(patients)
     positivity = F.when(
         F.col("_den") > 0, F.col("positive").cast("double") * 100.0 / F.col("_den")
     ).otherwise(F.lit(0.0))
