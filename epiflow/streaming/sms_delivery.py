@@ -8,14 +8,18 @@ sets it, so the result does not depend on batch boundaries, and a callback
 seen twice changes nothing.  No watermark: a callback may come at any time.
 
 After each micro-batch the log rows of the touched message ids are written,
-with their folded values, to ``<updates>/batch_id=<n>``; a re-run of the
-same batch after a failure overwrites the same folder, so no change is
-applied twice.  The current log is the base log overlaid with the newest
-written row of each log id (``current_log``).
+with their folded values, to a new folder ``<updates>/batch_id=<n>/attempt=<id>``.
+A batch that runs again after a failure writes another attempt with the
+same rows (the fold is deterministic), and a failed attempt leaves no
+committed files, so readers lose nothing and apply nothing twice: the
+current log is the base log overlaid with the row of the newest batch for
+each log id (``current_log``).  Nothing is ever overwritten or deleted.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -48,8 +52,9 @@ def start(reports: DataFrame, base_logs: DataFrame, updates_dir: str, checkpoint
             if touched.count() <= BROADCAST_TOUCHED_LIMIT:
                 keys = F.broadcast(keys)
             rows = apply_folded(base_logs.join(keys, "providerMessageId", "left_semi"), touched)
+            attempt = uuid.uuid4().hex
             (rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-             .write.mode("overwrite").parquet(f"{updates_dir}/batch_id={batch_id}"))
+             .write.mode("errorifexists").parquet(f"{updates_dir}/batch_id={batch_id}/attempt={attempt}"))
         finally:
             touched.unpersist()
 
@@ -67,5 +72,6 @@ def current_log(spark: SparkSession, base_logs: DataFrame, updates_dir: str) ->
     except Exception:
         return base_logs.select(*SMS_COLUMNS)
     newest = (updates.withColumn("_n", F.row_number().over(
-        Window.partitionBy("id").orderBy(F.col("batch_id").desc()))).where("_n = 1").select(*SMS_COLUMNS))
+        Window.partitionBy("id").orderBy(F.col("batch_id").desc(), F.col("attempt")))).where("_n = 1")
+        .select(*SMS_COLUMNS))
     return base_logs.select(*SMS_COLUMNS).join(newest.select("id"), "id", "left_anti").unionByName(newest)

@@ -27,6 +27,7 @@ def _rows(spark, schema, rows):
 
 
 def test_each_column_keeps_its_own_last_value(spark):
+    # made-up log rows and callbacks for the test
     t = dt.datetime(2026, 1, 1)
     logs = _rows(spark, schemas.SMS_LOGS, [
         {"id": "a", "recipientPhone": "0700", "message": "m", "provider": "p", "providerMessageId": "M1",

@@ -47,6 +47,7 @@ def test_unwrap_rules():
 
 
 def test_json_unwrap_job(spark):
+    # made-up bodies for the test, one of them deliberately broken
     rows = [
         {"request_id": 1, "received_at": None, "method": "POST", "path": "/x", "body": ' {"k": [1, {"z": null}]} '},
         {"request_id": 2, "method": "POST", "path": "/x", "body": json.dumps(json.dumps({"a": True}))},

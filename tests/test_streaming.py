@@ -15,7 +15,9 @@ def _split(src: str, out_dir: str, order_col: str, parts: int) -> list[str]:
     df = table.to_pandas().sort_values(order_col)
     os.makedirs(out_dir, exist_ok=True)
     names = []
-    for i, chunk in enumerate(np.array_split(df, parts)):
+    bounds = np.linspace(0, len(df), parts + 1).astype(int)
+    for i, (lo, hi) in enumerate(zip(bounds[:-1], bounds[1:])):
+        chunk = df.iloc[lo:hi]
         name = f"part-{i:03d}.parquet"
         pq.write_table(pa.Table.from_pandas(chunk, schema=table.schema, preserve_index=False),
                        os.path.join(out_dir, name))

@@ -112,6 +112,7 @@ def test_user_patch_equals_sequential_replay(spark, folder):
 
 
 def test_patch_email_taken_then_released(spark):
+    # made-up users and addresses for the test
     t = dt.datetime(2026, 1, 1)
     users = _rows(spark, schemas.APP_USERS, [
         {"id": "a", "email": "one@x.org", "emailVerified": True, "role": "user", "banned": False,
