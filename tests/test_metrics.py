@@ -11,7 +11,7 @@ ORDERED = {"lab_trend", "case_trend", "poe_by_point", "geography_by_county"}
 METRIC_QUERIES = [
     "last_updated", "lab_summary", "lab_trend", "case_summary", "case_trend",
     "poe_summary", "poe_by_point", "poe_point_totals", "geography_by_county",
-    "county_totals", "gold_coverage",
+    "county_totals", "gold_coverage", "metrics_long",
 ]
 
 
