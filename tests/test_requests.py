@@ -10,7 +10,7 @@ from epiflow.plans import sql as reference_sql
 
 from .compare import assert_same, duck
 
-ORACLE_QUERIES = ["app_id_class", "request_rate_limit", "request_traffic_daily"]
+ORACLE_QUERIES = ["app_id_class", "json_unwrap", "request_rate_limit", "request_traffic_daily"]
 
 
 @pytest.mark.parametrize("name", ORACLE_QUERIES)

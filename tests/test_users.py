@@ -134,3 +134,15 @@ def test_patch_email_taken_then_released(spark):
     got = {r.id: r.email for r in out["users"].collect()}
     assert got == {"a": "two@x.org", "b": "one@x.org"}
     assert [r.request_id for r in out["refused"].collect()] == [1]
+
+
+def test_user_page_with_search_and_status(spark, sf001):
+    users = spark.read.parquet(f"{sf001}/app_users.parquet")
+    got = U.user_page(users, search="AR", status="inactive", page=1, limit=5)
+    sql = """
+    WITH ordered AS (
+      SELECT *, row_number() OVER (ORDER BY createdAt DESC, id ASC) AS position, count(*) OVER () AS total
+      FROM app_users
+      WHERE banned AND (lower(name) LIKE '%ar%' OR lower(email) LIKE '%ar%' OR lower(role) LIKE '%ar%'))
+    SELECT id, position::BIGINT AS position, total::BIGINT AS total FROM ordered WHERE position <= 5"""
+    assert_same(got.select("id", "position", "total"), duck(sf001), sql, ordered=True)
