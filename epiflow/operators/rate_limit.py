@@ -28,8 +28,8 @@ segment).  A busy gateway with idle periods is thereby spread over many
 tasks.
 
 A segment that is still large (an unbroken stream of requests) goes through
-a block-parallel fold instead: its time line is cut into blocks of
-``block_windows`` window lengths.  The state entering a block is either
+a block-parallel fold instead: its time line is cut into blocks of about
+sqrt(windows spanned) window lengths.  The state entering a block is either
 "no open window" or an open window started by one of the requests in the
 last window length of the previous block, so each block is folded once per
 possible entry state (vectorised, linear in the block's rows), giving a
@@ -111,7 +111,7 @@ def gap_segments(df: DataFrame, key: str, t_us: str, order: str, gap_us: int) ->
 
 
 HOT_SEGMENT_ROWS = 2_000_000
-BLOCK_WINDOWS = 1440
+MIN_BLOCK_WINDOWS = 16
 NO_ENTRY = -(2**63)
 
 
@@ -135,16 +135,16 @@ def _block_exits(entry_t: np.ndarray, t: np.ndarray, window_us: int,
     return last, open_at_end
 
 
-def _hot_segment_decisions(staged: DataFrame, limit: int, window_us: int, block_windows: int) -> DataFrame:
-    """Block-parallel fold of large (key, segment) runs; see the module notes."""
-    from pyspark.sql import Window
-
-    block_us = window_us * block_windows
+def _hot_segment_decisions(staged: DataFrame, limit: int, window_us: int) -> DataFrame:
+    """Block-parallel fold of large (key, segment) runs; see the module notes.
+    ``staged`` carries ``_bw``, the block length in windows of its segment."""
+    block_us = F.col("_bw") * F.lit(window_us)
     rows = staged.withColumn("_block", F.floor(F.col("_t") / block_us).cast("bigint"))
     tail = rows.where(F.col("_t") >= (F.col("_block") + 1) * block_us - window_us)
-    candidates = tail.select("_k", "_seg", (F.col("_block") + 1).alias("_block"), "_t", "_o",
+    candidates = tail.select("_k", "_seg", "_bw", (F.col("_block") + 1).alias("_block"), "_t", "_o",
                              F.lit(1).alias("_kind"))
-    phase_a_in = rows.select("_k", "_seg", "_block", "_t", "_o", F.lit(0).alias("_kind")).unionByName(candidates)
+    phase_a_in = rows.select("_k", "_seg", "_bw", "_block", "_t", "_o", F.lit(0).alias("_kind")).unionByName(
+        candidates)
     table_schema = ("_k string, _seg long, _block long, entry_o long, entry_t long, entry_count long, "
                     "exit_o long, exit_t long, exit_count long")
 
@@ -153,7 +153,7 @@ def _hot_segment_decisions(staged: DataFrame, limit: int, window_us: int, block_
         main = pdf[pdf["_kind"] == 0]
         cand = pdf[pdf["_kind"] == 1]
         k, seg, block = pdf["_k"].iloc[0], pdf["_seg"].iloc[0], int(pdf["_block"].iloc[0])
-        block_end = (block + 1) * block_us
+        block_end = (block + 1) * int(pdf["_bw"].iloc[0]) * window_us
         t = main["_t"].to_numpy(dtype=np.int64)
         o = main["_o"].to_numpy(dtype=np.int64)
         ct = cand["_t"].to_numpy(dtype=np.int64)
@@ -195,7 +195,7 @@ def _hot_segment_decisions(staged: DataFrame, limit: int, window_us: int, block_
 
     entries = table.groupBy("_k", "_seg").applyInPandas(
         chain, "_k string, _seg long, _block long, start_t long, start_count long")
-    carry_cols = [c for c in staged.columns if c not in ("_k", "_seg", "_t", "_o")]
+    carry_cols = [c for c in staged.columns if c not in ("_k", "_seg", "_t", "_o", "_bw")]
     out_schema = T.StructType(rows.schema.fields + [
         T.StructField("start_t", T.LongType()), T.StructField("start_count", T.LongType()),
         T.StructField("_allowed", T.BooleanType()), T.StructField("_start", T.LongType())])
@@ -245,7 +245,7 @@ def fixed_window_decisions(df: DataFrame, key: str, time_col: str, order_col: st
                            window_seconds: float = DEFAULT_WINDOW_SECONDS,
                            carry: tuple[str, ...] = (),
                            hot_key_rows: int | None = HOT_SEGMENT_ROWS,
-                           block_windows: int = BLOCK_WINDOWS) -> DataFrame:
+                           block_windows: int | None = None) -> DataFrame:
     """Add ``allowed`` and ``window_start`` to every row of ``df``.
 
     ``key`` identifies the client, rows of a client are decided in order of
@@ -253,7 +253,10 @@ def fixed_window_decisions(df: DataFrame, key: str, time_col: str, order_col: st
     so callers need no join back to the input.  Clients with more than
     ``hot_key_rows`` requests are split at idle gaps, and their segments that
     are still larger go through the block-parallel fold; ``None`` folds every
-    client in one sequence."""
+    client in one sequence.  Blocks span ``block_windows`` window lengths;
+    by default about the square root of the windows a segment spans, which
+    balances the per-block folds against the per-segment chaining table
+    (both then hold about rows / sqrt(windows) rows)."""
     if limit < 1 or window_seconds <= 0:
         raise ValueError("limit must be >= 1 and window_seconds > 0")
     from epiflow.sources import ship_library
@@ -268,12 +271,14 @@ def fixed_window_decisions(df: DataFrame, key: str, time_col: str, order_col: st
         is_hot = F.coalesce(F.col("_k").isin(hot), F.lit(False))
         cold = _plain_fold(staged.where(~is_hot).withColumn("_seg", F.lit(0).cast("bigint")), limit, window_us)
         segmented = gap_segments(staged.where(is_hot), "_k", "_t", "_o", window_us)
-        sizes = segmented.groupBy("_k", "_seg").agg(F.count(F.lit(1)).alias("_n"))
+        sizes = segmented.groupBy("_k", "_seg").agg(F.count(F.lit(1)).alias("_n"),
+                                                     ((F.max("_t") - F.min("_t")) / window_us).alias("_span"))
+        bw = (F.lit(block_windows) if block_windows is not None
+              else F.greatest(F.lit(MIN_BLOCK_WINDOWS), F.ceil(F.sqrt(F.col("_span")))))
         # at most (rows / hot_key_rows) segments are large: a bounded broadcast
-        big = F.broadcast(sizes.where(F.col("_n") > hot_key_rows).select("_k", "_seg"))
-        small = _plain_fold(segmented.join(big, ["_k", "_seg"], "left_anti"), limit, window_us)
-        blocked = _hot_segment_decisions(segmented.join(big, ["_k", "_seg"], "left_semi"),
-                                         limit, window_us, block_windows)
+        big = F.broadcast(sizes.where(F.col("_n") > hot_key_rows).select("_k", "_seg", bw.cast("bigint").alias("_bw")))
+        small = _plain_fold(segmented.join(big.select("_k", "_seg"), ["_k", "_seg"], "left_anti"), limit, window_us)
+        blocked = _hot_segment_decisions(segmented.join(big, ["_k", "_seg"]), limit, window_us)
         decided = cold.unionByName(small).unionByName(blocked)
     return decided.select(
         F.col("_k").alias(key), F.timestamp_micros("_t").alias(time_col),

@@ -152,7 +152,7 @@ def test_lone_surrogate_stays_valid_text():
     assert json.loads(text) == value
 
 
-@pytest.mark.parametrize("block_windows", [1, 3, 50])
+@pytest.mark.parametrize("block_windows", [1, 3, 50, None])
 def test_block_parallel_fold_equals_sequential_fold(spark, block_windows):
     import datetime as dt
     import random
