@@ -307,12 +307,18 @@ def ensure_operational_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- streams (each runs until the tables are consumed, then returns the
 # resulting table; progress is kept under the shared checkpoint folder) ---
 
+# Version of the folder layout a stream keeps under the shared folder; a
+# layout change gets a new version, so progress in an older layout is never
+# resumed by code that reads another one.
+STREAM_LAYOUT = "v2"
+
+
 def _stream_home(spark: SparkSession, name: str, data_dir: str) -> str:
     import hashlib
 
     from epiflow.sources import shared_dir
     tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{shared_dir(spark)}/streams/{name}/{tag}"
+    return f"{shared_dir(spark)}/streams/{name}/{STREAM_LAYOUT}/{tag}"
 
 
 def stream_sms_delivery(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -94,3 +94,16 @@ def test_rate_limit_stream_equals_fold_in_request_order(spark, sf001, scratch):
     for rid, (allowed, start_us) in want.items():
         assert got[rid][0] == allowed, rid
         assert int(pd.Timestamp(got[rid][1]).value // 1000) == start_us, rid
+
+
+def test_registered_streams_end_at_their_batch_twins(spark, sf001):
+    from epiflow import entrypoints
+    got = entrypoints.stream_sms_delivery(spark, sf001)
+    want = entrypoints.sms_delivery_apply(spark, sf001)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    got = entrypoints.stream_redact_secrets(spark, sf001)
+    want = entrypoints.redact_secrets(spark, sf001)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    got = {r.request_id: r.allowed for r in entrypoints.stream_rate_limit(spark, sf001).collect()}
+    want = _fold_in_id_order(pd.read_parquet(f"{sf001}/request_log.parquet"), 100, 60)
+    assert got == {rid: allowed for rid, (allowed, _) in want.items()}
