@@ -48,13 +48,20 @@ def _type_name(dt: T.DataType) -> str:
     return dt.simpleString().lower()
 
 
-def schema_mismatches(spark: SparkSession, data_dir: str) -> list[tuple[str, str, str, str | None]]:
+def stored_schemas(spark: SparkSession, data_dir: str) -> dict[str, T.StructType | None]:
+    """The stored schema of every report table (None when missing), read
+    from Parquet footers once."""
+    return {table: _stored_schema(spark, data_dir, table) for table in schemas.REPORT_TABLES}
+
+
+def schema_mismatches(spark: SparkSession, data_dir: str,
+                      stored: dict[str, T.StructType | None] | None = None) -> list[tuple[str, str, str, str | None]]:
     """(table, column, declared, found) for every declared column that is
     missing or of another type; found is None for a missing column or table."""
+    stored = stored if stored is not None else stored_schemas(spark, data_dir)
     bad = []
     for table, declared in schemas.REPORT_TABLES.items():
-        stored = _stored_schema(spark, data_dir, table)
-        found = {f.name: _type_name(f.dataType) for f in stored.fields} if stored else {}
+        found = {f.name: _type_name(f.dataType) for f in stored[table].fields} if stored[table] else {}
         for f in declared.fields:
             want = _type_name(f.dataType)
             if found.get(f.name) != want:
@@ -62,28 +69,31 @@ def schema_mismatches(spark: SparkSession, data_dir: str) -> list[tuple[str, str
     return bad
 
 
-def gold_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_schema_check(spark: SparkSession, data_dir: str,
+                      stored: dict[str, T.StructType | None] | None = None) -> DataFrame:
     """One row per declared (table, column) with the stored type and the
-    number of null rows."""
+    number of null rows: per table one aggregation (null counts of every
+    present column in a single pass), exploded into report rows."""
     use_utc(spark)
+    stored_all = stored if stored is not None else stored_schemas(spark, data_dir)
     parts = []
     for table, declared in schemas.REPORT_TABLES.items():
-        stored = _stored_schema(spark, data_dir, table)
-        found = {f.name: _type_name(f.dataType) for f in stored.fields} if stored else {}
+        found_schema = stored_all[table]
+        found = {f.name: _type_name(f.dataType) for f in found_schema.fields} if found_schema else {}
         present = [f.name for f in declared.fields if f.name in found]
-        meta = spark.createDataFrame(
-            [(table, f.name, _type_name(f.dataType), found.get(f.name)) for f in declared.fields],
-            "table_name string, column_name string, declared_type string, found_type string")
         if present:
-            df = spark.read.parquet(table_path(data_dir, table))
+            df = spark.read.schema(found_schema).parquet(table_path(data_dir, table))
             counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in present])
-            long = counts.select(F.explode(F.array(*[
-                F.struct(F.lit(c).alias("column_name"), F.col(c).cast("bigint").alias("null_rows"))
-                for c in present])).alias("e")).select("e.*")
-            meta = meta.join(long, "column_name", "left")
         else:
-            meta = meta.withColumn("null_rows", F.lit(None).cast("bigint"))
-        parts.append(meta)
+            counts = spark.range(1).select()
+        entries = []
+        for f in declared.fields:
+            nulls = F.col(f.name).cast("bigint") if f.name in found else F.lit(None).cast("bigint")
+            found_type = F.lit(found.get(f.name)).cast("string")
+            entries.append(F.struct(F.lit(table).alias("table_name"), F.lit(f.name).alias("column_name"),
+                                    F.lit(_type_name(f.dataType)).alias("declared_type"),
+                                    found_type.alias("found_type"), nulls.alias("null_rows")))
+        parts.append(counts.select(F.explode(F.array(*entries)).alias("e")).select("e.*"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -96,11 +106,12 @@ def gold_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_gold_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """``gold_schema_check`` that fails the run when a declared column is
     missing or of another type (checked on footers before any data is read)."""
-    bad = schema_mismatches(spark, data_dir)
+    stored = stored_schemas(spark, data_dir)
+    bad = schema_mismatches(spark, data_dir, stored)
     if bad:
         listed = "; ".join(f"{t}.{c}: declared {d}, found {f or 'nothing'}" for t, c, d, f in bad)
         raise SchemaMismatch(listed)
-    return gold_schema_check(spark, data_dir)
+    return gold_schema_check(spark, data_dir, stored)
 
 
 def _ddl(schema: T.StructType) -> str:
