@@ -69,11 +69,15 @@ def schema_mismatches(spark: SparkSession, data_dir: str,
     return bad
 
 
+def _sql_text(value: str | None) -> str:
+    return "CAST(NULL AS STRING)" if value is None else "'" + value.replace("'", "\\'") + "'"
+
+
 def gold_schema_check(spark: SparkSession, data_dir: str,
                       stored: dict[str, T.StructType | None] | None = None) -> DataFrame:
     """One row per declared (table, column) with the stored type and the
     number of null rows: per table one aggregation (null counts of every
-    present column in a single pass), exploded into report rows."""
+    present column in a single pass), unpivoted into report rows."""
     use_utc(spark)
     stored_all = stored if stored is not None else stored_schemas(spark, data_dir)
     parts = []
@@ -83,17 +87,16 @@ def gold_schema_check(spark: SparkSession, data_dir: str,
         present = [f.name for f in declared.fields if f.name in found]
         if present:
             df = spark.read.schema(found_schema).parquet(table_path(data_dir, table))
-            counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in present])
+            counts = df.agg(*[F.expr(f"count_if(`{c}` IS NULL)").alias(c) for c in present])
         else:
             counts = spark.range(1).select()
-        entries = []
-        for f in declared.fields:
-            nulls = F.col(f.name).cast("bigint") if f.name in found else F.lit(None).cast("bigint")
-            found_type = F.lit(found.get(f.name)).cast("string")
-            entries.append(F.struct(F.lit(table).alias("table_name"), F.lit(f.name).alias("column_name"),
-                                    F.lit(_type_name(f.dataType)).alias("declared_type"),
-                                    found_type.alias("found_type"), nulls.alias("null_rows")))
-        parts.append(counts.select(F.explode(F.array(*entries)).alias("e")).select("e.*"))
+        rows = ", ".join(
+            f"{_sql_text(table)}, {_sql_text(f.name)}, {_sql_text(_type_name(f.dataType))}, "
+            f"{_sql_text(found.get(f.name))}, "
+            + (f"CAST(`{f.name}` AS BIGINT)" if f.name in found else "CAST(NULL AS BIGINT)")
+            for f in declared.fields)
+        parts.append(counts.selectExpr(
+            f"stack({len(declared.fields)}, {rows}) AS (table_name, column_name, declared_type, found_type, null_rows)"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
