@@ -2,7 +2,7 @@
 
 Tables are always read with these schemas, never inferred, so a scan over
 thousands of files does not open every footer and a drifted file fails loudly
-instead of silently changing a metric.  Types follow the warehouse contract:
+instead of silently changing a metric.  Types follow the warehouse report layer:
 timestamps are instants (read as UTC), dates are calendar dates, measures are
 32-bit integers that are summed into 64-bit totals.
 """
@@ -144,7 +144,7 @@ REQUEST_LOG = _struct(
     ("body", S),
 )
 
-# The five report tables that make up the analytics contract.
+# The five report tables the dashboard metrics are computed from.
 REPORT_TABLES: dict[str, T.StructType] = {
     "report_case_investigation": REPORT_CASE_INVESTIGATION,
     "report_contact_registration": REPORT_CONTACT_REGISTRATION,
