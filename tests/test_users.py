@@ -146,3 +146,22 @@ def test_user_page_with_search_and_status(spark, sf001):
       WHERE banned AND (lower(name) LIKE '%ar%' OR lower(email) LIKE '%ar%' OR lower(role) LIKE '%ar%'))
     SELECT id, position::BIGINT AS position, total::BIGINT AS total FROM ordered WHERE position <= 5"""
     assert_same(got.select("id", "position", "total"), duck(sf001), sql, ordered=True)
+
+
+def test_me_patch_later_null_image_clears_it(spark):
+    # made-up user and edits for the test
+    t = dt.datetime(2026, 1, 1)
+    users = _rows(spark, schemas.APP_USERS, [
+        {"id": "u1", "name": "A", "email": "a@x.org", "emailVerified": True, "image": "/old.png",
+         "role": "user", "banned": False, "createdAt": t, "updatedAt": t}])
+    log = _rows(spark, schemas.REQUEST_LOG, [
+        {"request_id": 1, "received_at": t + dt.timedelta(hours=1), "method": "PATCH", "path": "/api/users/me",
+         "user_id": "u1", "body": json.dumps({"name": "  Bea  ", "image": " /new.png "})},
+        {"request_id": 2, "received_at": t + dt.timedelta(hours=2), "method": "PATCH", "path": "/api/users/me",
+         "user_id": "u1", "body": json.dumps({"image": None})},
+        {"request_id": 3, "received_at": t + dt.timedelta(hours=3), "method": "PATCH", "path": "/api/users/me",
+         "user_id": "u1", "body": json.dumps({"name": "   "})},
+    ])
+    row = U.user_me_patch(log, users).collect()[0]
+    assert row.name == "Bea" and row.image is None
+    assert row.updatedAt == t + dt.timedelta(hours=2)
