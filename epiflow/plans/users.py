@@ -188,9 +188,14 @@ def _target_user(me_means_caller: bool) -> Column:
 
 
 def _existing(req: DataFrame, users: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """(requests naming an existing user, requests naming none)."""
-    ids = users.select(F.col("id").alias(key))
-    return req.join(ids, key, "left_semi"), req.join(ids, key, "left_anti")
+    """(requests naming an existing user, requests naming none).
+
+    The user table is first cut down to the ids the requests name (a semi
+    join whose small side, the requests, can be broadcast), so the whole
+    table is scanned once but never shuffled."""
+    named = req.select(F.col(key).alias("id")).distinct()
+    found = users.select("id").join(named, "id", "left_semi").select(F.col("id").alias(key))
+    return req.join(found, key, "left_semi"), req.join(found, key, "left_anti")
 
 
 def user_create_batch(log: DataFrame, users: DataFrame) -> dict[str, DataFrame]:
@@ -204,7 +209,10 @@ def user_create_batch(log: DataFrame, users: DataFrame) -> dict[str, DataFrame]:
         F.coalesce(J.string_field(b, "role"), F.lit(DEFAULT_ROLE)).alias("role"),
         J.string_field(b, "password").alias("_password"),
     )
-    taken = users.where(F.col("email").isNotNull()).select(normalise_email("email").alias("email")).distinct()
+    # stored e-mails that some request asks for (the requests are the small side)
+    asked = staged.select("email").distinct()
+    taken = (users.where(F.col("email").isNotNull()).select(normalise_email("email").alias("email"))
+             .join(asked, "email", "left_semi").distinct())
     fresh = staged.join(taken, "email", "left_anti")
     # first request per e-mail wins; later repeats are refused
     first = fresh.groupBy("email").agg(F.min(F.struct("received_at", "request_id")).alias("_first"))
@@ -386,7 +394,9 @@ def admin_upsert(users: DataFrame, accounts: DataFrame, seeds: DataFrame, as_of:
     s = seeds.select("position", "full_name", normalise_email("email").alias("email"), "password")
     latest = s.groupBy("email").agg(F.max_by(F.struct("full_name", "password"), "position").alias("_s"))
     holders = (users.where(F.col("email").isNotNull())
-               .groupBy(normalise_email("email").alias("email"))
+               .select(normalise_email("email").alias("email"), "createdAt", "id")
+               .join(latest.select("email"), "email", "left_semi")
+               .groupBy("email")
                .agg(F.min(F.struct("createdAt", "id")).alias("_u")))
     matched = latest.join(holders, "email", "left")
     seed_id = F.concat(F.lit(SEED_USER_PREFIX), F.substring(F.sha2(F.col("email"), 256), 1, 20))
