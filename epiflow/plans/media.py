@@ -50,5 +50,6 @@ def media_delete(media: DataFrame, delete_ids: DataFrame) -> tuple[DataFrame, Da
     """(remaining media, requested ids that match nothing)."""
     named = delete_ids.select(F.col("id")).distinct()
     remaining = media.select(*MEDIA_COLUMNS).join(named, "id", "left_anti")
-    missing = named.join(media.select("id"), "id", "left_anti")
+    found = media.select("id").join(named, "id", "left_semi")
+    missing = named.join(found, "id", "left_anti")
     return remaining, missing

@@ -357,7 +357,8 @@ def credential_upsert(log: DataFrame, users: DataFrame, accounts: DataFrame) ->
     last = known.groupBy(F.col("target").alias("userId")).agg(F.max_by(
         F.struct("request_id", "received_at", J.string_field(F.col("body"), "password").alias("pw")),
         F.struct("received_at", "request_id")).alias("_r"))
-    creds = accounts.where(F.col("providerId") == CREDENTIAL_PROVIDER)
+    creds = (accounts.where(F.col("providerId") == CREDENTIAL_PROVIDER)
+             .join(last.select("userId"), "userId", "left_semi"))
     merged = last.join(creds.select("userId", F.col("id").alias("_id"), F.col("accountId").alias("_acc"),
                                     F.col("createdAt").alias("_created")), "userId", "left")
     new_id = F.concat(F.lit(NEW_ACCOUNT_PREFIX), F.col("_r.request_id").cast("string"))
@@ -403,8 +404,10 @@ def admin_upsert(users: DataFrame, accounts: DataFrame, seeds: DataFrame, as_of:
     plan = matched.select(
         "email", F.col("_s.full_name").alias("name"), F.col("_s.password").alias("_pw"),
         F.coalesce(F.col("_u.id"), seed_id).alias("user_id"), F.col("_u").isNull().alias("created"))
-    creds = accounts.where(F.col("providerId") == CREDENTIAL_PROVIDER).select(
-        F.col("userId").alias("user_id"), F.col("id").alias("_acc_id"), F.col("createdAt").alias("_acc_created"))
+    creds = (accounts.where(F.col("providerId") == CREDENTIAL_PROVIDER)
+             .join(plan.select(F.col("user_id").alias("userId")), "userId", "left_semi")
+             .select(F.col("userId").alias("user_id"), F.col("id").alias("_acc_id"),
+                     F.col("createdAt").alias("_acc_created")))
     plan = plan.join(creds, "user_id", "left").withColumn("account_created", F.col("_acc_id").isNull())
     report = plan.select("email", "user_id", "created", "account_created")
 
