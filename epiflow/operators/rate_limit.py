@@ -28,14 +28,14 @@ segment).  A busy gateway with idle periods is thereby spread over many
 tasks.
 
 A segment that is still large (an unbroken stream of requests) goes through
-a block-parallel fold instead: its time line is cut into blocks of about
-sqrt(windows spanned) window lengths.  The state entering a block is either
-"no open window" or an open window started by one of the requests in the
-last window length of the previous block, so each block is folded once per
-possible entry state (vectorised, linear in the block's rows), giving a
-table from entry to exit state.  Chaining those small tables block by block
-fixes the true entry of every block, and each block is then folded again
-from its true entry, all blocks in parallel.
+a block-parallel fold instead: its time line is cut into blocks of a fixed
+number of window lengths.  The state entering a block is either "no open
+window" or an open window started by one of the requests in the last window
+length of the previous block, so each block is folded once per possible
+entry state (vectorised, linear in the block's rows), giving a table from
+entry to exit state.  A parallel prefix over those tables (joins, log2 of the
+number of blocks deep) fixes the true entry of every block, and each block
+is then folded again from its true entry, all blocks in parallel.
 """
 
 from __future__ import annotations
@@ -111,7 +111,7 @@ def gap_segments(df: DataFrame, key: str, t_us: str, order: str, gap_us: int) ->
 
 
 HOT_SEGMENT_ROWS = 2_000_000
-MIN_BLOCK_WINDOWS = 16
+BLOCK_WINDOWS = 64
 NO_ENTRY = -(2**63)
 
 
@@ -135,9 +135,99 @@ def _block_exits(entry_t: np.ndarray, t: np.ndarray, window_us: int,
     return last, open_at_end
 
 
+def _compose_up(level: DataFrame, meta: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Entry-to-exit tables of ranges twice as long: range Q joins ranges 2Q
+    and 2Q+1; the exit of the left part is the entry of the right part when
+    the two are adjacent blocks (else the right part starts with no open
+    window)."""
+    keys = ["_k", "_seg", "_Q"]
+    left = level.where(F.col("_q") % 2 == 0).withColumn("_Q", F.col("_q") / 2)
+    right = level.where(F.col("_q") % 2 == 1).withColumn("_Q", (F.col("_q") - 1) / 2)
+    left_meta = meta.where(F.col("_q") % 2 == 0).select(
+        "_k", "_seg", (F.col("_q") / 2).cast("bigint").alias("_Q"),
+        F.col("_first").alias("_lf"), F.col("_last").alias("_ll"))
+    right_meta = meta.where(F.col("_q") % 2 == 1).select(
+        "_k", "_seg", ((F.col("_q") - 1) / 2).cast("bigint").alias("_Q"),
+        F.col("_first").alias("_rf"), F.col("_last").alias("_rl"))
+    left = left.withColumn("_Q", F.col("_Q").cast("bigint"))
+    right = right.withColumn("_Q", F.col("_Q").cast("bigint"))
+    has_right = F.col("_rf").isNotNull()
+    joined = left.join(left_meta, keys).join(right_meta, keys, "left")
+    joined = joined.withColumn("_re", F.when(
+        has_right & (F.col("_rf") == F.col("_ll") + 1) & (F.col("exit_o") != NO_ENTRY), F.col("exit_o"))
+        .otherwise(F.lit(NO_ENTRY)))
+    right_rows = right.select("_k", "_seg", "_Q", F.col("entry_o").alias("_re"),
+                              F.col("exit_o").alias("_ro"), F.col("exit_t").alias("_rt"),
+                              F.col("exit_count").alias("_rc"))
+    composed = joined.join(right_rows, keys + ["_re"], "left")
+    missing = has_right & F.col("_ro").isNull()
+    composed = composed.select(
+        "_k", "_seg", F.col("_Q").alias("_q"), "entry_o",
+        F.when(missing, F.raise_error(F.lit("rate-limit block tables do not chain")))
+        .when(has_right, F.col("_ro")).otherwise(F.col("exit_o")).alias("exit_o"),
+        F.when(has_right, F.col("_rt")).otherwise(F.col("exit_t")).alias("exit_t"),
+        F.when(has_right, F.col("_rc")).otherwise(F.col("exit_count")).alias("exit_count"))
+    new_meta = left_meta.join(right_meta, keys, "left").select(
+        "_k", "_seg", F.col("_Q").alias("_q"), F.col("_lf").alias("_first"),
+        F.coalesce("_rl", "_ll").alias("_last"))
+    return composed, new_meta
+
+
+def _true_entries(table: DataFrame) -> DataFrame:
+    """The state entering every block of every hot segment, by a parallel
+    prefix over the blocks' entry-to-exit tables: an up-sweep composes the
+    tables of ranges of 2, 4, 8, ... blocks, a down-sweep hands each range
+    its entry (a segment starts with no open window).  Every step is a join
+    of small tables, checkpointed to the shared folder, so no segment is ever
+    gathered into one task; a segment of m blocks takes about 2 log2(m)
+    steps."""
+    from pyspark.sql import Window
+
+    blocks = table.select("_k", "_seg", "_block").distinct()
+    blocks = blocks.withColumn("_q", (F.row_number().over(
+        Window.partitionBy("_k", "_seg").orderBy("_block")) - 1).cast("bigint")).checkpoint()
+    level = table.join(blocks, ["_k", "_seg", "_block"]).select(
+        "_k", "_seg", "_q", "entry_o", "exit_o", "exit_t", "exit_count").checkpoint()
+    meta = blocks.select("_k", "_seg", "_q", F.col("_block").alias("_first"),
+                         F.col("_block").alias("_last")).checkpoint()
+    top = blocks.agg(F.max("_q")).first()[0]
+    if top is None:
+        # hot clients whose segments are all small: nothing takes this path
+        return blocks.select("_k", "_seg", "_block", F.lit(-1).cast("bigint").alias("start_t"),
+                             F.lit(0).cast("bigint").alias("start_count"))
+    blocks_max = top + 1
+    levels = [(level, meta)]
+    while (1 << (len(levels) - 1)) < blocks_max:
+        level, meta = _compose_up(*levels[-1])
+        levels.append((level.checkpoint(), meta.checkpoint()))
+
+    fresh = [F.lit(NO_ENTRY).alias("entry_o"), F.lit(-1).cast("bigint").alias("start_t"),
+             F.lit(0).cast("bigint").alias("start_count")]
+    entries = levels[-1][1].select("_k", "_seg", "_q", *fresh)
+    for level, meta in reversed(levels[:-1]):
+        keys = ["_k", "_seg", "_q"]
+        parent = entries.withColumnRenamed("_q", "_Q")
+        left = parent.select("_k", "_seg", (F.col("_Q") * 2).alias("_q"), "entry_o", "start_t", "start_count")
+        through_left = (parent.select("_k", "_seg", (F.col("_Q") * 2).alias("_q"), "entry_o")
+                        .join(level, keys + ["entry_o"])
+                        .join(meta.select("_k", "_seg", "_q", F.col("_last").alias("_ll")), keys)
+                        .select("_k", "_seg", (F.col("_q") + 1).alias("_q"), "exit_o", "exit_t", "exit_count", "_ll"))
+        right = (through_left.join(meta.select("_k", "_seg", "_q", F.col("_first").alias("_rf")), keys)
+                 .select("_k", "_seg", "_q",
+                         *[F.when((F.col("_rf") == F.col("_ll") + 1) & (F.col("exit_o") != NO_ENTRY), F.col(c))
+                           .otherwise(d).alias(a)
+                           for c, d, a in (("exit_o", F.lit(NO_ENTRY), "entry_o"),
+                                           ("exit_t", F.lit(-1).cast("bigint"), "start_t"),
+                                           ("exit_count", F.lit(0).cast("bigint"), "start_count"))]))
+        entries = left.unionByName(right).checkpoint()
+    return entries.join(blocks, ["_k", "_seg", "_q"]).select("_k", "_seg", "_block", "start_t", "start_count")
+
+
 def _hot_segment_decisions(staged: DataFrame, limit: int, window_us: int) -> DataFrame:
     """Block-parallel fold of large (key, segment) runs; see the module notes.
     ``staged`` carries ``_bw``, the block length in windows of its segment."""
+    from epiflow.sources import shared_dir
+    shared_dir(staged.sparkSession)
     block_us = F.col("_bw") * F.lit(window_us)
     rows = staged.withColumn("_block", F.floor(F.col("_t") / block_us).cast("bigint"))
     tail = rows.where(F.col("_t") >= (F.col("_block") + 1) * block_us - window_us)
@@ -178,23 +268,7 @@ def _hot_segment_decisions(staged: DataFrame, limit: int, window_us: int) -> Dat
     table_schema_cols = [c.split()[0] for c in table_schema.split(", ")]
     table = phase_a_in.groupBy("_k", "_seg", "_block").applyInPandas(block_table, table_schema)
 
-    def chain(pdf: pd.DataFrame) -> pd.DataFrame:
-        fresh = (NO_ENTRY, -1, 0)
-        out, prev_block, state = [], None, fresh
-        by_block = {b: g.set_index("entry_o") for b, g in pdf.groupby("_block")}
-        for b in sorted(by_block):
-            g = by_block[b]
-            entry = state if prev_block is not None and b == prev_block + 1 else fresh
-            if entry[0] not in g.index:
-                raise RuntimeError(f"block {b}: no table row for entry {entry[0]}")
-            row = g.loc[entry[0]]
-            out.append((pdf["_k"].iloc[0], int(pdf["_seg"].iloc[0]), int(b), entry[1], entry[2]))
-            state = (int(row["exit_o"]), int(row["exit_t"]), int(row["exit_count"]))
-            prev_block = b
-        return pd.DataFrame(out, columns=["_k", "_seg", "_block", "start_t", "start_count"])
-
-    entries = table.groupBy("_k", "_seg").applyInPandas(
-        chain, "_k string, _seg long, _block long, start_t long, start_count long")
+    entries = _true_entries(table.checkpoint())
     carry_cols = [c for c in staged.columns if c not in ("_k", "_seg", "_t", "_o", "_bw")]
     out_schema = T.StructType(rows.schema.fields + [
         T.StructField("start_t", T.LongType()), T.StructField("start_count", T.LongType()),
@@ -253,10 +327,9 @@ def fixed_window_decisions(df: DataFrame, key: str, time_col: str, order_col: st
     so callers need no join back to the input.  Clients with more than
     ``hot_key_rows`` requests are split at idle gaps, and their segments that
     are still larger go through the block-parallel fold; ``None`` folds every
-    client in one sequence.  Blocks span ``block_windows`` window lengths;
-    by default about the square root of the windows a segment spans, which
-    balances the per-block folds against the per-segment chaining table
-    (both then hold about rows / sqrt(windows) rows)."""
+    client in one sequence.  Blocks span ``block_windows`` window lengths
+    (64 by default), so every group of the block path holds the requests of
+    one block at most, whatever the size of the segment."""
     if limit < 1 or window_seconds <= 0:
         raise ValueError("limit must be >= 1 and window_seconds > 0")
     from epiflow.sources import ship_library
@@ -271,10 +344,8 @@ def fixed_window_decisions(df: DataFrame, key: str, time_col: str, order_col: st
         is_hot = F.coalesce(F.col("_k").isin(hot), F.lit(False))
         cold = _plain_fold(staged.where(~is_hot).withColumn("_seg", F.lit(0).cast("bigint")), limit, window_us)
         segmented = gap_segments(staged.where(is_hot), "_k", "_t", "_o", window_us)
-        sizes = segmented.groupBy("_k", "_seg").agg(F.count(F.lit(1)).alias("_n"),
-                                                     ((F.max("_t") - F.min("_t")) / window_us).alias("_span"))
-        bw = (F.lit(block_windows) if block_windows is not None
-              else F.greatest(F.lit(MIN_BLOCK_WINDOWS), F.ceil(F.sqrt(F.col("_span")))))
+        sizes = segmented.groupBy("_k", "_seg").agg(F.count(F.lit(1)).alias("_n"))
+        bw = F.lit(block_windows if block_windows is not None else BLOCK_WINDOWS)
         # at most (rows / hot_key_rows) segments are large: a bounded broadcast
         big = F.broadcast(sizes.where(F.col("_n") > hot_key_rows).select("_k", "_seg", bw.cast("bigint").alias("_bw")))
         small = _plain_fold(segmented.join(big.select("_k", "_seg"), ["_k", "_seg"], "left_anti"), limit, window_us)
