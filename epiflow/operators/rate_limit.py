@@ -18,10 +18,9 @@ independent of the session time zone.
 
 Hot clients (more requests than a threshold; found first by one count per
 client, at most rows / threshold of them) are split before the fold: a
-request that comes more than one
-window after the previous request of its client always opens a new window,
-whatever happened before, so a client's requests fall into independent
-segments at such gaps.  Gaps are found per (client, day) with a window
+request that comes more than one window after the previous request of its
+client always opens a new window, whatever happened before, so a client's
+requests fall into independent segments at such gaps.  Gaps are found per (client, day) with a window
 function, segment numbers are made continuous with per-day offsets computed
 on a table of one row per client and day, and the fold runs per (client,
 segment).  A busy gateway with idle periods is thereby spread over many
