@@ -301,7 +301,8 @@ def user_deactivate(log: DataFrame, users: DataFrame, sessions: DataFrame) -> di
                        F.lit(None).cast("timestamp").alias("banExpires"),
                        F.col("_last.at").alias("updatedAt"),
                        F.coalesce("_n", F.lit(0)).cast("bigint").alias("sessions_removed")))
-    remaining_sessions = sessions.join(changed.select(F.col("id").alias("userId")), "userId", "left_anti")
+    remaining_sessions = (sessions.join(changed.select(F.col("id").alias("userId")), "userId", "left_anti")
+                          .select(*sessions.columns))
     return {"changes": changed, "sessions": remaining_sessions,
             "unknown": unknown.select("request_id", "received_at", "target")}
 

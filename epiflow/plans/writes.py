@@ -29,7 +29,7 @@ def merge_rows(table: DataFrame, changed: DataFrame, key: str = "id") -> DataFra
     """The table with rows of ``changed`` replacing those with the same key
     and new keys appended (an upsert by key)."""
     cols = table.columns
-    return table.join(changed.select(key), key, "left_anti").unionByName(changed.select(*cols))
+    return table.join(changed.select(key), key, "left_anti").select(*cols).unionByName(changed.select(*cols))
 
 
 def with_defaults(df: DataFrame, name: str) -> DataFrame:

@@ -42,3 +42,34 @@ def test_merge_rows_and_defaults(spark):
                                  "sentAt timestamp, createdAt timestamp, updatedAt timestamp")
     filled = writes.with_defaults(rows, "notifications").collect()[0]
     assert filled.read is False and filled.deliveryChannel == "inApp" and filled.link is None
+
+
+def test_every_replay_publishes_consistent_tables(spark, sf001, scratch):
+    import datetime as dt
+
+    from epiflow import schemas
+    from epiflow.plans import users as U
+    runs = {name[len("run_"):]: getattr(writes, name) for name in dir(writes)
+            if name.startswith("run_") and name != "run_admin_upsert"}
+    for job, run in sorted(runs.items()):
+        out = f"{scratch}/{job}"
+        paths = run(spark, sf001, out)
+        assert writes.latest_tables(spark, out) == paths, job
+        for table, path in paths.items():
+            df = spark.read.parquet(path)
+            if table in schemas.OPERATIONAL_TABLES:
+                assert df.columns == [f.name for f in schemas.OPERATIONAL_TABLES[table].fields], (job, table)
+                assert df.select("id").distinct().count() == df.count(), (job, table)
+    # made-up administrator seeds for the test
+    seeds = spark.createDataFrame([(1, "Admin One", " ADMIN.one@Example.org ", "pw-123456789"),
+                                   (2, "Admin Two", "admin.one@example.org", "pw-987654321")],
+                                  "position int, full_name string, email string, password string")
+    paths = writes.run_admin_upsert(spark, sf001, f"{scratch}/admin", seeds, dt.datetime(2026, 7, 24))
+    report = spark.read.parquet(paths["admin_seed_report"]).collect()
+    assert [(r.email, r.created) for r in report] == [("admin.one@example.org", True)]
+    users = spark.read.parquet(paths["app_users"])
+    seeded = users.where("email = 'admin.one@example.org'").collect()
+    assert len(seeded) == 1 and seeded[0].name == "Admin Two" and seeded[0].role == "admin"
+    accounts = spark.read.parquet(paths["auth_accounts"]).where(f"userId = '{seeded[0].id}'").collect()
+    assert len(accounts) == 1 and accounts[0].providerId == U.CREDENTIAL_PROVIDER
+    assert "pw-" not in accounts[0].password
