@@ -1,5 +1,6 @@
-"""Table access: declared-schema scans and snapshot writes."""
+"""Table access: declared-schema scans, snapshot writes, file inventories."""
 
+from epiflow.sources.files import upload_inventory
 from epiflow.sources.tables import (
     checkpoint_dir,
     empty_table,

@@ -73,3 +73,31 @@ def test_every_replay_publishes_consistent_tables(spark, sf001, scratch):
     accounts = spark.read.parquet(paths["auth_accounts"]).where(f"userId = '{seeded[0].id}'").collect()
     assert len(accounts) == 1 and accounts[0].providerId == U.CREDENTIAL_PROVIDER
     assert "pw-" not in accounts[0].password
+
+
+def test_upload_inventory_registers_files_without_reading_them(spark, scratch):
+    import os
+
+    from epiflow.plans import media
+    from epiflow.sources import upload_inventory
+    folder = os.path.join(scratch, "uploads")
+    os.makedirs(os.path.join(folder, "2026"))
+    # made-up stored files for the test
+    for name, size in [("a.PNG", 10), ("b.pdf", 2000), ("2026/c.bin", 5)]:
+        with open(os.path.join(folder, name), "wb") as fh:
+            fh.write(b"x" * size)
+    up = upload_inventory(spark, folder, uploaded_by="usr_1")
+    rows, refused = media.media_register(up)
+    got = {r.filename: (r.mimeType, r.size, r.path, r.tags) for r in rows.collect()}
+    assert got == {"a.PNG": ("image/png", 10, "/uploads/a.PNG", []),
+                   "b.pdf": ("application/pdf", 2000, "/uploads/b.pdf", []),
+                   "c.bin": ("application/octet-stream", 5, "/uploads/c.bin", [])}
+    assert refused.count() == 0
+    import contextlib
+    import io
+    import re
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        up.explain()
+    read_schema = re.search(r"ReadSchema: (struct<[^\n]*>)", buf.getvalue()).group(1)
+    assert "content" not in read_schema and "length" in read_schema
