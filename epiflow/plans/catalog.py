@@ -37,13 +37,6 @@ def gold_table_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame([(n,) for n in names], schema).orderBy("table_name")
 
 
-REPORT_SCHEMA = T.StructType([
-    T.StructField("table_name", T.StringType()), T.StructField("column_name", T.StringType()),
-    T.StructField("declared_type", T.StringType()), T.StructField("found_type", T.StringType()),
-    T.StructField("matches", T.BooleanType()), T.StructField("null_rows", T.LongType()),
-])
-
-
 def _type_name(dt: T.DataType) -> str:
     return dt.simpleString().lower()
 
