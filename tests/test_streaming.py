@@ -1,6 +1,7 @@
 import os
 
 import numpy as np
+import pytest
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -96,8 +97,10 @@ def test_rate_limit_stream_equals_fold_in_request_order(spark, sf001, scratch):
         assert int(pd.Timestamp(got[rid][1]).value // 1000) == start_us, rid
 
 
-def test_registered_streams_end_at_their_batch_twins(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_registered_streams_end_at_their_batch_twins(spark, folder):
     from epiflow import entrypoints
+    sf001 = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     got = entrypoints.stream_sms_delivery(spark, sf001)
     want = entrypoints.sms_delivery_apply(spark, sf001)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
