@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from epiflow import entrypoints
+from epiflow.functions import json_body
 from epiflow.operators.rate_limit import fixed_window_decisions
 from epiflow.plans import messaging, metrics
 
@@ -80,3 +81,49 @@ def test_repeated_rows_count_each_time(spark, sf001):
     twice = metrics.poe_summary(screening.unionByName(screening)).collect()[0]
     assert twice.total_screened == 2 * once.total_screened and twice.alerts == 2 * once.alerts
     assert twice.first_screening == once.first_screening
+
+
+
+
+json_values = st.recursive(
+    st.none() | st.booleans() | st.integers(-10**6, 10**6) | st.floats(allow_nan=False, allow_infinity=False)
+    | st.text(max_size=8),
+    lambda children: st.lists(children, max_size=4) | st.dictionaries(st.text(max_size=10), children, max_size=4),
+    max_leaves=20)
+
+
+@settings(max_examples=200, deadline=None)
+@given(json_values)
+def test_decoding_round_trips(value):
+    import json
+    once = json.dumps(value)
+    assert json_body.unwrap(once) == value
+    assert json_body.unwrap(json.dumps(once)) == value
+    # a third level of encoding is parsed only twice and stays a string
+    assert json_body.unwrap(json.dumps(json.dumps(once))) == once
+    decoded = json_body.dumps(json_body.unwrap(once))
+    assert json.loads(decoded) == value
+
+
+@settings(max_examples=200, deadline=None)
+@given(json_values)
+def test_masking_laws(value):
+    import json
+    masked = json.loads(json_body.redact_text(json.dumps({"wrapper": value})))
+
+    def check(original, result):
+        if isinstance(original, dict):
+            assert list(result) == list(original)
+            for k, v in original.items():
+                if json_body.is_secret_name(k):
+                    assert result[k] == json_body.MASK
+                else:
+                    check(v, result[k])
+        elif isinstance(original, list):
+            assert len(result) == len(original)
+            for a, b in zip(original, result):
+                check(a, b)
+        else:
+            assert result == original
+
+    check({"wrapper": value}, masked)
