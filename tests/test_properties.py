@@ -127,3 +127,14 @@ def test_masking_laws(value):
             assert result == original
 
     check({"wrapper": value}, masked)
+
+
+def test_iso_week_saturday_matches_the_calendar(spark):
+    import datetime as dt_
+
+    from epiflow.functions.common import iso_week_saturday
+    pairs = [(y, w) for y in range(1900, 2101) for w in range(1, 54)
+             if w <= dt_.date(y, 12, 28).isocalendar()[1]]
+    df = spark.createDataFrame(pairs, "y int, w int")
+    got = {(r.y, r.w): r.d for r in df.select("y", "w", iso_week_saturday("y", "w").alias("d")).collect()}
+    assert all(got[(y, w)] == dt_.date.fromisocalendar(y, w, 6) for y, w in pairs)
