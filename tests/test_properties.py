@@ -138,3 +138,15 @@ def test_iso_week_saturday_matches_the_calendar(spark):
     df = spark.createDataFrame(pairs, "y int, w int")
     got = {(r.y, r.w): r.d for r in df.select("y", "w", iso_week_saturday("y", "w").alias("d")).collect()}
     assert all(got[(y, w)] == dt_.date.fromisocalendar(y, w, 6) for y, w in pairs)
+
+
+def test_pages_tile_the_full_order(spark, sf001):
+    from epiflow.plans import notifications as N
+    n = spark.read.parquet(f"{sf001}/notifications.parquet")
+    full = [r.id for r in n.orderBy(F.col("sentAt").desc(), F.col("id").asc()).select("id").collect()]
+    pages = []
+    for page in range(1, 5):
+        rows = N.notification_page(n, page=page, limit=7).collect()
+        assert [r.position for r in rows] == list(range((page - 1) * 7 + 1, page * 7 + 1))
+        pages += [r.id for r in rows]
+    assert pages == full[:28]
