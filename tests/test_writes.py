@@ -60,6 +60,9 @@ def test_every_replay_publishes_consistent_tables(spark, sf001, scratch):
             if table in schemas.OPERATIONAL_TABLES:
                 assert df.columns == [f.name for f in schemas.OPERATIONAL_TABLES[table].fields], (job, table)
                 assert df.select("id").distinct().count() == df.count(), (job, table)
+                if table == "auth_accounts":
+                    keys = df.select("providerId", "userId")
+                    assert keys.distinct().count() == keys.count(), (job, "one account per provider and user")
     # made-up administrator seeds for the test
     seeds = spark.createDataFrame([(1, "Admin One", " ADMIN.one@Example.org ", "pw-123456789"),
                                    (2, "Admin Two", "admin.one@example.org", "pw-987654321")],
