@@ -165,3 +165,32 @@ def test_me_patch_later_null_image_clears_it(spark):
     row = U.user_me_patch(log, users).collect()[0]
     assert row.name == "Bea" and row.image is None
     assert row.updatedAt == t + dt.timedelta(hours=2)
+
+
+def test_create_batch_side_outputs(spark):
+    # made-up users and create requests for the test
+    t = dt.datetime(2026, 1, 1)
+    users = _rows(spark, schemas.APP_USERS, [
+        {"id": "u1", "name": "A", "email": " Taken@X.org", "emailVerified": True, "role": "user",
+         "banned": False, "createdAt": t, "updatedAt": t}])
+
+    def create(i, body):
+        return {"request_id": i, "received_at": t + dt.timedelta(minutes=i), "method": "POST",
+                "path": "/api/users", "body": json.dumps(body)}
+    log = _rows(spark, schemas.REQUEST_LOG, [
+        create(1, {"name": " New ", "email": "NEW@x.org", "password": "longenough1"}),
+        create(2, {"name": "Again", "email": "new@x.org"}),
+        create(3, {"name": "Dup", "email": "taken@x.org"}),
+        create(4, {"email": "nobody@x.org"}),
+        create(5, {"name": "Invitee", "email": "invite@x.org", "role": "admin"}),
+    ])
+    out = U.user_create_batch(log, users)
+    created = {r.request_id: r for r in out["users"].collect()}
+    assert set(created) == {1, 5}
+    assert created[1].name == "New" and created[1].email == "new@x.org" and created[1].has_password
+    assert created[5].role == "admin" and not created[5].has_password
+    reasons = {r.request_id: r.reason for r in out["quarantine"].collect()}
+    assert reasons == {2: "email repeated in batch", 3: "email already in use", 4: "invalid: name"}
+    assert [r.email for r in out["invite"].collect()] == ["invite@x.org"]
+    accounts = out["accounts"].collect()
+    assert len(accounts) == 1 and accounts[0].userId == created[1].id and "longenough1" not in accounts[0].password
