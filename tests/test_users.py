@@ -194,3 +194,34 @@ def test_create_batch_side_outputs(spark):
     assert [r.email for r in out["invite"].collect()] == ["invite@x.org"]
     accounts = out["accounts"].collect()
     assert len(accounts) == 1 and accounts[0].userId == created[1].id and "longenough1" not in accounts[0].password
+
+
+def test_delete_cascade_counts_links_by_owner_and_account_id(spark):
+    # made-up users, accounts and sessions for the test
+    t = dt.datetime(2026, 1, 1)
+    def user(i):
+        return {"id": i, "name": i, "email": f"{i}@x.org", "emailVerified": True, "role": "user",
+                "banned": False, "createdAt": t, "updatedAt": t}
+    users = _rows(spark, schemas.APP_USERS, [user("a"), user("b"), user("c")])
+    accounts = _rows(spark, schemas.AUTH_ACCOUNTS, [
+        {"id": "x1", "userId": "a", "accountId": "a", "providerId": "credential", "createdAt": t, "updatedAt": t},
+        {"id": "x2", "userId": "c", "accountId": "b", "providerId": "credential", "createdAt": t, "updatedAt": t},
+        {"id": "x3", "userId": "a", "accountId": "b", "providerId": "github", "createdAt": t, "updatedAt": t},
+    ])
+    sessions = _rows(spark, schemas.AUTH_SESSIONS, [
+        {"id": "s1", "userId": "a", "createdAt": t, "updatedAt": t},
+        {"id": "s2", "userId": "c", "createdAt": t, "updatedAt": t}])
+    log = _rows(spark, schemas.REQUEST_LOG, [
+        {"request_id": 1, "received_at": t, "method": "DELETE", "path": "/api/users/me", "user_id": "a"},
+        {"request_id": 2, "received_at": t, "method": "DELETE", "path": "/api/users/b"},
+        {"request_id": 3, "received_at": t, "method": "DELETE", "path": "/api/users/b"},
+        {"request_id": 4, "received_at": t, "method": "DELETE", "path": "/api/users/zz"},
+    ])
+    out = U.user_delete_cascade(log, users, accounts, sessions)
+    summary = {r.id: (r.sessions_removed, r.accounts_removed) for r in out["summary"].collect()}
+    # x3 links a (owner) and b (account id): it counts for both
+    assert summary == {"a": (1, 2), "b": (0, 2)}
+    assert sorted(r.id for r in out["accounts"].collect()) == []
+    assert [r.id for r in out["users"].collect()] == ["c"]
+    assert [r.id for r in out["sessions"].collect()] == ["s2"]
+    assert [r.target for r in out["unknown"].collect()] == ["zz"]
