@@ -225,3 +225,43 @@ def test_delete_cascade_counts_links_by_owner_and_account_id(spark):
     assert [r.id for r in out["users"].collect()] == ["c"]
     assert [r.id for r in out["sessions"].collect()] == ["s2"]
     assert [r.target for r in out["unknown"].collect()] == ["zz"]
+
+
+def test_deactivate_and_password_upsert(spark):
+    # made-up users, accounts, sessions and requests for the test
+    t = dt.datetime(2026, 1, 1)
+
+    def user(i):
+        return {"id": i, "name": i, "email": f"{i}@x.org", "emailVerified": True, "role": "user",
+                "banned": False, "banExpires": t, "createdAt": t, "updatedAt": t}
+    users = _rows(spark, schemas.APP_USERS, [user("a"), user("b")])
+    sessions = _rows(spark, schemas.AUTH_SESSIONS, [
+        {"id": f"s{i}", "userId": "a", "createdAt": t, "updatedAt": t} for i in range(3)])
+    accounts = _rows(spark, schemas.AUTH_ACCOUNTS, [
+        {"id": "acc-a", "userId": "a", "accountId": "a", "providerId": "credential", "password": "old",
+         "createdAt": t, "updatedAt": t}])
+
+    def req(i, method, path, body=None, user_id=None):
+        return {"request_id": i, "received_at": t + dt.timedelta(minutes=i), "method": method, "path": path,
+                "user_id": user_id, "body": None if body is None else json.dumps(body)}
+    log = _rows(spark, schemas.REQUEST_LOG, [
+        req(1, "POST", "/api/users/me/deactivate", {"reason": "first"}, user_id="a"),
+        req(2, "POST", "/api/users/a/deactivate", {"reason": "   "}),
+        req(3, "POST", "/api/users/nobody/deactivate", {}),
+        req(4, "POST", "/api/users/a/password", {"password": "password-one"}),
+        req(5, "POST", "/api/users/b/password", {"password": "password-two"}),
+        req(6, "POST", "/api/users/b/password", {"password": "short"}),
+    ])
+    out = U.user_deactivate(log, users, sessions)
+    (row,) = out["changes"].collect()
+    assert (row.id, row.banned, row.banReason, row.banExpires, row.sessions_removed) == (
+        "a", True, U.DEFAULT_BAN_REASON, None, 3)
+    assert row.updatedAt == t + dt.timedelta(minutes=2)
+    assert out["sessions"].count() == 0
+    assert [r.target for r in out["unknown"].collect()] == ["nobody"]
+    up = U.credential_upsert(log, users, accounts)
+    result = {r.userId: (r.id, r.accountId, r.created) for r in up["result"].collect()}
+    assert result == {"a": ("acc-a", "a", False), "b": ("acc_req_5", "b", True)}
+    merged = up["accounts"].where("providerId = 'credential'").collect()
+    assert sorted(r.userId for r in merged) == ["a", "b"]
+    assert all(r.password.startswith("sha256$") for r in merged)
