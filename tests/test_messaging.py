@@ -1,6 +1,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from epiflow import entrypoints, schemas
 from epiflow.plans import messaging as M
@@ -53,3 +54,13 @@ def test_phone_rule_is_idempotent(spark, sf001):
     out = entrypoints.phone_normalise(spark, sf001)
     again = out.select("id", M.normalise_phone("phone").alias("again"))
     assert out.join(again, "id").where("phone <> again or not phone rlike '^[+]254[0-9]*$'").count() == 0
+
+
+def test_phone_rule_edge_cases(spark):
+    # made-up phone numbers for the test
+    cases = [("0712 345 678", "+254712345678"), ("254712345678", "+254712345678"),
+             ("+254 712-345-678", "+254712345678"), ("712345678", "+254712345678"),
+             ("", "+254"), ("n/a", "+254"), ("٠٧١٢", "+254"), ("00254", "+2540254")]
+    df = spark.createDataFrame([(i, raw) for i, (raw, _) in enumerate(cases)], "id string, recipientPhone string")
+    got = [r.phone for r in M.phone_normalise(df).orderBy(F.col("id").cast("int")).collect()]
+    assert got == [want for _, want in cases]
