@@ -182,3 +182,13 @@ def test_block_path_on_the_request_log(spark, sf001):
     plain = fixed_window_decisions(keyed, "client_key", "received_at", "request_id", limit=2,
                                    window_seconds=3600, hot_key_rows=None)
     assert forced.exceptAll(plain).count() == 0 and plain.exceptAll(forced).count() == 0
+
+
+def test_app_id_classes(spark):
+    import datetime as dt
+    # made-up header values for the test
+    values = ["dashboard", " dashboard ", " dashboard　", "Dashboard", "admin", "", None, "dash board"]
+    rows = [{"request_id": i, "received_at": dt.datetime(2026, 1, 1), "method": "GET", "path": "/", "app_id": v}
+            for i, v in enumerate(values)]
+    got = [r.app_class for r in requests.app_id_class(_log(spark, rows)).orderBy("request_id").collect()]
+    assert got == ["dashboard", "dashboard", "dashboard"] + ["unknown"] * 5
