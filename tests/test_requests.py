@@ -192,3 +192,14 @@ def test_app_id_classes(spark):
             for i, v in enumerate(values)]
     got = [r.app_class for r in requests.app_id_class(_log(spark, rows)).orderBy("request_id").collect()]
     assert got == ["dashboard", "dashboard", "dashboard"] + ["unknown"] * 5
+
+
+def test_route_templates(spark):
+    cases = [("/api/users/usr_1/deactivate", "/api/users/:id/deactivate"), ("/api/users", "/api/users"),
+             ("/api/users/me", "/api/users/me"), ("/api/users/meet", "/api/users/:id"),
+             ("/api/notifications/me/read-all", "/api/notifications/me/read-all"),
+             ("/api/notifications/n1/read", "/api/notifications/:id/read"), ("/api/usersX/1", "/api/usersX/1"),
+             ("/health", "/health")]
+    df = spark.createDataFrame([(i, p) for i, (p, _) in enumerate(cases)], "i int, path string")
+    got = [r.route for r in df.select("i", requests.route_template().alias("route")).orderBy("i").collect()]
+    assert got == [want for _, want in cases]
