@@ -36,11 +36,12 @@ BAND_RATIO = 1.4
 SMALL_SUBSET_COST = 5
 SPARE = 1.12
 LEAST_OPEN = 4
-BUCKET_KEYS = 4_000_000
+BUCKET_KEYS = 1_000_000
 COMMON_SHARE = 0.001
 MOST_COMMON = 500_000
 GROUP_SHINGLES = 2_000_000
 FEW_SEARCHERS = 8
+PART_SETS = 4096
 BROADCAST_NODES = 4_000_000  # ids of 8 bytes
 PROBES, WHOLE = np.uint64(1), np.uint64(2)
 
@@ -141,6 +142,33 @@ def with_key(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.col("text").cast("string"), F.xxhash64("doc_id", "text").alias("doc_key"))
 
 
+def parities(shingles: np.ndarray) -> bytes:
+    """A bitmap in which every shingle flips one bit, of two to four bits per shingle.
+
+    Two sets differ in at least as many shingles as their bitmaps differ in bits,
+    so most candidates can be ruled out without the sets themselves."""
+    bits = 1 << max(6, (2 * len(shingles)).bit_length())
+    flips = np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(flips.astype(bool), bitorder="little").tobytes()
+
+
+def folded(bitmap: np.ndarray, words: int) -> np.ndarray:
+    """A bitmap as if it had been made with fewer bits."""
+    while len(bitmap) > words:
+        bitmap = bitmap[:len(bitmap) // 2] ^ bitmap[len(bitmap) // 2:]
+    return bitmap
+
+
+@F.pandas_udf(T.BooleanType())
+def _may_link(a: pd.Series, b: pd.Series, together: pd.Series) -> pd.Series:
+    """False where the bitmaps alone show that two sets differ too much."""
+    def check(x: bytes, y: bytes, n: int) -> bool:
+        p, q = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
+        words = min(len(p), len(q))
+        return int(np.bitwise_count(folded(p, words) ^ folded(q, words)).sum()) <= most_different(n, 0)
+    return pd.Series([check(*x) for x in zip(a, b, together, strict=True)], dtype=bool)
+
+
 def document_sets(docs: DataFrame) -> DataFrame:
     """doc_id, doc_key, n_shingles and node, the number of the document's shingle set
     (null if empty).  The first row of every batch also has the batch's common shingles."""
@@ -152,9 +180,11 @@ def document_sets(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], batch["doc_key"], pa.array([len(s) for s in sets], pa.int64()),
                  pa.array([set_number(s) if len(s) else None for s in sets], pa.int64()),
+                 pa.array([parities(s) if len(s) else None for s in sets], pa.binary()),
                  pa.array([common if i == 0 else None for i in range(len(sets))], pa.list_(pa.int64()))],
-                names=["doc_id", "doc_key", "n_shingles", "node", "common"])
-    numbers = [*(T.StructField(c, T.LongType()) for c in ("doc_key", "n_shingles", "node")), T.StructField("common", T.ArrayType(T.LongType()))]
+                names=["doc_id", "doc_key", "n_shingles", "node", "bitmap", "common"])
+    numbers = [*(T.StructField(c, T.LongType()) for c in ("doc_key", "n_shingles", "node")),
+               T.StructField("bitmap", T.BinaryType()), T.StructField("common", T.ArrayType(T.LongType()))]
     return with_key(docs).mapInArrow(run, T.StructType([docs.schema["doc_id"], *numbers]))
 
 
@@ -254,13 +284,57 @@ def _linked(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([check(x, y) for x, y in zip(a, b, strict=True)], dtype=bool)
 
 
-def _verified(pairs: DataFrame, sizes: DataFrame, shingles: DataFrame) -> DataFrame:
-    """The pairs (a, b) of sets that link."""
-    a, b = (sizes.select(F.col("node").alias(c), F.col("n").alias(f"n_{c}")) for c in "ab")
-    near = pairs.join(a, "a").join(b, "b").where(
-        DENOMINATOR * F.least("n_a", "n_b") >= NUMERATOR * F.greatest("n_a", "n_b")).select("a", "b")
+def _possible(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The pairs (a, b) that sizes and bitmaps do not rule out."""
+    a, b = (nodes.select(F.col("node").alias(c), F.col("n").alias(f"n_{c}"), F.col("bitmap").alias(f"bits_{c}")) for c in "ab")
+    near = DENOMINATOR * F.least("n_a", "n_b") >= NUMERATOR * F.greatest("n_a", "n_b")
+    return pairs.join(a, "a").join(b, "b").where(near & _may_link("bits_a", "bits_b", F.col("n_a") + F.col("n_b"))).select("a", "b")
+
+
+def _verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The pairs (a, b) of sets that link, by the sets themselves."""
+    wanted = pairs.select("a").unionByName(pairs.select(F.col("b").alias("a"))).distinct()
+    shingles = _sets_of(docs, nodes.join(wanted, nodes["node"] == wanted["a"]).select("node", "first.doc_key"))
     x, y = (shingles.select(F.col("node").alias(c), F.col("shingles").alias(f"set_{c}")) for c in "ab")
-    return near.join(x, "a").join(y, "b").where(_linked("set_a", "set_b")).select("a", "b")
+    return pairs.join(x, "a").join(y, "b").where(_linked("set_a", "set_b")).select("a", "b")
+
+
+def _crossing(table: pa.Table) -> pa.Table:
+    """Of one key's sets, the pairs in different components that their bitmaps do not rule out.
+
+    Only sets outside the key's largest component are compared with the others."""
+    a, label, size, searches, guest = (table[c].to_numpy() for c in ("a", "label", "n", "searches", "guest"))
+    maps = [np.frombuffer(x.as_buffer(), np.uint64) for x in table["bitmap"]]
+    words = min(map(len, maps))
+    maps = np.stack([folded(m, words) for m in maps])
+    found = [np.zeros((2, 0), np.int64)]
+    for i in np.flatnonzero(guest):
+        apart = np.bitwise_count(maps ^ maps[i]).sum(1, dtype=np.int64)
+        near = (apart <= (size + size[i]) * (DENOMINATOR - NUMERATOR) // (DENOMINATOR + NUMERATOR)) & (label != label[i]) & (searches | searches[i]) & ~(guest & (a == a[i]))
+        found.append(np.stack([np.minimum(a[near], a[i]), np.maximum(a[near], a[i])]))
+    ends = np.unique(np.concatenate(found, axis=1), axis=1)
+    return pa.table({"a": ends[0], "b": ends[1]})
+
+
+def _unsettled(members: DataFrame, labels: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Pairs in different components among the sets that share a crowded key.
+
+    A key's sets are dealt into parts of some ``PART_SETS``; those outside its
+    largest component visit every part."""
+    labelled = members.join(labels, members["a"] == labels["node"], "left").select(
+        "shared", "a", "searches", F.coalesce("label", "a").alias("label"))
+    held = labelled.groupBy("shared", "label").agg(F.count("*").alias("held"))
+    largest = held.groupBy("shared").agg(F.max_by("label", "held").alias("largest"), F.sum("held").alias("held"),
+                                         F.count("*").alias("labels")).where("labels > 1")
+    parts = F.ceil(F.col("held") / PART_SETS).cast("int")
+    full = nodes.select(F.col("node").alias("a"), "n", "bitmap")
+    mixed = (labelled.join(largest, "shared").withColumn("parts", parts).join(full, "a")
+             .withColumn("own", F.pmod(F.xxhash64("a"), F.col("parts")).cast("int")))
+    outside = F.col("label") != F.col("largest")
+    columns = ["shared", "part", "a", "label", "n", "searches", "bitmap"]
+    home = mixed.where(~outside).withColumn("part", F.col("own")).select(*columns, F.lit(False).alias("guest"))
+    visits = mixed.where(outside).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select(*columns, F.lit(True).alias("guest"))
+    return home.unionByName(visits).groupBy("shared", "part").applyInArrow(_crossing, "a long, b long").distinct()
 
 
 def similar_documents(docs: DataFrame, folder: str) -> DataFrame:
@@ -280,23 +354,17 @@ def similar_documents(docs: DataFrame, folder: str) -> DataFrame:
 
     sets = stored(document_sets(docs), "sets")
     nodes = stored(sets.where("node is not null").groupBy("node").agg(
-        F.first("n_shingles").alias("n"), F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "doc_key")).alias("first")), "nodes")
+        F.first("n_shingles").alias("n"), F.first("bitmap").alias("bitmap"), F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "doc_key")).alias("first")), "nodes")
     total = nodes.agg(F.sum("n")).first()[0] or 0
     found = stored(_packed_keys(docs, max(1, total // BUCKET_KEYS), common_shingles(sets)).groupBy("bucket").applyInArrow(
         _matched, "a long, b long, shared long, searches boolean"), "candidates")
-    pairs = found.where("b is not null").select("a", "b").distinct()
+    pairs = stored(_possible(found.where("b is not null").select("a", "b").distinct(), nodes), "pairs")
+    links = stored(_verified(pairs, docs, nodes), "links")
+    labels = stored(component_labels(links), "labels")
+    # in keys that many sets search for, only one set was compared with all others; compare the rest where it may still matter
     members = found.where("shared is not null").select("a", "shared", "searches")
-    wanted = found.select("a").unionByName(found.where("b is not null").select(F.col("b").alias("a"))).distinct()
-    shingles = stored(_sets_of(docs, nodes.join(wanted.withColumnRenamed("a", "node"), "node").select("node", "first.doc_key")), "shingles")
-    links = stored(_verified(pairs, nodes, shingles), "links")
-    labels = component_labels(links)
-    # in keys that many sets share, only the first one was compared with all others; compare the rest where it may still matter
-    labelled = members.join(labels, members["a"] == labels["node"], "left").select(
-        "shared", "a", "searches", F.coalesce("label", "a").alias("label"))
-    mixed = labelled.groupBy("shared").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high").select("shared")
-    left = stored(labelled.join(mixed, "shared"), "unsettled")
-    other = left.select("shared", F.col("a").alias("b"), F.col("label").alias("other"), F.col("searches").alias("also"))
-    more = stored(_verified(left.join(other, "shared").where("label < other and (searches or also)").select("a", "b").distinct(), nodes, shingles), "more-links")
+    left = stored(_unsettled(members, labels, nodes), "unsettled")
+    more = stored(_verified(left, docs, nodes), "more-links")
     if not more.isEmpty():
         labels = component_labels(links.unionByName(more))
     named = nodes.join(labels, "node", "left").select("node", "first", F.coalesce("label", "node").alias("label"))
