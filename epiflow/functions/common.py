@@ -96,3 +96,9 @@ def iso_week_saturday(year: str | Column, week: str | Column) -> Column:
 def in_last_24h(event: Column, anchor: Column) -> Column:
     """Open start, closed end: anchor - 24 h < event <= anchor."""
     return (event > anchor - F.expr("INTERVAL 24 HOURS")) & (event <= anchor)
+
+
+def containing(search: str) -> str:
+    """The LIKE pattern for text that contains ``search``: % and _ stay
+    wildcards, a backslash stands for itself."""
+    return "%" + search.replace("\\", "\\\\") + "%"

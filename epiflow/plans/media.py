@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from epiflow.functions.common import containing
 from epiflow.operators.paging import DEFAULT_LIMIT, DEFAULT_PAGE, page_of
 
 MEDIA_COLUMNS = ["id", "filename", "originalName", "mimeType", "size", "path", "uploadedBy", "tags",
@@ -42,7 +43,7 @@ def media_page(media: DataFrame, search: str | None = None, page: int = DEFAULT_
                limit: int = DEFAULT_LIMIT) -> DataFrame:
     rows = media.select(*MEDIA_COLUMNS)
     if search:
-        rows = rows.where(F.col("originalName").ilike(f"%{search}%"))
+        rows = rows.where(F.col("originalName").ilike(containing(search)))
     return page_of(rows, [F.col("createdAt").desc(), F.col("id").asc()], page, limit)
 
 

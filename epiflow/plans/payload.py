@@ -96,43 +96,70 @@ def metrics_long(m: Metrics) -> DataFrame:
     return out
 
 
-def _sorted_array(df: DataFrame, order: list[Column], fields: list[str]) -> DataFrame:
+# Fields of the dashboard document, and the metric column each one shows; None: no source yet.
+LAB_FIELDS = {
+    "available": "available", "testsDone": "tests_done", "positive": "positive", "negative": "negative",
+    "inconclusive": "inconclusive", "otherResults": "other_results", "pendingResults": "pending_results",
+    "unknownResults": "unknown_results", "positivityPct": "positivity_pct", "patientsTested": "patients_tested",
+    "avgTatDays": "avg_tat_days", "firstTest": "first_test", "lastTest": "last_test", "newTested24h": "tests_24h"}
+LAB_TREND_FIELDS = {"date": "date", "tests": "tests", "positive": "positive", "negative": "negative"}
+CASE_FIELDS = {
+    "available": "available", "totalCases": "total_cases", "suspected": "suspected", "confirmed": "confirmed",
+    "probable": "probable", "deaths": "deaths", "recoveries": "recoveries", "admitted": "admitted",
+    "newCases24h": "cases_24h", "newConfirmed24h": "confirmed_24h", "newAdmissions24h": "admissions_24h",
+    "newRecoveries24h": "recoveries_24h", "newDeaths24h": "deaths_24h", "latestCases": "cases_24h",
+    "latestCaseDate": "latest_case_date", "last24hWindowEnd": "window_end", "contactsListed": "contacts_listed",
+    "contactsFollowedUp": "contacts_followed_up", "importedCases": "imported_cases", "localCases": "local_cases",
+    "testedCases": "tested", "samplesCollected": "samples_collected", "withSpecimenId": "with_specimen_id"}
+CASE_TREND_FIELDS = {"date": "date", "label": "label", "totalCases": "total_cases", "suspected": "suspected",
+                     "confirmed": "confirmed", "deaths": "deaths"}
+POE_FIELDS = {
+    "available": "available", "totalScreened": "total_screened", "screeningRecords": "screening_records",
+    "uniqueTravelers": "unique_travelers", "alerts": "alerts", "suspected": "suspected", "confirmed": "confirmed",
+    "tested": "tested", "newScreened24h": "screened_24h", "newAlerts24h": "alerts_24h", "latestScreened": "screened_24h",
+    "latestAlerts": "alerts_24h", "firstScreening": "first_screening", "lastScreening": "last_screening", "note": "note"}
+POINT_FIELDS = {
+    "name": "name", "screened": "screened", "screeningRecords": "screening_records", "uniqueTravelers": "unique_travelers",
+    "alerts": "alerts", "suspected": "suspected", "confirmed": "confirmed", "tested": "tested", "unknown": "unknown"}
+COUNTY_FIELDS = {
+    "county": "county", "totalCases": "total_cases", "confirmed": "confirmed", "deaths": "deaths", "screened": "screened",
+    "screeningRecords": "screening_records", "labTests": "lab_tests", "laboratoryPositivityRate": "laboratory_positivity_rate"}
+TRAVELLER_NOTE = ("Screening records are available by point of entry; "
+                  "cross-system traveller deduplication is not yet implemented.")
+
+
+def _shown(fields: dict[str, str]) -> Column:
+    return F.struct(*[F.col(column).alias(name) for name, column in fields.items()])
+
+
+def _sorted_array(df: DataFrame, order: list[Column], fields: dict[str, str]) -> DataFrame:
     """Fold a small result (at most one row per week or per place) into one
     array of structs, in the given order.  The order is carried inside the
     array elements, because collect_list alone keeps no order."""
-    keyed = df.select(F.struct(*[o.alias(f"k{i}") for i, o in enumerate(order)]).alias("k"),
-                      F.struct(*fields).alias("v"))
+    keyed = df.select(F.struct(*[o.alias(f"k{i}") for i, o in enumerate(order)]).alias("k"), _shown(fields).alias("v"))
     return keyed.agg(F.sort_array(F.collect_list(F.struct("k", "v"))).alias("a")).select(
         F.transform("a", lambda e: e["v"]).alias("items"))
 
 
-def _camel(name: str) -> str:
-    head, *rest = name.split("_")
-    return head + "".join(p[:1].upper() + p[1:] for p in rest)
-
-
-def _camel_struct(df: DataFrame, alias: str) -> DataFrame:
-    return df.select(F.struct(*[F.col(c).alias(_camel(c)) for c in df.columns]).alias(alias))
-
-
 def metrics_payload(m: Metrics) -> DataFrame:
     """One row: ``document`` (nested struct) and ``json`` (its JSON text with
     explicit nulls kept, since "not available" differs from 0)."""
     prov = m.provenance.agg(F.map_from_entries(F.collect_list(F.struct(
         "area", F.struct("source", "label")))).alias("provenance"))
-    lab_trend = _sorted_array(m.lab_trend, [F.col("date")], m.lab_trend.columns)
-    case_trend = _sorted_array(m.case_trend, [F.col("epi_year"), F.col("epi_week")], m.case_trend.columns)
+    lab_trend = _sorted_array(m.lab_trend, [F.col("date")], LAB_TREND_FIELDS)
+    case_trend = _sorted_array(m.case_trend, [F.col("epi_year"), F.col("epi_week")], CASE_TREND_FIELDS)
     by_poe = _sorted_array(m.poe_by_point, [-F.col("screened"), -F.col("alerts"), F.col("name")],
-                           m.poe_by_point.columns)
+                           POINT_FIELDS)
     by_county = _sorted_array(m.geography_by_county, [-F.col("total_cases"), F.col("county")],
-                              m.geography_by_county.columns)
+                              COUNTY_FIELDS)
     one_row = (
         m.last_updated.crossJoin(prov)
-        .crossJoin(_camel_struct(m.lab_summary, "labs"))
+        .crossJoin(m.lab_summary.select(_shown(LAB_FIELDS).alias("labs")))
         .crossJoin(lab_trend.withColumnRenamed("items", "lab_trend"))
-        .crossJoin(_camel_struct(m.case_summary, "cases"))
+        .crossJoin(m.case_summary.withColumn("latest_case_date", F.substring("window_end", 1, 10)).select(
+            _shown(CASE_FIELDS).alias("cases")))
         .crossJoin(case_trend.withColumnRenamed("items", "case_trend"))
-        .crossJoin(_camel_struct(m.poe_summary, "poe"))
+        .crossJoin(m.poe_summary.withColumn("note", F.lit(TRAVELLER_NOTE)).select(_shown(POE_FIELDS).alias("poe")))
         .crossJoin(by_poe.withColumnRenamed("items", "by_poe"))
         .crossJoin(by_county.withColumnRenamed("items", "by_county"))
     )

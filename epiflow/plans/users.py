@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epiflow.functions import json_fields as J
-from epiflow.functions.common import normalise_email, trim_unicode, utc_millis_text
+from epiflow.functions.common import containing, normalise_email, trim_unicode, utc_millis_text
 from epiflow.operators.paging import DEFAULT_LIMIT, DEFAULT_PAGE, page_of
 from epiflow.plans.requests import segment_from_end, with_decoded_body
 
@@ -89,7 +89,7 @@ def user_page(users: DataFrame, search: str | None = None, status: str | None =
               page: int = DEFAULT_PAGE, limit: int = DEFAULT_LIMIT) -> DataFrame:
     matches = users
     if search:
-        pattern = f"%{search}%"
+        pattern = containing(search)
         hit = (F.coalesce(F.col("name").ilike(pattern), F.lit(False))
                | F.coalesce(F.col("email").ilike(pattern), F.lit(False))
                | F.coalesce(F.col("role").ilike(pattern), F.lit(False)))
@@ -351,6 +351,10 @@ def user_delete_cascade(log: DataFrame, users: DataFrame, accounts: DataFrame,
     }
 
 
+# what an account keeps when only its password changes; null for a new account
+SIGN_IN_COLUMNS = ["accessToken", "refreshToken", "idToken", "accessTokenExpiresAt", "refreshTokenExpiresAt", "scope"]
+
+
 def credential_upsert(log: DataFrame, users: DataFrame, accounts: DataFrame) -> dict[str, DataFrame]:
     req = validated_requests(log).where((F.col("route") == "password") & F.col("valid"))
     req = req.withColumn("target", segment_from_end(2))
@@ -361,7 +365,7 @@ def credential_upsert(log: DataFrame, users: DataFrame, accounts: DataFrame) ->
     creds = (accounts.where(F.col("providerId") == CREDENTIAL_PROVIDER)
              .join(last.select("userId"), "userId", "left_semi"))
     merged = last.join(creds.select("userId", F.col("id").alias("_id"), F.col("accountId").alias("_acc"),
-                                    F.col("createdAt").alias("_created")), "userId", "left")
+                                    F.col("createdAt").alias("_created"), *SIGN_IN_COLUMNS), "userId", "left")
     new_id = F.concat(F.lit(NEW_ACCOUNT_PREFIX), F.col("_r.request_id").cast("string"))
     exists = F.col("_id").isNotNull()
     result = merged.select(
@@ -372,6 +376,7 @@ def credential_upsert(log: DataFrame, users: DataFrame, accounts: DataFrame) ->
         F.col("_r.received_at").alias("updatedAt"),
         F.when(exists, F.col("_created")).otherwise(F.col("_r.received_at")).alias("_createdAt"),
         F.col("_r.pw").alias("_pw"),
+        *SIGN_IN_COLUMNS,
     )
     rows = result.select(
         "id", "userId", "accountId", F.lit(CREDENTIAL_PROVIDER).alias("providerId"),
@@ -379,12 +384,8 @@ def credential_upsert(log: DataFrame, users: DataFrame, accounts: DataFrame) ->
     upserted = (accounts.join(result.select("userId", F.lit(True).alias("_hit")), "userId", "left")
                 .where(~(F.coalesce("_hit", F.lit(False)) & (F.col("providerId") == CREDENTIAL_PROVIDER)))
                 .select(*ACCOUNT_COLUMNS)
-                .unionByName(rows.join(result.select("id", "_createdAt", "updatedAt"), "id").select(
-                    "id", "userId", "accountId", "providerId", "password",
-                    *[F.lit(None).cast("string").alias(c) for c in ("accessToken", "refreshToken", "idToken")],
-                    *[F.lit(None).cast("timestamp").alias(c) for c in ("accessTokenExpiresAt",
-                                                                       "refreshTokenExpiresAt")],
-                    F.lit(None).cast("string").alias("scope"),
+                .unionByName(rows.join(result.select("id", "_createdAt", "updatedAt", *SIGN_IN_COLUMNS), "id").select(
+                    "id", "userId", "accountId", "providerId", "password", *SIGN_IN_COLUMNS,
                     F.col("_createdAt").alias("createdAt"), "updatedAt")))
     return {"result": result.select("userId", "id", "accountId", "created", "updatedAt"),
             "accounts": upserted, "unknown": unknown.select("request_id", "received_at", "target")}
@@ -408,7 +409,7 @@ def admin_upsert(users: DataFrame, accounts: DataFrame, seeds: DataFrame, as_of:
     creds = (accounts.where(F.col("providerId") == CREDENTIAL_PROVIDER)
              .join(plan.select(F.col("user_id").alias("userId")), "userId", "left_semi")
              .select(F.col("userId").alias("user_id"), F.col("id").alias("_acc_id"),
-                     F.col("createdAt").alias("_acc_created")))
+                     F.col("createdAt").alias("_acc_created"), *SIGN_IN_COLUMNS))
     plan = plan.join(creds, "user_id", "left").withColumn("account_created", F.col("_acc_id").isNull())
     report = plan.select("email", "user_id", "created", "account_created")
 
@@ -433,9 +434,7 @@ def admin_upsert(users: DataFrame, accounts: DataFrame, seeds: DataFrame, as_of:
         F.col("user_id").alias("userId"), F.col("user_id").alias("accountId"),
         F.lit(CREDENTIAL_PROVIDER).alias("providerId"),
         password_hash(F.col("_pw"), F.col("user_id")).alias("password"),
-        *[F.lit(None).cast("string").alias(c) for c in ("accessToken", "refreshToken", "idToken")],
-        *[F.lit(None).cast("timestamp").alias(c) for c in ("accessTokenExpiresAt", "refreshTokenExpiresAt")],
-        F.lit(None).cast("string").alias("scope"),
+        *SIGN_IN_COLUMNS,
         F.coalesce("_acc_created", as_of).alias("createdAt"), as_of.alias("updatedAt"))
     touched = plan.select(F.col("user_id").alias("userId"), F.lit(True).alias("_hit"))
     new_accounts = (accounts.join(touched, "userId", "left")

@@ -17,10 +17,12 @@ import datetime as dt
 import json
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiflow import schemas
+from epiflow.functions.json_body import redact_body
 from epiflow.plans import messaging, notifications, requests, users
 from epiflow.sources import read_table
 
@@ -49,8 +51,9 @@ def with_defaults(df: DataFrame, name: str) -> DataFrame:
 
 def publish(spark: SparkSession, out_dir: str, tables: dict[str, DataFrame], job: str) -> dict[str, str]:
     """Write every table to a new snapshot folder, then the manifest."""
-    run_id = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
     root = out_dir.rstrip("/")
+    # runs are numbered, so their order never depends on a clock
+    run_id = f"{1 + max([0, *(int(m['run'].split('-')[0]) for m in manifests(spark, out_dir))]):010d}-{uuid.uuid4().hex[:8]}"
     paths = {}
     for name, df in tables.items():
         path = f"{root}/{name}/snapshot={run_id}"
@@ -62,28 +65,34 @@ def publish(spark: SparkSession, out_dir: str, tables: dict[str, DataFrame], job
     return paths
 
 
+def manifests(spark: SparkSession, out_dir: str) -> list[dict]:
+    """The manifests of all runs published below a folder; none if there is no folder yet."""
+    try:
+        lines = spark.read.text(f"{out_dir.rstrip('/')}/_manifests/*").collect()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return []
+    return [json.loads(line.value) for line in lines]
+
+
 def latest_tables(spark: SparkSession, out_dir: str) -> dict[str, str]:
     """Table name -> snapshot path, from all published manifests (newest run
     wins per table)."""
-    try:
-        lines = spark.read.text(f"{out_dir.rstrip('/')}/_manifests/*").collect()
-    except Exception:
-        return {}
-    newest: dict[str, tuple[str, str]] = {}
-    for line in lines:
-        m = json.loads(line.value)
-        for name, path in m["tables"].items():
-            if name not in newest or m["run"] > newest[name][0]:
-                newest[name] = (m["run"], path)
-    return {name: path for name, (_, path) in newest.items()}
+    newest: dict[str, str] = {}
+    for manifest in sorted(manifests(spark, out_dir), key=lambda m: m["run"]):
+        newest |= manifest["tables"]
+    return newest
 
 
-def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return read_table(spark, data_dir, name)
+def _read(spark: SparkSession, data_dir: str, out_dir: str, name: str) -> DataFrame:
+    """A table as the last replay into ``out_dir`` left it, or else the original one."""
+    published = latest_tables(spark, out_dir).get(name)
+    return spark.read.schema(schemas.ALL_TABLES[name]).parquet(published) if published else read_table(spark, data_dir, name)
 
 
 def run_sms_delivery_apply(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
-    logs, reports = _read(spark, data_dir, "sms_logs"), _read(spark, data_dir, "sms_delivery_reports")
+    logs, reports = _read(spark, data_dir, out_dir, "sms_logs"), _read(spark, data_dir, out_dir, "sms_delivery_reports")
     return publish(spark, out_dir, {
         "sms_logs": messaging.sms_delivery_apply(logs, reports),
         "sms_delivery_unmatched": messaging.delivery_report_unmatched(reports, logs),
@@ -92,13 +101,13 @@ def run_sms_delivery_apply(spark: SparkSession, data_dir: str, out_dir: str) ->
 
 def run_redact_secrets(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
     return publish(spark, out_dir, {"request_log_shareable": requests.redact_secrets(
-        _read(spark, data_dir, "request_log"))}, "redact_secrets")
+        _read(spark, data_dir, out_dir, "request_log"))}, "redact_secrets")
 
 
 def run_notification_requests(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
     """All notification replays in one run: creates appended, then marks,
     patches and deletes applied in that order, one notifications snapshot."""
-    log, table = _read(spark, data_dir, "request_log"), _read(spark, data_dir, "notifications")
+    log, table = _read(spark, data_dir, out_dir, "request_log"), _read(spark, data_dir, out_dir, "notifications")
     created, quarantine = notifications.notification_create_batch(log, table)
     table = table.unionByName(with_defaults(created.drop("request_id"), "notifications"))
     marked, mark_missing = notifications.notification_mark_read(log, table)
@@ -115,14 +124,14 @@ def run_notification_requests(spark: SparkSession, data_dir: str, out_dir: str)
 
 
 def run_user_validate(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
-    checked = users.validated_requests(_read(spark, data_dir, "request_log"))
-    rejected = checked.where(~F.col("valid")).select("request_id", "received_at", "route", "errors", "body_json")
+    checked = users.validated_requests(_read(spark, data_dir, out_dir, "request_log"))
+    rejected = checked.where(~F.col("valid")).select("request_id", "received_at", "route", "errors", redact_body("body_json").alias("body_json"))
     return publish(spark, out_dir, {"user_request_quarantine": rejected}, "user_validate")
 
 
 def run_user_create_batch(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
-    u, a = _read(spark, data_dir, "app_users"), _read(spark, data_dir, "auth_accounts")
-    out = users.user_create_batch(_read(spark, data_dir, "request_log"), u)
+    u, a = _read(spark, data_dir, out_dir, "app_users"), _read(spark, data_dir, out_dir, "auth_accounts")
+    out = users.user_create_batch(_read(spark, data_dir, out_dir, "request_log"), u)
     return publish(spark, out_dir, {
         "app_users": u.unionByName(with_defaults(out["users"].drop("request_id", "has_password"), "app_users")),
         "auth_accounts": a.unionByName(out["accounts"]),
@@ -132,16 +141,16 @@ def run_user_create_batch(spark: SparkSession, data_dir: str, out_dir: str) -> d
 
 
 def run_user_patch(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
-    u = _read(spark, data_dir, "app_users")
-    out = users.user_patch(_read(spark, data_dir, "request_log"), u)
+    u = _read(spark, data_dir, out_dir, "app_users")
+    out = users.user_patch(_read(spark, data_dir, out_dir, "request_log"), u)
     return publish(spark, out_dir, {"app_users": merge_rows(u, out["users"]),
                                     "user_patch_refused": out["refused"],
                                     "user_patch_unknown": out["unknown"]}, "user_patch")
 
 
 def run_user_me_patch(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
-    u = _read(spark, data_dir, "app_users")
-    changed = users.user_me_patch(_read(spark, data_dir, "request_log"), u)
+    u = _read(spark, data_dir, out_dir, "app_users")
+    changed = users.user_me_patch(_read(spark, data_dir, out_dir, "request_log"), u)
     return publish(spark, out_dir, {"app_users": merge_rows(u, changed)}, "user_me_patch")
 
 
@@ -155,39 +164,39 @@ def _apply_ban_changes(u: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def run_user_deactivate(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
-    u = _read(spark, data_dir, "app_users")
-    out = users.user_deactivate(_read(spark, data_dir, "request_log"), u, _read(spark, data_dir, "auth_sessions"))
+    u = _read(spark, data_dir, out_dir, "app_users")
+    out = users.user_deactivate(_read(spark, data_dir, out_dir, "request_log"), u, _read(spark, data_dir, out_dir, "auth_sessions"))
     return publish(spark, out_dir, {"app_users": _apply_ban_changes(u, out["changes"]),
                                     "auth_sessions": out["sessions"],
                                     "user_deactivate_unknown": out["unknown"]}, "user_deactivate")
 
 
 def run_user_activate(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
-    u = _read(spark, data_dir, "app_users")
-    out = users.user_activate(_read(spark, data_dir, "request_log"), u)
+    u = _read(spark, data_dir, out_dir, "app_users")
+    out = users.user_activate(_read(spark, data_dir, out_dir, "request_log"), u)
     return publish(spark, out_dir, {"app_users": _apply_ban_changes(u, out["changes"]),
                                     "user_activate_unknown": out["unknown"]}, "user_activate")
 
 
 def run_user_delete_cascade(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
     """The three tables are published by one manifest: all three or none."""
-    out = users.user_delete_cascade(_read(spark, data_dir, "request_log"), _read(spark, data_dir, "app_users"),
-                                    _read(spark, data_dir, "auth_accounts"), _read(spark, data_dir, "auth_sessions"))
+    out = users.user_delete_cascade(_read(spark, data_dir, out_dir, "request_log"), _read(spark, data_dir, out_dir, "app_users"),
+                                    _read(spark, data_dir, out_dir, "auth_accounts"), _read(spark, data_dir, out_dir, "auth_sessions"))
     return publish(spark, out_dir, {"app_users": out["users"], "auth_accounts": out["accounts"],
                                     "auth_sessions": out["sessions"], "user_delete_summary": out["summary"],
                                     "user_delete_unknown": out["unknown"]}, "user_delete_cascade")
 
 
 def run_credential_upsert(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
-    out = users.credential_upsert(_read(spark, data_dir, "request_log"), _read(spark, data_dir, "app_users"),
-                                  _read(spark, data_dir, "auth_accounts"))
+    out = users.credential_upsert(_read(spark, data_dir, out_dir, "request_log"), _read(spark, data_dir, out_dir, "app_users"),
+                                  _read(spark, data_dir, out_dir, "auth_accounts"))
     return publish(spark, out_dir, {"auth_accounts": out["accounts"],
                                     "credential_unknown": out["unknown"]}, "credential_upsert")
 
 
 def run_admin_upsert(spark: SparkSession, data_dir: str, out_dir: str, seeds: DataFrame,
                      as_of: dt.datetime) -> dict[str, str]:
-    out = users.admin_upsert(_read(spark, data_dir, "app_users"), _read(spark, data_dir, "auth_accounts"), seeds,
+    out = users.admin_upsert(_read(spark, data_dir, out_dir, "app_users"), _read(spark, data_dir, out_dir, "auth_accounts"), seeds,
                              F.lit(as_of).cast("timestamp"))
     return publish(spark, out_dir, {"app_users": out["users"], "auth_accounts": out["accounts"],
                                     "admin_seed_report": out["report"]}, "admin_upsert")

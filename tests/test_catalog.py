@@ -49,11 +49,11 @@ def test_retyped_column_fails_the_check(spark, sf001, scratch):
 def test_operational_tables_created_once(spark, sf001):
     db = "ops_test_" + os.urandom(3).hex()
     first = {r.table_name: r.action for r in catalog.ensure_operational_tables(spark, db, sf001).collect()}
-    assert first["notifications"] == "registered" and first["media"] == "created"
+    assert first["notifications"] == "registered" and set(first.values()) <= {"registered", "created"}
     second = {r.table_name: r.action for r in catalog.ensure_operational_tables(spark, db, sf001).collect()}
     assert set(second.values()) == {"exists"}
     assert spark.table(f"{db}.notifications").count() == spark.read.parquet(f"{sf001}/notifications.parquet").count()
-    assert spark.table(f"{db}.media").count() == 0
+    assert spark.table(f"{db}.media").count() == spark.read.parquet(f"{sf001}/media.parquet").count()
 
 
 def test_payload_document_keeps_explicit_nulls(spark, sf001):
@@ -81,3 +81,13 @@ def test_metrics_long_agrees_with_the_queries(spark, sf001):
     assert long[f"{key}.total_cases"].number == week.total_cases
     assert f"{key}.epi_year" not in long
     assert long["provenance[poe].source"].value == "live"
+
+
+def test_payload_has_the_dashboards_fields(spark, sf0001):
+    doc = json.loads(entrypoints.metrics_payload(spark, sf0001).first().json)
+    assert {"newTested24h", "patientsTested", "trend"} <= set(doc["labs"])
+    assert {"newCases24h", "latestCases", "latestCaseDate", "testedCases", "last24hWindowEnd"} <= set(doc["cases"])
+    assert doc["cases"]["latestCaseDate"] == doc["cases"]["last24hWindowEnd"][:10]
+    assert {"latestScreened", "latestAlerts", "note"} <= set(doc["poe"])
+    assert set(doc["geography"]["byCounty"][0]) == {
+        "county", "totalCases", "confirmed", "deaths", "screened", "screeningRecords", "labTests", "laboratoryPositivityRate"}

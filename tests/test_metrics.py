@@ -1,18 +1,16 @@
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
-from epiflow import entrypoints
+from epiflow import entrypoints, schemas
 from epiflow.plans import metrics
 from epiflow.plans import sql as reference_sql
 
 from .compare import assert_same, duck
 
-ORDERED = {"lab_trend", "case_trend", "poe_by_point", "geography_by_county"}
-METRIC_QUERIES = [
-    "last_updated", "lab_summary", "lab_trend", "case_summary", "case_trend",
-    "poe_summary", "poe_by_point", "poe_point_totals", "geography_by_county",
-    "county_totals", "gold_coverage", "metrics_long",
-]
+ORDERED = {"lab_trend"}
+METRIC_QUERIES = ["last_updated", "lab_trend", "case_summary", "gold_coverage"]
 
 
 @pytest.fixture(scope="module")
@@ -102,3 +100,64 @@ def test_iso_week_saturday(spark):
     df = spark.createDataFrame([(2026, 28), (2026, 1), (2020, 53), (2026, 53)], "y int, w int")
     got = [str(r[0]) for r in df.select(iso_week_saturday("y", "w")).collect()]
     assert got == ["2026-07-11", "2026-01-03", "2021-01-02", "2027-01-02"]
+
+
+def _rows(spark, schema, rows):
+    return spark.createDataFrame([{f.name: None for f in schema.fields} | r for r in rows], schema)
+
+
+NOON = dt.datetime(2026, 7, 23, 12)
+DAY = dt.date(2026, 7, 20)
+
+
+def test_lab_totals(spark):
+    test = {"test_code": "86518-8", "total_test_count": 1, "result_datetime": NOON, "positive_test_count": 0,
+            "negative_test_count": 0, "inconclusive_test_count": 0}
+    out = metrics.lab_summary(_rows(spark, schemas.REPORT_LAB_RESULT, [
+        test | {"subject_identifier": "p1", "positive_test_count": 1, "reporting_result_date": DAY},
+        test | {"subject_identifier": "p1", "negative_test_count": 1, "reporting_result_date": DAY},
+        test | {"subject_identifier": "p2", "negative_test_count": 1},
+        test | {"subject_identifier": "p3", "test_code": "other", "positive_test_count": 1},
+    ])).first()
+    assert (out.tests_done, out.positive, out.negative, out.patients_tested, out.tests_24h) == (3, 1, 2, 2, 3)
+    assert out.available and out.positivity_pct == pytest.approx(33.3, abs=0.05)
+
+
+def _screenings(spark):
+    return _rows(spark, schemas.REPORT_SCREENING, [
+        {"reporting_point_of_entry": "North", "total_screening_count": 5, "flagged_screening_count": 2,
+         "screening_datetime": NOON, "reporting_date": DAY},
+        {"reporting_point_of_entry": "North", "total_screening_count": 1, "suspected_screening_count": 1,
+         "probable_screening_count": 0,
+         "screening_datetime": NOON - dt.timedelta(hours=24), "reporting_date": DAY - dt.timedelta(days=1)},
+        {"reporting_point_of_entry": "Unknown", "total_screening_count": 9, "screening_datetime": NOON - dt.timedelta(days=9)},
+    ])
+
+
+def test_screening_totals(spark):
+    out = metrics.poe_summary(_screenings(spark)).first()
+    assert (out.total_screened, out.alerts, out.suspected, out.screened_24h, out.alerts_24h) == (15, 2, 1, 5, 2)
+    assert (out.first_screening, out.last_screening) == ("2026-07-19", "2026-07-20")
+
+
+def test_points_of_entry(spark):
+    rows = [(r.name, r.screened, r.alerts, r.suspected, r.unknown) for r in metrics.poe_by_point(_screenings(spark)).collect()]
+    assert rows == [("Unknown", 9, 0, 0, True), ("North", 6, 2, 1, False)]
+    assert [r.name for r in metrics.poe_by_point(_screenings(spark), top=1).collect()] == ["Unknown"]
+    assert metrics.poe_point_totals(_screenings(spark)).count() == 2
+
+
+def test_counties_and_weeks_join_cases_with_outcomes(spark):
+    week = {"reporting_epi_year": 2026, "reporting_epi_week": 28, "reporting_epi_week_label": "2026-W28"}
+    cases = _rows(spark, schemas.REPORT_CASE_INVESTIGATION, [
+        week | {"reporting_county": "Kisumu", "total_investigation_count": 3, "final_confirmed_count": 1,
+                "reporting_epi_week_end_date": dt.date(2026, 7, 18)},
+        week | {"reporting_county": "", "total_investigation_count": 1, "final_suspected_count": 1}])
+    outcomes = _rows(spark, schemas.REPORT_TREATMENT_OUTCOME, [
+        week | {"reporting_county": "Busia", "deceased_count": 2},
+        {"reporting_county": "Kisumu", "deceased_count": 1}])
+    counties = {r.county: (r.total_cases, r.confirmed, r.deaths) for r in metrics.county_totals(cases, outcomes).collect()}
+    assert counties == {"Kisumu": (3, 1, 1), "Not recorded": (1, 0, 0), "Busia": (0, 0, 2)}
+    assert [r.county for r in metrics.geography_by_county(cases, outcomes, top=1).collect()] == ["Kisumu"]
+    weeks = metrics.case_trend(cases, outcomes).collect()
+    assert [(r.label, r.total_cases, r.suspected, r.confirmed, r.deaths) for r in weeks] == [("2026-W28", 4, 1, 1, 2)]

@@ -97,8 +97,8 @@ json_values = st.recursive(
 def test_decoding_round_trips(value):
     import json
     once = json.dumps(value)
-    assert json_body.unwrap(once) == value
-    assert json_body.unwrap(json.dumps(once)) == value
+    assert json.loads(json_body.dumps(json_body.unwrap(once))) == value
+    assert json.loads(json_body.dumps(json_body.unwrap(json.dumps(once)))) == value
     # a third level of encoding is parsed only twice and stays a string
     assert json_body.unwrap(json.dumps(json.dumps(once))) == once
     decoded = json_body.dumps(json_body.unwrap(once))

@@ -37,8 +37,8 @@ def test_unwrap_rules():
     once = json.dumps(obj)
     twice = json.dumps(once)
     thrice = json.dumps(twice)
-    assert json_body.unwrap(once) == obj
-    assert json_body.unwrap(twice) == obj
+    assert json.loads(json_body.dumps(json_body.unwrap(once))) == obj
+    assert json.loads(json_body.dumps(json_body.unwrap(twice))) == obj
     assert json_body.unwrap(thrice) == once
     assert json_body.unwrap('{"a": ') == '{"a": '
     assert json_body.unwrap("  ") == "  "
@@ -203,3 +203,13 @@ def test_route_templates(spark):
     df = spark.createDataFrame([(i, p) for i, (p, _) in enumerate(cases)], "i int, path string")
     got = [r.route for r in df.select("i", requests.route_template().alias("route")).orderBy("i").collect()]
     assert got == [want for _, want in cases]
+
+
+def test_bodies_of_any_depth_and_number_length_are_masked():
+    from epiflow.functions.json_body import redact_text
+    deep = '{"a":' * 20_000 + '{"password":"made up for this test"}' + "}" * 20_000
+    assert redact_text(deep) == deep.replace("made up for this test", "***MASKED***")
+    digits = "9" * 5_000
+    assert redact_text('{"n": %s, "x": 1e400, "token": [1]}' % digits) == '{"n":%s,"x":1e400,"token":"***MASKED***"}' % digits
+    for broken in ('{"a":1', '{"a" 1}', "[1,]", "{,}", "[1] 2", '{"a":01}', "]", "[}"):
+        assert redact_text(broken) == broken

@@ -104,3 +104,39 @@ def test_upload_inventory_registers_files_without_reading_them(spark, scratch):
         up.explain()
     read_schema = re.search(r"ReadSchema: (struct<[^\n]*>)", buf.getvalue()).group(1)
     assert "content" not in read_schema and "length" in read_schema
+
+
+def test_replays_into_one_folder_build_on_each_other(spark, sf001, scratch):
+    off = writes.run_user_deactivate(spark, sf001, scratch)
+    banned = spark.read.parquet(off["app_users"]).where("banned").count()
+    writes.run_credential_upsert(spark, sf001, scratch)
+    on = writes.run_user_me_patch(spark, sf001, scratch)
+    assert spark.read.parquet(on["app_users"]).where("banned").count() == banned
+    assert writes.latest_tables(spark, scratch)["app_users"] == on["app_users"]
+    first = writes.run_notification_requests(spark, sf001, scratch)
+    again = spark.read.parquet(writes.run_notification_requests(spark, sf001, scratch)["notifications"])
+    assert again.count() == again.select("id").distinct().count() > 0
+    assert first["notifications"] != writes.latest_tables(spark, scratch)["notifications"]
+
+
+def test_accounts_keep_their_tokens(spark):
+    import json
+
+    from epiflow import schemas
+    from epiflow.plans import users as U
+    t = dt.datetime(2026, 1, 1)
+
+    def rows(name, *given):
+        schema = schemas.ALL_TABLES[name]
+        return spark.createDataFrame([{f.name: None for f in schema.fields} | g for g in given], schema)
+    people = rows("app_users", {"id": "u1", "email": "a@x.org", "createdAt": t})
+    # the token and the password are made up for this test
+    account = rows("auth_accounts", {"id": "a1", "userId": "u1", "accountId": "u1", "providerId": "credential",
+                                     "accessToken": "kept", "scope": "all", "createdAt": t})
+    log = rows("request_log", {"request_id": 1, "received_at": t, "method": "PATCH", "path": "/api/users/u1/password",
+                               "body": json.dumps({"password": "long-enough-1"})})
+    seeds = spark.createDataFrame([(1, "Ann", "a@x.org", "long-enough-2")], "position int, full_name string, email string, password string")
+    for after in (U.credential_upsert(log, people, account)["accounts"],
+                  U.admin_upsert(people, account, seeds, F.lit(t))["accounts"]):
+        row = after.first()
+        assert (row.id, row.accessToken, row.scope) == ("a1", "kept", "all")
