@@ -71,7 +71,7 @@ def document_token_counts(spark: SparkSession, folder: str, eod: int, token_type
         F.coalesce(F.sum(F.size("ends")).over(before), F.lit(0)).alias("docs_before"),
         F.max("block_end").over(file_end).alias("tokens"))
     open_end = (F.col("block_end") == F.col("tokens")) & (
-        F.coalesce(F.element_at("ends", -1), F.col("carry")) < F.col("tokens"))
+        F.coalesce(F.try_element_at("ends", F.lit(-1)), F.col("carry")) < F.col("tokens"))
     # an unfinished last document ends where a separator after it would
     closed = F.when(open_end, F.concat("ends", F.array(F.col("tokens") + 1))).otherwise(F.col("ends"))
     documents = stitched.withColumn("ends", closed).select("file", "carry", "docs_before", "ends", F.posexplode("ends").alias("i", "end"))
