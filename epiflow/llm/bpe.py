@@ -21,6 +21,7 @@ import os
 import re
 import tempfile
 import unicodedata
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -347,12 +348,8 @@ def frequent_words(docs: DataFrame, most: int = LEXICON_WORDS) -> list[str]:
 
 def ship(spark: SparkSession, codec: Codec) -> str:
     """Send a codec to all executors, those that join later too; returns its file's name."""
-    with tempfile.TemporaryDirectory() as folder:
-        path = os.path.join(folder, "codec")
-        codec.save(path)
-        with open(path, "rb") as f:
-            name = f"codec-{hashlib.file_digest(f, 'sha256').hexdigest()[:16]}"
-    kept = os.path.join(tempfile.mkdtemp(prefix="epiflow-codec-"), name)
+    name = f"codec-{uuid.uuid4().hex}"
+    kept = os.path.join(tempfile.mkdtemp(prefix="epiflow-codec-"), name)  # served from here for the session's life
     codec.save(kept)
     spark.sparkContext.addFile(kept)
     return name

@@ -101,9 +101,9 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def chosen_features(documents: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
+def chosen_features(texts: list[str], labels: np.ndarray) -> np.ndarray:
     """Features that stand in several toxic documents and clearly more often there than in clean ones."""
-    seen = [np.concatenate([np.unique(d) for d, y in zip(documents, labels, strict=True) if y == kind] or [np.array([], np.uint64)])
+    seen = [np.concatenate([np.unique(sentence_features(t)[0]) for t, y in zip(texts, labels, strict=True) if y == kind] or [np.array([], np.uint64)])
             for kind in (1, 0)]
     toxic, in_toxic = np.unique(seen[0], return_counts=True)
     toxic, in_toxic = toxic[in_toxic >= LEAST_DOCUMENTS], in_toxic[in_toxic >= LEAST_DOCUMENTS]
@@ -118,10 +118,10 @@ def fit(texts: list[str], labels: list[int], clean_weight: float = 1.0, rounds:
     y = np.array(labels, float)
     if not y.any():
         return Model(np.array([], np.uint64), np.array([]), -12.0)
-    found = [sentence_features(t) for t in texts]
-    keys = chosen_features([f[0] for f in found], y)
+    keys = chosen_features(texts, y)
     column, row, sentence_of, sentences = [], [], [], 0
-    for i, (features, owners, starts) in enumerate(found):
+    for i, text in enumerate(texts):
+        features, owners, starts = sentence_features(text)  # made anew: all at once would fill the driver
         at = np.minimum(np.searchsorted(keys, features), max(len(keys) - 1, 0))
         known = keys[at] == features if len(keys) else np.zeros(len(features), bool)
         pair = np.unique(np.stack([owners[known] + sentences, at[known]]), axis=1)
