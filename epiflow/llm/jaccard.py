@@ -299,10 +299,12 @@ def _verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame) -> DataFrame:
     return pairs.join(x, "a").join(y, "b").where(_linked("set_a", "set_b")).select("a", "b")
 
 
-def _crossing(table: pa.Table) -> pa.Table:
+def _crossing(table: pa.Table, nearest: bool) -> pa.Table:
     """Of one key's sets, the pairs in different components that their bitmaps do not rule out.
 
-    Only sets outside the key's largest component are compared with the others."""
+    Only sets outside the key's largest component are compared with the others.
+    With ``nearest``, each of them names just its nearest partner inside that
+    component and its nearest one outside."""
     a, label, size, searches, guest = (table[c].to_numpy() for c in ("a", "label", "n", "searches", "guest"))
     maps = [np.frombuffer(x.as_buffer(), np.uint64) for x in table["bitmap"]]
     words = min(map(len, maps))
@@ -311,13 +313,16 @@ def _crossing(table: pa.Table) -> pa.Table:
     for i in np.flatnonzero(guest):
         apart = np.bitwise_count(maps ^ maps[i]).sum(1, dtype=np.int64)
         near = (apart <= (size + size[i]) * (DENOMINATOR - NUMERATOR) // (DENOMINATOR + NUMERATOR)) & (label != label[i]) & (searches | searches[i]) & ~(guest & (a == a[i]))
+        if nearest:
+            sides = (np.flatnonzero(near & side) for side in (guest, ~guest))
+            near = np.array([s[apart[s].argmin()] for s in sides if len(s)], np.int64)
         found.append(np.stack([np.minimum(a[near], a[i]), np.maximum(a[near], a[i])]))
     ends = np.unique(np.concatenate(found, axis=1), axis=1)
     return pa.table({"a": ends[0], "b": ends[1]})
 
 
-def _unsettled(members: DataFrame, labels: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Pairs in different components among the sets that share a crowded key.
+def _unsettled(members: DataFrame, labels: DataFrame, nodes: DataFrame, nearest: bool) -> DataFrame:
+    """Pairs in different components among the sets that share a crowded key, all or only the nearest.
 
     A key's sets are dealt into parts of some ``PART_SETS``; those outside its
     largest component visit every part."""
@@ -334,7 +339,8 @@ def _unsettled(members: DataFrame, labels: DataFrame, nodes: DataFrame) -> DataF
     columns = ["shared", "part", "a", "label", "n", "searches", "bitmap"]
     home = mixed.where(~outside).withColumn("part", F.col("own")).select(*columns, F.lit(False).alias("guest"))
     visits = mixed.where(outside).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select(*columns, F.lit(True).alias("guest"))
-    return home.unionByName(visits).groupBy("shared", "part").applyInArrow(_crossing, "a long, b long").distinct()
+    return home.unionByName(visits).groupBy("shared", "part").applyInArrow(
+        functools.partial(_crossing, nearest=nearest), "a long, b long").distinct()
 
 
 def similar_documents(docs: DataFrame, folder: str) -> DataFrame:
@@ -361,12 +367,15 @@ def similar_documents(docs: DataFrame, folder: str) -> DataFrame:
     pairs = stored(_possible(found.where("b is not null").select("a", "b").distinct(), nodes), "pairs")
     links = stored(_verified(pairs, docs, nodes), "links")
     labels = stored(component_labels(links), "labels")
-    # in keys that many sets search for, only one set was compared with all others; compare the rest where it may still matter
+    # in keys that many sets search for, only one set was compared with all others; compare the rest where it may
+    # still matter: first the nearest ones, which joins most of a group of near copies, then all that are still apart
     members = found.where("shared is not null").select("a", "shared", "searches")
-    left = stored(_unsettled(members, labels, nodes), "unsettled")
-    more = stored(_verified(left, docs, nodes), "more-links")
-    if not more.isEmpty():
-        labels = component_labels(links.unionByName(more))
+    for step, nearest in (("nearest", True), ("apart", False)):
+        left = stored(_unsettled(members, labels, nodes, nearest), f"{step}-pairs")
+        more = stored(_verified(left, docs, nodes), f"{step}-links")
+        if not more.isEmpty():
+            links = links.unionByName(more)
+            labels = stored(component_labels(links), f"{step}-labels")
     named = nodes.join(labels, "node", "left").select("node", "first", F.coalesce("label", "node").alias("label"))
     smallest = named.groupBy("label").agg(F.min("first").alias("smallest"))
     classes = stored(named.join(smallest, "label").select("node", "smallest"), "classes")
