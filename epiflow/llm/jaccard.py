@@ -340,7 +340,7 @@ def _unsettled(members: DataFrame, labels: DataFrame, nodes: DataFrame, nearest:
     home = mixed.where(~outside).withColumn("part", F.col("own")).select(*columns, F.lit(False).alias("guest"))
     visits = mixed.where(outside).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select(*columns, F.lit(True).alias("guest"))
     return home.unionByName(visits).groupBy("shared", "part").applyInArrow(
-        functools.partial(_crossing, nearest=nearest), "a long, b long").distinct()
+        lambda table: _crossing(table, nearest), "a long, b long").distinct()
 
 
 def similar_documents(docs: DataFrame, folder: str) -> DataFrame:
