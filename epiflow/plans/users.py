@@ -15,7 +15,7 @@ instead of being gathered into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from epiflow.functions import json_fields as J
@@ -443,61 +443,46 @@ def admin_upsert(users: DataFrame, accounts: DataFrame, seeds: DataFrame, as_of:
     return {"report": report, "users": new_users, "accounts": new_accounts}
 
 
+def _decided_again(events: DataFrame) -> DataFrame:
+    """The same events, each refused if another user holds its address by what was decided before.
+
+    ``was_refused`` keeps the earlier decision.  An accepted event takes its
+    address and gives it back at the user's next accepted one, so the holders
+    of an address at any moment are a running sum."""
+    later_first = Window.partitionBy("user").orderBy(F.desc("at")).rowsBetween(Window.unboundedPreceding, -1)
+    moves = events.withColumn("until", F.last(F.when(~F.col("refused"), F.col("at")), ignorenulls=True).over(later_first))
+    takes = moves.select("user", "email", "at", "refused", F.when(F.col("refused"), 0).otherwise(1).alias("step"))
+    leaves = moves.where(~F.col("refused") & F.col("until").isNotNull()).select(
+        "user", "email", F.col("until").alias("at"), F.lit(None).cast("boolean").alias("refused"), F.lit(-1).alias("step"))
+    everyone = F.sum("step").over(Window.partitionBy("email").orderBy("at"))
+    same_user = F.sum("step").over(Window.partitionBy("email", "user").orderBy("at"))
+    return (takes.unionByName(leaves).withColumn("others", everyone - same_user).where(F.col("refused").isNotNull())
+            .select("user", "email", "at", F.col("refused").alias("was_refused"),
+                    (F.col("at.is_request") & (F.col("others") > 0)).alias("refused")))
+
+
 def _refused_email_changes(email_req: DataFrame, users: DataFrame) -> DataFrame:
     """(request_id, refused) for edits that change an e-mail.
 
     An edit is refused when another user holds its normalised e-mail at that
-    moment, so edits depend on each other through shared addresses.  Users
-    and addresses form a graph (a user is linked to the address it holds and
-    to the addresses it asks for); its connected components are independent
-    and small, and each is replayed in time order by one pandas fold."""
-    import pandas as pd
-    from pyspark.sql import types as T
-
-    from epiflow.operators.components import bipartite_components
-    from epiflow.sources import ship_library
-    ship_library(users.sparkSession)
-
-    holders = (users.where(F.col("email").isNotNull())
-               .select(F.col("id").alias("user"), normalise_email("email").alias("email")))
-    requesters = email_req.select(F.col("target").alias("user")).distinct()
+    moment, which depends on earlier edits.  All edits are first taken as
+    accepted and then decided anew together until no decision changes.  As a
+    decision depends on earlier ones only, the result is that of a replay one
+    by one; the rounds grow with the longest chain of refusals that cause one another."""
+    from epiflow.sources import shared_dir
+    shared_dir(users.sparkSession)
     targeted = email_req.select(F.col("new_email").alias("email")).distinct()
-    held = (holders.join(requesters, "user", "left_semi")
-            .unionByName(holders.join(targeted, "email", "left_semi"))).distinct()
-    edges = email_req.select(F.col("target").alias("user"), F.col("new_email").alias("email")).unionByName(held)
-    comp = bipartite_components(edges, "user", "email")
-    events = (
-        held.join(comp, "user").select(
-            "component", F.lit(0).alias("kind"), "user", "email",
-            F.lit(None).cast("timestamp").alias("received_at"), F.lit(None).cast("bigint").alias("request_id"))
-        .unionByName(email_req.join(comp, email_req.target == comp.user).select(
-            "component", F.lit(1).alias("kind"), "user", F.col("new_email").alias("email"),
-            "received_at", "request_id"))
-    )
-
-    def replay(pdf: pd.DataFrame) -> pd.DataFrame:
-        holds = pdf[pdf["kind"] == 0]
-        current = dict(zip(holds["user"], holds["email"]))
-        by_email: dict[str, set] = {}
-        for u, e in current.items():
-            by_email.setdefault(e, set()).add(u)
-        reqs = pdf[pdf["kind"] == 1].sort_values(["received_at", "request_id"])
-        refused = []
-        for u, e in zip(reqs["user"], reqs["email"]):
-            others = by_email.get(e, set()) - {u}
-            if others:
-                refused.append(True)
-                continue
-            refused.append(False)
-            old = current.get(u)
-            if old is not None:
-                by_email.get(old, set()).discard(u)
-            current[u] = e
-            by_email.setdefault(e, set()).add(u)
-        return pd.DataFrame({"request_id": reqs["request_id"].astype("int64").to_numpy(), "refused": refused})
-
-    schema = T.StructType([T.StructField("request_id", T.LongType()), T.StructField("refused", T.BooleanType())])
-    return events.groupBy("component").applyInPandas(replay, schema)
+    held = (users.where(F.col("email").isNotNull()).select(F.col("id").alias("user"), normalise_email("email").alias("email"))
+            .join(targeted, "email", "left_semi").distinct())
+    events = held.select("user", "email", F.struct(
+        F.lit(False).alias("is_request"), F.lit(None).cast("timestamp").alias("received_at"),
+        F.lit(None).cast("bigint").alias("request_id")).alias("at")).unionByName(email_req.select(
+            F.col("target").alias("user"), F.col("new_email").alias("email"),
+            F.struct(F.lit(True).alias("is_request"), "received_at", "request_id").alias("at")))
+    events = _decided_again(events.withColumn("refused", F.lit(False))).checkpoint()
+    while not events.where("refused != was_refused").isEmpty():
+        events = _decided_again(events).checkpoint()
+    return events.where("at.is_request").select("at.request_id", "refused")
 
 
 def user_patch(log: DataFrame, users: DataFrame) -> dict[str, DataFrame]:

@@ -265,3 +265,22 @@ def test_deactivate_and_password_upsert(spark):
     merged = up["accounts"].where("providerId = 'credential'").collect()
     assert sorted(r.userId for r in merged) == ["a", "b"]
     assert all(r.password.startswith("sha256$") for r in merged)
+
+
+@pytest.mark.parametrize("first_is_free", [True, False])
+def test_long_chain_of_address_changes(spark, first_is_free):
+    # made-up users: each asks for the address that the one before has just left, or could not leave
+    n = 300 if first_is_free else 8
+    t = dt.datetime(2026, 1, 1)
+    users = _rows(spark, schemas.APP_USERS, [
+        {"id": f"u{i}", "email": f"{i}@x.org", "emailVerified": True, "role": "user", "banned": False,
+         "createdAt": t, "updatedAt": t} for i in range(n)] + [
+        {"id": "owner", "email": "taken@x.org", "emailVerified": True, "role": "user", "banned": False,
+         "createdAt": t, "updatedAt": t}])
+    wanted = ["free@x.org" if first_is_free else "taken@x.org", *(f"{i}@x.org" for i in range(n - 1))]
+    log = _rows(spark, schemas.REQUEST_LOG, [
+        {"request_id": i, "received_at": t + dt.timedelta(minutes=i), "method": "PATCH", "path": f"/api/users/u{i}",
+         "body": json.dumps({"email": e})} for i, e in enumerate(wanted)])
+    out = U.user_patch(log, users)
+    assert {r.id: r.email for r in out["users"].collect()} == ({f"u{i}": e for i, e in enumerate(wanted)} if first_is_free else {})
+    assert out["refused"].count() == (0 if first_is_free else n)
