@@ -4,7 +4,7 @@ Each loads the tables it needs from ``data_dir`` with their declared schemas
 and returns the result of the library job as a DataFrame.  Most are fully
 lazy.  A few look at the data while building their plan: the rate-limit
 queries count requests per client to find hot clients, the admin edit
-replay checkpoints its inputs and labels address components, the catalogue
+replay decides dependent e-mail changes in checkpointed rounds, the catalogue
 queries read Parquet footers, and the streams run until the tables are
 consumed before returning the resulting table.  Parameters keep their
 documented defaults; call the functions of ``epiflow.plans`` directly to
