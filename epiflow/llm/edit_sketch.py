@@ -4,8 +4,9 @@ A text is embedded by random walks over its characters that all texts share:
 at every step the walk writes the character it stands on, and a random bit,
 given by the step and the character, says whether it moves on.  After an edit
 two walks soon meet again, so a small edit distance becomes a small Hamming
-distance between what they write.  Walks start anew every ``BLOCK`` characters,
-so that all blocks of many texts walk at once.
+distance between what they write.  One walk runs through each whole text, so
+texts that differ by an insertion meet again, however long they are; many texts
+walk at once.
 
 The fingerprint keeps ``SAMPLES`` of the written characters.  Each sample reads
 the place with the smallest random rank among all places of the embedding, so
@@ -25,17 +26,21 @@ from pyspark.sql import types as T
 
 from epiflow.llm.words import mix
 
-BLOCK = 2048
-STEPS = 2 * BLOCK
+STRETCH = 1024  # steps that are walked before their samples are read
+FEW_WALKS = 32
 SAMPLES = 128
 BANDS = 32
 BATCH_CHARS = 4_000_000
 
 
-@functools.cache
-def _walk_bits() -> np.ndarray:
-    """For every step, 256 random bits: whether a character class moves on."""
-    return np.random.Generator(np.random.PCG64(11)).integers(0, 2, (STEPS, 256), dtype=np.uint8)
+@functools.lru_cache(maxsize=128)
+def _walk_bits(stretch: int) -> np.ndarray:
+    """For every step of a stretch, 256 random bits: whether a character class moves on.  The end of a text never does."""
+    # all stretches are parts of one random sequence, which gives eight bytes a draw
+    random = np.random.Generator(np.random.PCG64(11).advance(stretch * STRETCH * 256 // 8))
+    bits = random.integers(0, 2, (STRETCH, 256), dtype=np.uint8)
+    bits[:, 0] = 0
+    return bits
 
 
 @functools.cache
@@ -55,65 +60,72 @@ def _sample_places() -> list[np.ndarray]:
 
 
 def _classes(texts: list[str]) -> np.ndarray:
-    """Characters of all texts as 8-bit classes (ASCII stays distinct from letters beyond it)."""
-    points = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), np.uint32)
+    """Characters of all texts as classes from 1 to 255 (ASCII stays distinct from
+    letters beyond it), with a 0 after each text."""
+    points = np.frombuffer("\0".join([*texts, ""]).encode("utf-32-le", "surrogatepass"), np.uint32)
     beyond = ((points * np.uint32(2654435761)) >> np.uint32(25)) | np.uint32(128)
-    return np.where(points < 128, points, beyond).astype(np.uint8)
-
-
-def _walks(chars: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """What the walks over the blocks [begin, end) write: one row per step, zero after a block's end."""
-    order = np.argsort(begins - ends, kind="stable")
-    at, stop = begins[order].astype(np.int64), ends[order].astype(np.int64)
-    written = np.zeros((STEPS, len(order)), np.uint8)
-    moves = _walk_bits()
-    # longest blocks first: a block of n characters is read for 2n steps
-    walking = np.searchsorted(at - stop, -np.arange(STEPS) / 2, side="left")
-    chars = np.append(chars, np.uint8(0))
-    for step in range(STEPS):
-        n = walking[step]
-        if not n:
-            break
-        here = np.minimum(at[:n], stop[:n])
-        inside = here < stop[:n]
-        seen = chars[here] * inside
-        written[step, :n] = seen
-        at[:n] += moves[step][seen]
-    back = np.empty_like(order)
-    back[order] = np.arange(len(order))
-    return written[:, back]
+    classes = np.where((points > 0) & (points < 128), points, beyond).astype(np.uint8)
+    classes[np.cumsum([len(t) + 1 for t in texts]) - 1] = 0
+    return classes
+
+
+def _walk(chars: np.ndarray, at: np.ndarray, stretch: int, steps: int) -> np.ndarray:
+    """What the walks standing at ``at`` write in the first steps of a stretch, one row per step; moves ``at`` along."""
+    bits = _walk_bits(stretch)[:steps]
+    written = np.empty((steps, len(at)), np.uint8)
+    if len(at) > FEW_WALKS:
+        for moves, row in zip(bits, written, strict=True):
+            np.take(chars, at, out=row, mode="clip")
+            at += moves[row]
+        return written
+    rows = [moves.tobytes() for moves in bits]
+    for i, here in enumerate(at.tolist()):
+        ahead, place, seen = chars[here:here + steps + 1].tobytes(), 0, bytearray()
+        for moves in rows:
+            char = ahead[place]
+            seen.append(char)
+            place += moves[char]
+        written[:, i] = np.frombuffer(seen, np.uint8)
+        at[i] += place
+    return written
 
 
 def _sketch_some(texts: list[str]) -> list[str]:
     chars = _classes(texts)
     lengths = np.array([len(t) for t in texts], np.int64)
-    offsets = np.concatenate([[0], np.cumsum(lengths)])
-    blocks = -(-lengths // BLOCK)
-    first = np.concatenate([[0], np.cumsum(blocks)])
-    owner = np.repeat(np.arange(len(texts)), blocks)
-    begins = offsets[owner] + (np.arange(first[-1]) - first[owner]) * BLOCK
-    written = _walks(chars, begins, np.minimum(begins + BLOCK, offsets[owner + 1]))
-    steps = 2 * lengths
-    samples = np.zeros((len(texts), SAMPLES), np.uint8)
-    full = np.flatnonzero(lengths)
-    for i, places in enumerate(_sample_places()):
-        place = places[np.searchsorted(places, steps[full]) - 1]
-        samples[full, i] = written[place % STEPS, first[full] + place // STEPS]
+    # longest texts first, so that those still walking stay together; n characters are read for 2n steps
+    order = np.argsort(-lengths, kind="stable")
+    steps = 2 * lengths[order]
+    at = (np.cumsum(lengths + 1) - lengths - 1)[order]
+    walking = np.count_nonzero(steps)
+    places = np.stack([p[np.searchsorted(p, steps[:walking]) - 1] for p in _sample_places()], axis=1)
+    stretches = (places // STRETCH).astype(np.int32)
+    found = np.zeros((len(texts), SAMPLES), np.uint8)
+    for begin in range(0, int(steps.max()), STRETCH):
+        walking = np.count_nonzero(steps > begin)
+        written = _walk(chars, at[:walking], begin // STRETCH, min(STRETCH, int(steps[0]) - begin))
+        text, sample = np.nonzero(stretches[:walking] == begin // STRETCH)
+        found[text, sample] = written[places[text, sample] - begin, text]
+    samples = np.empty_like(found)
+    samples[order] = found
     return [f"{n:x}:{samples[i].tobytes().hex()}" if n else "0:" for i, n in enumerate(lengths.tolist())]
 
 
 def sketches(texts: list[str | None]) -> list[str]:
     """Fingerprints of whole texts; null counts as empty, equal texts have equal ones."""
-    out: list[str] = []
-    group: list[str] = []
+    out = [""] * len(texts)
+    group: list[int] = []
     size = 0
-    for text in texts:
-        group.append(text or "")
-        size += len(group[-1])
-        if size > BATCH_CHARS:
-            out += _sketch_some(group)
+    # texts of similar length walk together
+    order = sorted(range(len(texts)), key=lambda i: len(texts[i] or ""))
+    for i in order:
+        group.append(i)
+        size += len(texts[i] or "")
+        if size > BATCH_CHARS or i == order[-1]:
+            for j, made in zip(group, _sketch_some([texts[j] or "" for j in group]), strict=True):
+                out[j] = made
             group, size = [], 0
-    return out + (_sketch_some(group) if group else [])
+    return out
 
 
 def likeness(a: str, b: str) -> float:

@@ -143,6 +143,15 @@ def test_fingerprints_follow_edit_distance():
     assert edit_sketch.likeness(*edit_sketch.sketches([None, ""])) == 1
 
 
+def test_fingerprints_of_long_texts_survive_an_insertion():
+    texts = [prose(i, 10_000) for i in range(12)]
+    made = edit_sketch.sketches([*texts, *(f"{prose(i + 50, 5)} {t}" for i, t in enumerate(texts))])
+    alike = [edit_sketch.likeness(made[i], made[i + 12]) for i in range(12)]
+    assert sum(alike) / 12 > 0.6 > 0.3 > edit_sketch.likeness(made[0], made[1])
+    # many texts walk together, few one by one: both write the same
+    assert edit_sketch.sketches([texts[0], *(prose(i, 9_000 + i) for i in range(50))])[0] == made[0]
+
+
 def test_fingerprint_bands_find_edited_copies(spark):
     texts = [prose(i, 200) for i in range(10)]
     docs = documents(spark, [*texts, *(t + " end" for t in texts)]).select("doc_id", "text").distinct()
