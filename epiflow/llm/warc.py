@@ -1,6 +1,7 @@
 """Web archives (WARC 1.1) as a Spark data source.
 
-``spark.read.format("warc").load(folder)`` gives one row per record.  Files
+``spark.read.format("warc").load(folder)`` gives one row per record.  The payload
+of an HTTP message is its body, that of any other record the whole block.  Files
 are planned into partitions of similar size.  Predicates on the record type
 and the other header columns are pushed down: the reader inflates a record's
 headers first and skips the rest of the record unless the headers match.
@@ -146,6 +147,11 @@ def parsed(text: bytes) -> tuple[dict[str, str], int]:
     return {k.strip().lower(): v.strip() for k, _, v in (x.partition(":") for x in lines)}, len(head) + len(found)
 
 
+def is_http(headers: dict[str, str]) -> bool:
+    """Whether a record's block is an HTTP message, with headers of its own."""
+    return headers.get("content-type", "").partition(";")[0].strip().lower() == "application/http"
+
+
 class WarcReader(DataSourceReader):
     def __init__(self, options: dict[str, str]):
         self.path = options["path"]
@@ -191,7 +197,7 @@ class WarcReader(DataSourceReader):
                 http, payload, length = {}, None, None
                 if self.payloads or headers.get("warc-type") == "revisit":
                     data = block()
-                    http, start = parsed(data)
+                    http, start = parsed(data) if is_http(headers) else ({}, 0)
                     payload = data[start:] if headers.get("warc-type") != "revisit" else None
                     length = len(payload) if payload is not None else int(http.get("content-length", 0))
                 rows.append({**{c: headers.get(h) for c, h in HEADER_OF.items()},

@@ -210,3 +210,20 @@ def test_archives_round_trip_and_push_filters_down(spark, folder):
     read = spark.read.format("warc").option("payloads", "false").load(f"{folder}/warc").where("record_type = 'revisit' and target_uri = 'http://a'")
     assert [r.record_id for r in read.collect()] == ["<urn:page:1>"]
     assert "PushedFilters: [" in read._jdf.queryExecution().toString() or read.count() == 1
+
+
+def test_only_http_messages_lose_their_headers(spark, folder):
+    # an archive made up for the test
+    page = "HTTP/1.1 200 OK\r\nX: y\r\n\r\nbody\r\n\r\nend"
+    records = [("conversion", "text/plain", "First paragraph\r\n\r\nsecond"), ("conversion", "text/plain", "One line: only"),
+               ("warcinfo", "application/warc-fields", "software: x\r\n"), ("response", "Application/HTTP;msgtype=response", page)]
+    os.makedirs(f"{folder}/texts")
+    for name, packed in (("a.warc", bytes), ("b.warc.gz", warc.gzip_member)):
+        with open(f"{folder}/texts/{name}", "wb") as file:
+            for kind, content, block in records:
+                head = f"WARC/1.0\r\nWARC-Type: {kind}\r\nContent-Type: {content}\r\nContent-Length: {len(block)}\r\n\r\n"
+                file.write(packed(f"{head}{block}\r\n\r\n".encode()))
+    warc.register(spark)
+    read = [(r.payload.decode(), r.payload_length) for r in spark.read.format("warc").load(f"{folder}/texts").collect()]
+    wanted = [*(block for _, _, block in records[:3]), "body\r\n\r\nend"]
+    assert sorted(read) == sorted((w, len(w)) for w in wanted * 2)
