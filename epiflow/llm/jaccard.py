@@ -18,13 +18,13 @@ one row per batch and bucket, and are matched there with numpy."""
 from __future__ import annotations
 
 import functools
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from math import exp
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -300,22 +300,21 @@ def _verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def _crossing(table: pa.Table, nearest: bool) -> pa.Table:
-    """Of one key's sets, the pairs in different components that their bitmaps do not rule out.
+    """Of two parts of one key's sets, the pairs in different components that their bitmaps do not rule out.
 
-    Only sets outside the key's largest component are compared with the others.
-    With ``nearest``, each of them names just its nearest partner inside that
-    component and its nearest one outside."""
-    a, label, size, searches, guest = (table[c].to_numpy() for c in ("a", "label", "n", "searches", "guest"))
+    Sets of side 0 are compared with those of side 1, sets of side 2 with each
+    other.  With ``nearest``, each compared set names just its nearest partner."""
+    a, label, size, searches, side = (table[c].to_numpy() for c in ("a", "label", "n", "searches", "side"))
     maps = [np.frombuffer(x.as_buffer(), np.uint64) for x in table["bitmap"]]
     words = min(map(len, maps))
     maps = np.stack([folded(m, words) for m in maps])
     found = [np.zeros((2, 0), np.int64)]
-    for i in np.flatnonzero(guest):
+    for i in np.flatnonzero(side != 1):
         apart = np.bitwise_count(maps ^ maps[i]).sum(1, dtype=np.int64)
-        near = (apart <= (size + size[i]) * (DENOMINATOR - NUMERATOR) // (DENOMINATOR + NUMERATOR)) & (label != label[i]) & (searches | searches[i]) & ~(guest & (a == a[i]))
-        if nearest:
-            sides = (np.flatnonzero(near & side) for side in (guest, ~guest))
-            near = np.array([s[apart[s].argmin()] for s in sides if len(s)], np.int64)
+        near = np.flatnonzero((apart <= (size + size[i]) * (DENOMINATOR - NUMERATOR) // (DENOMINATOR + NUMERATOR))
+                              & (label != label[i]) & (searches | searches[i]) & (side != 0))
+        if nearest and len(near):
+            near = near[[apart[near].argmin()]]
         found.append(np.stack([np.minimum(a[near], a[i]), np.maximum(a[near], a[i])]))
     ends = np.unique(np.concatenate(found, axis=1), axis=1)
     return pa.table({"a": ends[0], "b": ends[1]})
@@ -324,22 +323,32 @@ def _crossing(table: pa.Table, nearest: bool) -> pa.Table:
 def _unsettled(members: DataFrame, labels: DataFrame, nodes: DataFrame, nearest: bool) -> DataFrame:
     """Pairs in different components among the sets that share a crowded key, all or only the nearest.
 
-    A key's sets are dealt into parts of some ``PART_SETS``; those outside its
-    largest component visit every part."""
+    The sets in a key's largest component and those outside it are dealt into
+    parts of some ``PART_SETS`` each.  Every part from outside meets every other
+    part, two at a time, so no group holds more than two parts."""
     labelled = members.join(labels, members["a"] == labels["node"], "left").select(
         "shared", "a", "searches", F.coalesce("label", "a").alias("label"))
     held = labelled.groupBy("shared", "label").agg(F.count("*").alias("held"))
-    largest = held.groupBy("shared").agg(F.max_by("label", "held").alias("largest"), F.sum("held").alias("held"),
-                                         F.count("*").alias("labels")).where("labels > 1")
-    parts = F.ceil(F.col("held") / PART_SETS).cast("int")
+    largest = held.groupBy("shared").agg(F.max_by("label", "held").alias("largest"), F.max("held").alias("inside"),
+                                         F.sum("held").alias("held"), F.count("*").alias("labels")).where("labels > 1")
+    parts = {"home_parts": F.ceil(F.col("inside") / PART_SETS).cast("int"),
+             "guest_parts": F.ceil((F.col("held") - F.col("inside")) / PART_SETS).cast("int")}
     full = nodes.select(F.col("node").alias("a"), "n", "bitmap")
-    mixed = (labelled.join(largest, "shared").withColumn("parts", parts).join(full, "a")
-             .withColumn("own", F.pmod(F.xxhash64("a"), F.col("parts")).cast("int")))
-    outside = F.col("label") != F.col("largest")
-    columns = ["shared", "part", "a", "label", "n", "searches", "bitmap"]
-    home = mixed.where(~outside).withColumn("part", F.col("own")).select(*columns, F.lit(False).alias("guest"))
-    visits = mixed.where(outside).withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select(*columns, F.lit(True).alias("guest"))
-    return home.unionByName(visits).groupBy("shared", "part").applyInArrow(
+    guest = F.col("label") != F.col("largest")
+    mixed = (labelled.join(largest, "shared").withColumns(parts)
+             .withColumn("own", F.pmod(F.xxhash64("a"), F.when(guest, F.col("guest_parts")).otherwise(F.col("home_parts"))).cast("int")))
+
+    def meetings(count: str, part: Callable[[Column], Column], other: Callable[[Column], Column], side: Callable[[Column], Column]) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.col(count) - 1), lambda x: F.struct(
+            part(x).alias("part"), other(x).alias("other"), side(x).alias("side")))
+    own = F.col("own")
+    # parts of the largest component count from 0 up, parts from outside, where they are the other one, from -1 down
+    at_home = meetings("guest_parts", lambda x: x, lambda x: own, lambda x: F.lit(1))
+    visits = meetings("home_parts", lambda x: own, lambda x: x, lambda x: F.lit(0))
+    outside = meetings("guest_parts", lambda x: F.greatest(own, x), lambda x: -1 - F.least(own, x),
+                       lambda x: F.when(own == x, 2).when(own > x, 0).otherwise(1))
+    met = mixed.withColumn("met", F.explode(F.when(guest, F.concat(visits, outside)).otherwise(at_home)))
+    return met.select("shared", "met.*", "a", "label", "searches").join(full, "a").groupBy("shared", "part", "other").applyInArrow(
         lambda table: _crossing(table, nearest), "a long, b long").distinct()
 
 

@@ -76,6 +76,19 @@ def test_pigeonhole_never_misses_a_linked_pair():
             assert len(shared), (size, removed)
 
 
+def test_sets_of_a_crowded_key_meet_in_small_groups(spark, monkeypatch):
+    import pyarrow as pa
+    monkeypatch.setattr(jaccard, "PART_SETS", 10)
+    members = spark.range(100).selectExpr("id as a", "7L as shared", "true as searches")
+    nodes = spark.range(100).selectExpr("id as node", "50L as n", "unhex(repeat('00', 16)) as bitmap")
+    for joined in (0, 40):
+        labels = spark.range(joined).selectExpr("id as node", "0L as label")
+        found = {(r.a, r.b) for r in jaccard._unsettled(members, labels, nodes, False).collect()}
+        assert found == {(a, b) for b in range(joined or 1, 100) for a in range(b)}
+    monkeypatch.setattr(jaccard, "_crossing", lambda table, nearest: pa.table({"a": [table.num_rows], "b": [0]}))
+    assert max(r.a for r in jaccard._unsettled(members, labels.limit(0), nodes, False).collect()) < 50
+
+
 def test_phrases_equal_brute_force(spark, folder):
     passage = prose(7, 14)
     texts = [*ODD, f"{prose(8, 30)}, {passage.upper()}! {prose(9, 5)}", f"{passage} {passage}", " ".join(passage.split()[:9]), "short Item!"]
