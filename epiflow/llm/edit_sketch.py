@@ -24,13 +24,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from epiflow.llm.words import mix
+from epiflow.llm.words import mix, spread
 
 STRETCH = 1024  # steps that are walked before their samples are read
 FEW_WALKS = 32
 SAMPLES = 128
 BANDS = 32
 BATCH_CHARS = 4_000_000
+PART_DOCS = 4096
+GROUP_ENTRIES = 100_000
+PAIRS = 1 << 16
 
 
 @functools.lru_cache(maxsize=128)
@@ -180,17 +183,48 @@ def band_keys(fingerprint: str) -> list[int]:
     return key.view(np.int64).tolist()
 
 
-def near_links(sketched: DataFrame, least: float = 0.6) -> DataFrame:
-    """Links (doc_id, near_id, likeness) between documents with similar fingerprints.
+def _nearest(table: pa.Table, least: float) -> pa.Table:
+    """For every document of some cells, the most alike one with a smaller doc_id in its cell."""
+    cell, doc = table["cell"].to_numpy(), table["doc_id"].to_numpy()
+    order = np.lexsort((doc, cell))
+    cell, doc = cell[order], doc[order]
+    prints = [x.partition(":") for x in table["fingerprint"].to_pylist()]
+    steps = np.array([2 * int(n, 16) for n, _, _ in prints])
+    read = np.stack([np.searchsorted(p, steps) for p in _sample_places()], axis=1).astype(np.uint16)
+    chars = np.frombuffer(bytes.fromhex("".join(x for _, _, x in prints)), np.uint8).reshape(-1, SAMPLES)
+    joint = (read << np.uint16(8) | chars)[order]
+    start = np.searchsorted(cell, cell)
+    before = np.arange(len(cell)) - start
+    chunk = np.cumsum(before) // PAIRS
+    out = []
+    for rows in np.split(np.arange(len(cell)), np.flatnonzero(np.diff(chunk)) + 1):
+        a, b = np.repeat(rows, before[rows]), spread(start[rows], before[rows])
+        alike = np.count_nonzero(joint[a] == joint[b], axis=1) / SAMPLES
+        near = np.flatnonzero(alike >= least)
+        near = near[np.lexsort((b[near], -alike[near], a[near]))]
+        near = near[np.diff(a[near], prepend=-1) != 0]
+        out.append((doc[a[near]], doc[b[near]], alike[near]))
+    return pa.table(dict(zip(("doc_id", "near_id", "likeness"), map(np.concatenate, zip(*out, strict=True)), strict=True)))
+
 
-    Documents meet in the bands where their samples agree; each is compared
-    with the smallest doc_id of every band it is in, so a band that many
-    documents share gives one link each, never all pairs."""
+def near_links(sketched: DataFrame, least: float = 0.6) -> DataFrame:
+    """For every document the most alike one with a smaller doc_id, if their
+    fingerprints are similar: (doc_id, near_id, likeness).
+
+    Documents meet in the bands where their samples agree, and all that meet are
+    compared.  Crowded bands are dealt into parts, two of which meet at a time;
+    documents with equal fingerprints count as one."""
+    firsts = sketched.groupBy("fingerprint").agg(F.min("doc_id").alias("near_id"))
+    copies = sketched.join(firsts, "fingerprint").where("doc_id > near_id").select("doc_id", "near_id", F.lit(1.0).alias("likeness"))
     keys = F.pandas_udf(lambda s: s.map(band_keys), T.ArrayType(T.LongType()))
-    banded = sketched.select("doc_id", F.explode(keys("fingerprint")).alias("band"))
-    hubs = banded.groupBy("band").agg(F.min("doc_id").alias("near_id"), F.count("*").alias("n")).where("n > 1")
-    pairs = banded.join(hubs, "band").where("doc_id != near_id").select("doc_id", "near_id").distinct()
-    other = sketched.select(F.col("doc_id").alias("near_id"), F.col("fingerprint").alias("near_fingerprint"))
-    checked = pairs.join(sketched.select("doc_id", "fingerprint"), "doc_id").join(other, "near_id")
-    return (checked.withColumn("likeness", fingerprint_likeness("fingerprint", "near_fingerprint"))
-            .where(F.col("likeness") >= least).select("doc_id", "near_id", "likeness"))
+    banded = firsts.where("fingerprint != '0:'").select(F.col("near_id").alias("doc_id"), "fingerprint", F.explode(keys("fingerprint")).alias("band"))
+    crowded = banded.groupBy("band").count().where(F.col("count") > PART_DOCS).select("band", F.ceil(F.col("count") / PART_DOCS).alias("parts"))
+    dealt = banded.join(F.broadcast(crowded), "band", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
+    own = F.pmod(F.xxhash64("doc_id"), F.col("parts"))
+    met = dealt.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+    cells = met.select("doc_id", "fingerprint", F.xxhash64("band", F.greatest("own", "other"), F.least("own", "other")).alias("cell"))
+    groups = firsts.count() * BANDS // GROUP_ENTRIES + 1
+    links = cells.groupBy(F.pmod("cell", F.lit(groups)).alias("bucket")).applyInArrow(
+        lambda table: _nearest(table, least), "doc_id long, near_id long, likeness double")
+    best = F.max(F.struct("likeness", (-F.col("near_id")).alias("id"))).alias("best")
+    return links.unionByName(copies).groupBy("doc_id").agg(best).select("doc_id", (-F.col("best.id")).alias("near_id"), "best.likeness")

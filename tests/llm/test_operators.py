@@ -172,6 +172,18 @@ def test_fingerprint_bands_find_edited_copies(spark):
     assert {(r.doc_id - 10, r.near_id) for r in links} == {(i, i) for i in range(10)}
 
 
+def test_fingerprint_bands_compare_all_their_documents(spark, monkeypatch):
+    # 1 and 2 are near copies, but agree in whole bands only where document 0, which is unlike both, does too
+    made = edit_sketch.sketches([prose(1, 200)])[0]
+    size, _, found = made.partition(":")
+    changed = "".join(found[i:i + 6] + "02" for i in range(128, 256, 8))
+    rows = [(0, f"{size}:{found[:128]}{'01' * 64}"), (1, made), (2, f"{size}:{found[:128]}{changed}"), (3, made)]
+    sketched = spark.createDataFrame(rows, "doc_id long, fingerprint string")
+    for part in (4096, 1):
+        monkeypatch.setattr(edit_sketch, "PART_DOCS", part, raising=False)
+        assert {(r.doc_id, r.near_id) for r in edit_sketch.near_links(sketched).collect()} == {(2, 1), (3, 1)}
+
+
 def test_chat_round_trip(spark):
     rows = [(1, 0, "user", "a\n<and>\n"), (1, 1, "user", None), (1, 2, "assistant", "\\# </turn>\n"), (1, 3, "odd: role\n", "### assistant:\n"),
             (2, 0, "assistant", ""), (None, 0, None, "x")]
