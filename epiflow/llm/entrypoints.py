@@ -7,7 +7,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from epiflow.llm import bpe, jaccard, language, phrase_index, shards, toxicity, warc
+from epiflow.llm import alignment, bpe, jaccard, language, phrase_index, shards, toxicity, warc
 from epiflow.sources.tables import prepare, shared_dir, table_path
 
 
@@ -51,6 +51,14 @@ def default_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def document_alignment(spark: SparkSession, data_dir: str, vocabularies: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers line up in all documents; the folder of
+    their files is the one that TOKENIZER_DIR names unless given."""
+    folder = vocabularies or os.environ["TOKENIZER_DIR"]
+    aligner = alignment.load_aligner(os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))
+    return alignment.align_documents(load(spark, data_dir, "documents"), aligner, new_folder(spark, "alignment"))
+
+
 def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents hold passages of benchmark items, and how many of their words."""
     return phrase_index.contamination(load(spark, data_dir, "documents"), load(spark, data_dir, "benchmark"),
