@@ -7,7 +7,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from epiflow.llm import alignment, bpe, jaccard, language, phrase_index, shards, toxicity, warc
+from epiflow.llm import alignment, bpe, jaccard, language, phrase_index, shards, toxicity, vectors, warc
 from epiflow.sources.tables import prepare, shared_dir, table_path
 
 
@@ -65,6 +65,11 @@ def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
                                       new_folder(spark, "phrase-index")).drop("doc_key")
 
 
+def near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of near-duplicates that each embedding vector belongs to."""
+    return vectors.similar_vectors(load(spark, data_dir, "embeddings"), new_folder(spark, "vectors"))
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of near-duplicates that each document belongs to."""
     return jaccard.similar_documents(load(spark, data_dir, "documents"), new_folder(spark, "similar")).drop("doc_key", "is_first")
