@@ -38,14 +38,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from epiflow.llm.words import spread
+from epiflow.llm.words import spread, text_groups
 
 RADIX = 16
 FAN_IN = 128
 RUN_LINKS = 3_000_000
 RUN_DOCS = 1 << 18
 KNOWN_CHARS = 4_000_000
-GROUP_CHARS = 1_000_000
 ID_BITS = 22
 
 # both tokenizers cut before a single blank between two words, and neither merges across it
@@ -169,18 +168,6 @@ class Aligner:
                        self.links[spread(rows[:, 5], rows[:, 6])], by_text(rows[:, 6]))
 
 
-def text_groups(texts: list[str | None]) -> Iterator[range]:
-    """Ranges of texts of bounded size together, single long texts aside."""
-    start, size = 0, 0
-    for i, text in enumerate(texts):
-        if size and size + len(text or "") > GROUP_CHARS:
-            yield range(start, i)
-            start, size = i, 0
-        size += len(text or "")
-    if start < len(texts):
-        yield range(start, len(texts))
-
-
 def with_groups(docs: DataFrame, aligner: Aligner) -> DataFrame:
     """Add ``token_groups``, the aligned token ids of the column ``text``.
 

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import functools
 from collections.abc import Iterator
+from math import ceil, log
 
 import numpy as np
 import pandas as pd
@@ -24,16 +25,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from epiflow.llm.words import mix, spread
+from epiflow.llm.meetings import link_classes
+from epiflow.llm.words import mix
 
 STRETCH = 1024  # steps that are walked before their samples are read
 FEW_WALKS = 32
 SAMPLES = 128
-BANDS = 32
 BATCH_CHARS = 4_000_000
-PART_DOCS = 4096
-GROUP_ENTRIES = 100_000
-PAIRS = 1 << 16
+CHANCE = 0.14  # how often samples of unrelated texts agree
+STRANGERS = 0.1  # unrelated documents that share a band, on average
+FOUND = 0.99
 
 
 @functools.lru_cache(maxsize=128)
@@ -170,61 +171,63 @@ def fingerprint_likeness(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([likeness(x, y) for x, y in zip(a, b, strict=True)], dtype=float)
 
 
-def band_keys(fingerprint: str) -> list[int]:
-    """One key per band of samples: equal when both the places and the characters read are."""
-    n, _, found = fingerprint.partition(":")
-    places, chars = _places_of(2 * int(n, 16)), np.frombuffer(bytes.fromhex(found), np.uint8)
-    if not len(chars):
-        return [0]
-    joint = (places.astype(np.uint64) << np.uint64(8) | chars).reshape(BANDS, -1)
-    key = np.arange(1, BANDS + 1, dtype=np.uint64)
-    for column in joint.T:
-        key = mix(key * np.uint64(31) + column)
-    return key.view(np.int64).tolist()
-
-
-def _nearest(table: pa.Table, least: float) -> pa.Table:
-    """For every document of some cells, the most alike one with a smaller doc_id in its cell."""
-    cell, doc = table["cell"].to_numpy(), table["doc_id"].to_numpy()
-    order = np.lexsort((doc, cell))
-    cell, doc = cell[order], doc[order]
-    prints = [x.partition(":") for x in table["fingerprint"].to_pylist()]
-    steps = np.array([2 * int(n, 16) for n, _, _ in prints])
-    read = np.stack([np.searchsorted(p, steps) for p in _sample_places()], axis=1).astype(np.uint16)
-    chars = np.frombuffer(bytes.fromhex("".join(x for _, _, x in prints)), np.uint8).reshape(-1, SAMPLES)
-    joint = (read << np.uint16(8) | chars)[order]
-    start = np.searchsorted(cell, cell)
-    before = np.arange(len(cell)) - start
-    chunk = np.cumsum(before) // PAIRS
-    out = []
-    for rows in np.split(np.arange(len(cell)), np.flatnonzero(np.diff(chunk)) + 1):
-        a, b = np.repeat(rows, before[rows]), spread(start[rows], before[rows])
-        alike = np.count_nonzero(joint[a] == joint[b], axis=1) / SAMPLES
-        near = np.flatnonzero(alike >= least)
-        near = near[np.lexsort((b[near], -alike[near], a[near]))]
-        near = near[np.diff(a[near], prepend=-1) != 0]
-        out.append((doc[a[near]], doc[b[near]], alike[near]))
-    return pa.table(dict(zip(("doc_id", "near_id", "likeness"), map(np.concatenate, zip(*out, strict=True)), strict=True)))
-
-
-def near_links(sketched: DataFrame, least: float = 0.6) -> DataFrame:
-    """For every document the most alike one with a smaller doc_id, if their
-    fingerprints are similar: (doc_id, near_id, likeness).
-
-    Documents meet in the bands where their samples agree, and all that meet are
-    compared.  Crowded bands are dealt into parts, two of which meet at a time;
-    documents with equal fingerprints count as one."""
-    firsts = sketched.groupBy("fingerprint").agg(F.min("doc_id").alias("near_id"))
-    copies = sketched.join(firsts, "fingerprint").where("doc_id > near_id").select("doc_id", "near_id", F.lit(1.0).alias("likeness"))
-    keys = F.pandas_udf(lambda s: s.map(band_keys), T.ArrayType(T.LongType()))
-    banded = firsts.where("fingerprint != '0:'").select(F.col("near_id").alias("doc_id"), "fingerprint", F.explode(keys("fingerprint")).alias("band"))
-    crowded = banded.groupBy("band").count().where(F.col("count") > PART_DOCS).select("band", F.ceil(F.col("count") / PART_DOCS).alias("parts"))
-    dealt = banded.join(F.broadcast(crowded), "band", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
-    own = F.pmod(F.xxhash64("doc_id"), F.col("parts"))
-    met = dealt.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
-    cells = met.select("doc_id", "fingerprint", F.xxhash64("band", F.greatest("own", "other"), F.least("own", "other")).alias("cell"))
-    groups = firsts.count() * BANDS // GROUP_ENTRIES + 1
-    links = cells.groupBy(F.pmod("cell", F.lit(groups)).alias("bucket")).applyInArrow(
-        lambda table: _nearest(table, least), "doc_id long, near_id long, likeness double")
-    best = F.max(F.struct("likeness", (-F.col("near_id")).alias("id"))).alias("best")
-    return links.unionByName(copies).groupBy("doc_id").agg(best).select("doc_id", (-F.col("best.id")).alias("near_id"), "best.likeness")
+def read_samples(fingerprints: list[str]) -> np.ndarray:
+    """Per fingerprint and sample, one number for the place that was read and the character found there."""
+    parts = [x.partition(":") for x in fingerprints]
+    steps = np.array([2 * int(n, 16) for n, _, _ in parts])
+    places = np.stack([np.searchsorted(p, steps) for p in _sample_places()], axis=1).astype(np.uint16)
+    found = np.frombuffer(bytes.fromhex("".join(x or "00" * SAMPLES for _, _, x in parts)), np.uint8).reshape(-1, SAMPLES)
+    return places << np.uint16(8) | found
+
+
+def bands(documents: int, least: float) -> tuple[int, int]:
+    """Samples per band, and number of bands: strangers seldom agree in a band of so many
+    documents, while fingerprints just as alike as ``least`` do in one of them with a chance of ``FOUND``."""
+    width = max(1, ceil(log(max(documents, 1) / STRANGERS) / -log(CHANCE)))
+    return width, ceil(log(1 - FOUND) / log(1 - least ** width))
+
+
+def band_keys(samples: np.ndarray, width: int, count: int) -> np.ndarray:
+    """One key per fingerprint and band; every band draws its own samples."""
+    random = np.random.Generator(np.random.PCG64(17))
+    keys = np.broadcast_to(np.arange(1, count + 1, dtype=np.uint64), (len(samples), count))
+    drawn = np.stack([random.choice(SAMPLES, width, replace=False) for _ in range(count)], axis=1)
+    for row in drawn:
+        keys = mix(keys * np.uint64(31) + samples[:, row])
+    return keys
+
+
+def _equal_samples(some: np.ndarray, others: np.ndarray) -> np.ndarray:
+    return np.stack([np.count_nonzero(others == row, axis=1) for row in some])
+
+
+def near_classes(sketched: DataFrame, folder: str, least: float = 0.75) -> DataFrame:
+    """(doc_id, n_near, near_class) of all documents: how many others have a fingerprint
+    that is at least this much alike, and the smallest doc_id that such links lead to.
+
+    ``sketched`` has doc_id and fingerprint; other columns are not read.
+    Documents meet where they agree in a whole band of samples, and all that
+    meet are compared.  Equal fingerprints, those of empty texts too, always
+    link.  Repeated rows are documents of their own, and an empty table gives none.
+    Intermediate tables are kept below ``folder``."""
+    spark = sketched.sparkSession
+    named = sketched.select("doc_id", "fingerprint", F.xxhash64("fingerprint").alias("node"))
+    nodes = named.groupBy("node").agg(F.first("fingerprint").alias("fingerprint"), F.count("*").alias("copies"), F.min("doc_id").alias("first_id"))
+    nodes.write.parquet(f"{folder}/nodes")
+    nodes = spark.read.parquet(f"{folder}/nodes")
+    width, count = bands(nodes.count(), least)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                keys = band_keys(read_samples(batch["fingerprint"].to_pylist()), width, count)
+                yield pa.RecordBatch.from_pydict({"bucket": keys.ravel().view(np.int64), "node": np.repeat(batch["node"].to_numpy(), count),
+                                                  "at": np.tile(np.arange(count, dtype=np.int16), len(keys))})
+
+    def read(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        samples = read_samples(rows["fingerprint"].to_pylist())
+        return samples, band_keys(samples, width, count)
+    buckets = nodes.where("fingerprint != '0:'").select("node", "fingerprint").mapInArrow(run, "bucket long, node long, at short")
+    classes = link_classes(nodes.select("node", "copies", "first_id"), nodes.select("node", "fingerprint"), buckets, read,
+                           lambda some, others: _equal_samples(some, others) >= least * SAMPLES, folder)
+    return named.select("doc_id", "node").join(classes, "node").select("doc_id", F.col("n_links").alias("n_near"), F.col("component_id").alias("near_class"))

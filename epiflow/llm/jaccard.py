@@ -36,12 +36,12 @@ BAND_RATIO = 1.4
 SMALL_SUBSET_COST = 5
 SPARE = 1.12
 LEAST_OPEN = 4
-BUCKET_KEYS = 1_000_000
+BUCKET_KEYS = 250_000
 COMMON_SHARE = 0.001
 MOST_COMMON = 500_000
-GROUP_SHINGLES = 2_000_000
+GROUP_SHINGLES = 1_000_000
 FEW_SEARCHERS = 8
-PART_SETS = 4096
+PART_SETS = 2048
 BROADCAST_NODES = 4_000_000  # ids of 8 bytes
 PROBES, WHOLE = np.uint64(1), np.uint64(2)
 

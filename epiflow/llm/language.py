@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epiflow.llm.samples import fold, sampled_ids
-from epiflow.llm.words import pieces, word_bounds
+from epiflow.llm.words import pieces, text_groups, word_bounds
 
 PER_LANGUAGE = 1000
 SWITCH_PENALTY = 12.0
@@ -84,13 +84,15 @@ class Model:
             return np.zeros((0, len(self.languages)), np.float32), np.array([], np.int64), np.array([], np.int64)
         return np.concatenate(found), np.concatenate(begins), np.concatenate(ends)
 
-    def label(self, texts: list[str | None]) -> list[tuple[str, float, list[dict]]]:
+    def label(self, texts: list[str | None]) -> list[tuple[str | None, float, list[dict]]]:
         """For each text its main language, that one's share of the letters, and its spans."""
+        if not self.languages:
+            return [(None if has_letter(t) else UNKNOWN, 0.0, []) for t in texts]
         scored = [self.word_scores(t or "") for t in texts]
         paths = viterbi([s[0] for s in scored], SWITCH_PENALTY)
         out = []
         for text, (_, begin, end), path in zip(texts, scored, paths, strict=True):
-            if not has_letter(text) or not self.languages:
+            if not has_letter(text):
                 out.append((UNKNOWN, 0.0, []))
                 continue
             if not len(path):
@@ -157,6 +159,8 @@ def fit(texts: list[str], langs: list[str]) -> Model:
                 for table, places in zip((three, four), _grams(data), strict=True):
                     table[:, own] += np.bincount(places[inside], minlength=size)
                 scripts[:, own] += np.bincount(_word_scripts(data, start), minlength=len(SCRIPT_NAMES))
+    if not languages:
+        return Model(languages, three, four, scripts)
     tables = []
     for table in (three, four):
         log = np.log(table / table.sum(0))
@@ -179,21 +183,22 @@ def train(docs: DataFrame, folds: int = 5, held_out: int = 0, per_language: int
 def with_language(docs: DataFrame, model: Model) -> DataFrame:
     """Add ``lang_pred``, its share of the letters (``lang_score``) and the ``lang_spans``.
 
-    Null texts and texts without a letter are ``und`` with score 0.  Columns
-    of the input named like the new ones are replaced."""
+    Null texts and texts without a letter are ``und`` with score 0.  If the model has
+    seen no document of known language, all others are null.  Columns of the input named like the new ones are replaced."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
     new = ["lang_pred", "lang_score", "lang_spans"]
     kept = [c for c in docs.columns if c not in new]
-    schema = docs.select(*kept).limit(0).withColumns({"lang_pred": F.lit(""), "lang_score": F.lit(0.0), "lang_spans": F.lit(None).cast(
+    schema = docs.select(*kept).limit(0).withColumns({"lang_pred": F.lit(None).cast("string"), "lang_score": F.lit(0.0), "lang_spans": F.lit(None).cast(
         "array<struct<lang:string,first_word:long,last_word:long>>")}).schema
     spans = pa.list_(pa.struct([("lang", pa.string()), ("first_word", pa.int64()), ("last_word", pa.int64())]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for whole, part in ((b, part) for b in batches for part in text_groups(b["text"].to_pylist())):
+            batch = whole.slice(part.start, len(part))
             found = shared.value.label(batch["text"].to_pylist())
             yield pa.RecordBatch.from_arrays(
                 [*(batch[c] for c in kept), *(pa.array(x, kind) for x, kind in zip(
-                    zip(*found, strict=True) if found else ([], [], []), (pa.string(), pa.float64(), spans), strict=True))],
+                    zip(*found, strict=True), (pa.string(), pa.float64(), spans), strict=True))],
                 names=[*kept, *new])
 
     return docs.select(*kept).mapInArrow(run, schema)

@@ -8,9 +8,7 @@ more numbers make a key, so that strangers seldom meet, and the more tables ther
 are, so that a pair just as similar as ``LEAST`` is still found with a chance of
 ``FOUND``; closer pairs are found almost surely.
 
-Whatever meets is compared exactly.  Equal vectors count as one.  Crowded keys
-are dealt into parts, two of which meet at a time, and a task returns the number of
-links of each vector and the groups they form, never the links themselves."""
+Whatever meets is compared exactly.  Equal vectors count as one."""
 
 from __future__ import annotations
 
@@ -22,16 +20,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epiflow.llm.components import component_labels
+from epiflow.llm.meetings import link_classes
 from epiflow.llm.words import mix
 
 LEAST = 0.93
 FOUND = 0.99
 WIDTH = 2.0
 STRANGERS = 0.1  # vectors at right angles that share a key, on average
-PART_VECTORS = 2048
-GROUP_ROWS = 20_000
-BLOCK = 256
 
 
 def same_cell(distance: float) -> float:
@@ -70,7 +65,7 @@ def table_keys(vectors: np.ndarray, width: int, tables: int) -> np.ndarray:
 
 
 def _with_keys(nodes: DataFrame, width: int, tables: int) -> DataFrame:
-    """node, label, copies, vector (packed doubles of length 1) and keys (packed)."""
+    """node, label, vector (packed doubles of length 1) and keys (packed)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             given = [np.array(v, np.float64) for v in batch["embedding"].to_pylist()]
@@ -80,10 +75,10 @@ def _with_keys(nodes: DataFrame, width: int, tables: int) -> DataFrame:
                 made = unit([given[i] for i in own])
                 for i, v, k in zip(own, made, table_keys(made, width, tables), strict=True):
                     vectors[i], keys[i] = v.tobytes(), k.tobytes()
-            yield pa.RecordBatch.from_arrays([batch["node"], batch["label"], batch["copies"], pa.array(vectors, pa.binary()), pa.array(keys, pa.binary())],
-                                             names=["node", "label", "copies", "vector", "keys"])
-    return nodes.select("node", F.xxhash64("label").alias("label"), "copies", "embedding").mapInArrow(
-        run, "node long, label long, copies long, vector binary, keys binary")
+            yield pa.RecordBatch.from_arrays([batch["node"], batch["label"], pa.array(vectors, pa.binary()), pa.array(keys, pa.binary())],
+                                             names=["node", "label", "vector", "keys"])
+    return nodes.select("node", F.xxhash64("label").alias("label"), "embedding").mapInArrow(
+        run, "node long, label long, vector binary, keys binary")
 
 
 def _buckets(keyed: DataFrame) -> DataFrame:
@@ -101,53 +96,8 @@ def _buckets(keyed: DataFrame) -> DataFrame:
     return keyed.select("node", "label", "keys").mapInArrow(run, "bucket long, at short, node long")
 
 
-def _cells(buckets: DataFrame) -> DataFrame:
-    """(cell, at, part, node): buckets with more than one vector, crowded ones as pairs of parts."""
-    parts = F.ceil(F.col("held") / PART_VECTORS)
-    held = buckets.groupBy("bucket").agg(F.count("*").alias("held")).where("held > 1").select("bucket", parts.alias("parts"))
-    dealt = buckets.join(held, "bucket").withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")))
-    met = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
-    return met.select(F.xxhash64("bucket", F.greatest("part", "other"), F.least("part", "other")).alias("cell"), "at", "part", "node")
-
-
-def _grouped(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
-    """For each of ``size`` places, the smallest place that the links (a, b) lead to."""
-    label = np.arange(size)
-    while True:
-        before = label.copy()
-        np.minimum.at(label, a, before[b])
-        np.minimum.at(label, b, before[a])
-        label = label[label]
-        if (label == before).all():
-            return label
-
-
-def _compared(table: pa.Table) -> pa.Table:
-    """Links within each cell: (node, links, near), where near is the first vector of
-    the group that the links make.  A pair that meets in several tables counts in the first."""
-    order = np.argsort(table["cell"].to_numpy(), kind="stable")
-    cell, at, part, node, copies = (table[c].to_numpy()[order] for c in ("cell", "at", "part", "node", "copies"))
-    packed = table["vector"].combine_chunks().take(pa.array(order)), table["keys"].combine_chunks().take(pa.array(order))
-    first = np.flatnonzero(np.diff(cell, prepend=~cell[:1]))
-    out = []
-    for i, j in zip(first, np.append(first[1:], len(cell)), strict=True):
-        vectors = np.stack([np.frombuffer(v.as_buffer()) for v in packed[0][i:j]])
-        keys = np.stack([np.frombuffer(k.as_buffer(), np.uint32) for k in packed[1][i:j]])[:, :at[i]]
-        own, mixed, pairs = part[i:j], part[i:j].min() < part[i:j].max(), []
-        for begin in range(0, j - i, BLOCK):
-            a, b = np.nonzero(vectors[begin:begin + BLOCK] @ vectors.T >= LEAST)
-            a += begin
-            fits = (a < b) & ((own[a] != own[b]) | (not mixed))
-            a, b = a[fits], b[fits]
-            for some in range(0, len(a), 1 << 16):
-                x, y = a[some:some + (1 << 16)], b[some:some + (1 << 16)]
-                new = ~(keys[x] == keys[y]).any(1)
-                pairs.append((x[new], y[new]))
-        a, b = map(np.concatenate, zip(*pairs, strict=True)) if pairs else (np.zeros(0, int),) * 2
-        links = np.bincount(a, copies[i:j][b], j - i) + np.bincount(b, copies[i:j][a], j - i)
-        linked = np.flatnonzero(links)
-        out.append((node[i:j][linked], links[linked].astype(np.int64), node[i:j][_grouped(a, b, j - i)[linked]]))
-    return pa.table(dict(zip(("node", "links", "near"), map(np.concatenate, zip(*out, strict=True)), strict=True)))
+def _read(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    return tuple(np.stack([np.frombuffer(v.as_buffer(), kind) for v in rows[c]]) for c, kind in (("vector", np.float64), ("keys", np.uint32)))
 
 
 def similar_vectors(vectors: DataFrame, folder: str) -> DataFrame:
@@ -172,16 +122,8 @@ def similar_vectors(vectors: DataFrame, folder: str) -> DataFrame:
     nodes = stored(nodes, "vectors")
     largest = nodes.groupBy("label").count().agg(F.max("count")).first()[0] or 0
     keyed = stored(_with_keys(nodes, *plan(largest)), "keys")
-    cells = stored(_cells(_buckets(keyed)), "cells")
-    groups = cells.count() // GROUP_ROWS + 1
-    found = cells.join(keyed.drop("label"), "node").groupBy(F.pmod("cell", F.lit(groups)).alias("group")).applyInArrow(
-        _compared, "node long, links long, near long")
-    found = stored(found, "links")
-    labels = component_labels(found.select(F.col("node").alias("a"), F.col("near").alias("b")))
-    links = found.groupBy("node").agg(F.sum("links").alias("links"))
-    joined = nodes.select("node", "copies", "first_id").join(links, "node", "left").join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-    smallest = joined.groupBy("label").agg(F.min("first_id").alias("component_id"))
-    totals = joined.join(smallest, "label").select("node", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), "component_id")
+    totals = link_classes(nodes.select("node", "copies", "first_id"), keyed.select("node", "vector", "keys"), _buckets(keyed), _read,
+                          lambda some, others: some @ others.T >= LEAST, folder)
     return given.select("vec_id", "node").join(totals, "node", "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id")).withColumn(
         "kept", F.col("vec_id").eqNullSafe(F.col("component_id")))

@@ -7,11 +7,13 @@ in every process; different words collide with a chance near 2^-64."""
 from __future__ import annotations
 
 import functools
+from collections.abc import Iterator
 
 import numpy as np
 
 PIECE_BYTES = 1 << 20
 SHINGLE_WORDS = 5
+GROUP_CHARS = 1_000_000
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -99,3 +101,15 @@ def spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """All places of the ranges that begin at ``starts``, one range after the other."""
     before = np.cumsum(lengths) - lengths
     return np.repeat(starts - before, lengths) + np.arange(int(lengths.sum()))
+
+
+def text_groups(texts: list[str | None]) -> Iterator[range]:
+    """Ranges of texts of bounded size together, single long texts aside."""
+    start, size = 0, 0
+    for i, text in enumerate(texts):
+        if size and size + len(text or "") > GROUP_CHARS:
+            yield range(start, i)
+            start, size = i, 0
+        size += len(text or "")
+    if start < len(texts):
+        yield range(start, len(texts))

@@ -10,7 +10,7 @@ import pytest
 import sentencepiece
 import tokenizers
 
-from epiflow.llm import alignment
+from epiflow.llm import alignment, words
 
 TEXTS = [None, "", " ", "one", "a  b", " a", "a ", "\na b\t c", "x ▁y z", "<|endoftext|> a<s> b", "it 's  it's 5 6 7 ..  !! é ß", "　a b",
          "\x85 q \x1c r", "a\x00b c", "é x 🎉", "a " * 50 + "b", "日本 語 ", "one two three", "one two three", "three two " * 3000, "x" * 20_000]
@@ -47,7 +47,7 @@ def test_alignment_equals_plain_counting(spark, tmp_path, files, monkeypatch):
     # small runs and merges, so that several are needed
     monkeypatch.setattr(alignment, "RUN_LINKS", 50)
     monkeypatch.setattr(alignment, "FAN_IN", 2)
-    monkeypatch.setattr(alignment, "GROUP_CHARS", 40)
+    monkeypatch.setattr(words, "GROUP_CHARS", 40)
     aligner = alignment.load_aligner(*files)
     first = tokenizers.Tokenizer.from_file(files[0])
     first.encode_special_tokens = True

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from epiflow.llm import (
-    bpe, chat, edit_sketch, entrypoints, jaccard, language, phrase_index, shards, token_scan, toxicity, warc,
+    bpe, chat, edit_sketch, entrypoints, jaccard, language, meetings, phrase_index, shards, token_scan, toxicity, warc,
 )
 
 WORDS = "ash birch cedar dune ember fjord grove heath inlet jetty knoll lagoon marsh nook oak pond quay reef shoal tarn".split()
@@ -139,6 +139,11 @@ def test_toxic_sentence_is_located():
     assert all(model.score(t)[0] < 0.5 for t in ODD)
 
 
+def test_tables_without_a_known_language(spark):
+    docs = spark.createDataFrame([(1, "some words", None), (2, "12", None), (3, None, None)], "doc_id long, text string, lang string")
+    assert {r.doc_id: r.lang_pred for r in language.label_documents(docs).collect()} == {1: None, 2: "und", 3: "und"}
+
+
 def test_languages(spark):
     out = entrypoints.document_languages(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
     truth = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet")).select("doc_id", "lang")
@@ -165,23 +170,25 @@ def test_fingerprints_of_long_texts_survive_an_insertion():
     assert edit_sketch.sketches([texts[0], *(prose(i, 9_000 + i) for i in range(50))])[0] == made[0]
 
 
-def test_fingerprint_bands_find_edited_copies(spark):
-    texts = [prose(i, 200) for i in range(10)]
-    docs = documents(spark, [*texts, *(t + " end" for t in texts)]).select("doc_id", "text").distinct()
-    links = edit_sketch.near_links(edit_sketch.with_fingerprints(docs, {"text": "fingerprint"})).collect()
-    assert {(r.doc_id - 10, r.near_id) for r in links} == {(i, i) for i in range(10)}
-
-
-def test_fingerprint_bands_compare_all_their_documents(spark, monkeypatch):
-    # 1 and 2 are near copies, but agree in whole bands only where document 0, which is unlike both, does too
-    made = edit_sketch.sketches([prose(1, 200)])[0]
-    size, _, found = made.partition(":")
-    changed = "".join(found[i:i + 6] + "02" for i in range(128, 256, 8))
-    rows = [(0, f"{size}:{found[:128]}{'01' * 64}"), (1, made), (2, f"{size}:{found[:128]}{changed}"), (3, made)]
-    sketched = spark.createDataFrame(rows, "doc_id long, fingerprint string")
-    for part in (4096, 1):
-        monkeypatch.setattr(edit_sketch, "PART_DOCS", part, raising=False)
-        assert {(r.doc_id, r.near_id) for r in edit_sketch.near_links(sketched).collect()} == {(2, 1), (3, 1)}
+@pytest.mark.parametrize("part", [2048, 3])
+def test_fingerprint_classes_equal_all_pairs(spark, folder, monkeypatch, part):
+    monkeypatch.setattr(meetings, "PART_NODES", part)  # small parts: crowded bands are split
+    texts = [*ODD, *(prose(i, 300 + i) for i in range(30)), *(edited(prose(i, 300 + i), 20 * j) for i in range(30) for j in range(i % 4)), prose(1, 301)]
+    made = edit_sketch.sketches(texts)
+    near = [[j for j, b in enumerate(made) if i != j and edit_sketch.likeness(a, b) >= 0.75] for i, a in enumerate(made)]
+    label = list(range(len(texts)))
+    for _ in texts:
+        for i, others in enumerate(near):
+            for j in others:
+                label[i] = label[j] = min(label[i], label[j])
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r for r in edit_sketch.near_classes(
+        edit_sketch.with_fingerprints(docs, {"text": "fingerprint"}), f"{folder}/near-{part}").collect()}
+    assert len(found) == len(texts)
+    # every link found is one, and almost none is missing
+    assert all(r.n_near <= len(near[i]) for i, r in found.items())
+    assert sum(r.n_near for r in found.values()) >= 0.98 * sum(map(len, near)) > 50
+    assert sum(r.near_class == label[i] for i, r in found.items()) >= 0.98 * len(texts)
 
 
 def test_chat_round_trip(spark):

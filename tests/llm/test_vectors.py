@@ -8,7 +8,7 @@ import os
 import numpy as np
 import pytest
 
-from epiflow.llm import entrypoints, vectors
+from epiflow.llm import entrypoints, meetings, vectors
 
 SCHEMA = "vec_id long, embedding array<float>, label int, n_links string"
 
@@ -33,7 +33,7 @@ def all_pairs(rows):
 
 @pytest.mark.parametrize("part", [2048, 7])
 def test_links_equal_all_pairs(spark, tmp_path, monkeypatch, part):
-    monkeypatch.setattr(vectors, "PART_VECTORS", part)  # small parts: crowded keys are split
+    monkeypatch.setattr(meetings, "PART_NODES", part)  # small parts: crowded keys are split
     rng = np.random.default_rng(3)
     base = rng.standard_normal((12, 32))
     made = [base[i % 12] + 0.15 * rng.standard_normal(32) * (i % 3) for i in range(150)]
