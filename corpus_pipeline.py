@@ -27,7 +27,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 def drop_wordless(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents in which some language can be told."""
     labelled = language.with_language(docs, language.train(docs))
-    return labelled.where(F.col("lang_pred") != language.UNKNOWN).select(docs.columns)
+    return labelled.where(~F.col("lang_pred").eqNullSafe(language.UNKNOWN)).select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
