@@ -49,10 +49,11 @@ def _compared(table: pa.Table, read: Callable, alike: Callable) -> pa.Table:
     table = table.take(pa.array(np.argsort(table["cell"].to_numpy(), kind="stable")))
     cell, at, part, node, copies = (table[c].to_numpy() for c in ("cell", "at", "part", "node", "copies"))
     first = np.flatnonzero(np.diff(cell, prepend=~cell[:1]))
+    all_values, all_keys = read(table)
     out = []
     for i, j in zip(first.tolist(), [*first[1:].tolist(), len(cell)], strict=True):
-        values, keys = read(table.slice(i, j - i))
-        keys, own, mixed, pairs = keys[:, :at[i]], part[i:j], part[i:j].min() < part[i:j].max(), []
+        values, keys = all_values[i:j], all_keys[i:j, :at[i]]
+        own, mixed, pairs = part[i:j], part[i:j].min() < part[i:j].max(), []
         for begin in range(0, j - i, BLOCK):
             a, b = np.nonzero(alike(values[begin:begin + BLOCK], values))
             a += begin
