@@ -17,6 +17,7 @@ from math import ceil, erf, exp, log, pi, sqrt
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -77,12 +78,12 @@ def _with_keys(nodes: DataFrame, width: int, tables: int) -> DataFrame:
                     vectors[i], keys[i] = v.tobytes(), k.tobytes()
             yield pa.RecordBatch.from_arrays([batch["node"], batch["label"], pa.array(vectors, pa.binary()), pa.array(keys, pa.binary())],
                                              names=["node", "label", "vector", "keys"])
-    return nodes.select("node", F.xxhash64("label").alias("label"), "embedding").mapInArrow(
+    return nodes.select("node", F.xxhash64("label", F.size("embedding")).alias("label"), "embedding").mapInArrow(
         run, "node long, label long, vector binary, keys binary")
 
 
 def _buckets(keyed: DataFrame) -> DataFrame:
-    """(bucket, at, node) for every table ``at``; a bucket is one key of one table within one label."""
+    """(bucket, at, node) for every table ``at``; a bucket is one key of one table within one label and vector length."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not batch.num_rows:
@@ -97,7 +98,11 @@ def _buckets(keyed: DataFrame) -> DataFrame:
 
 
 def _read(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    return tuple(np.stack([np.frombuffer(v.as_buffer(), kind) for v in rows[c]]) for c, kind in (("vector", np.float64), ("keys", np.uint32)))
+    """Vectors and keys; shorter vectors, which are in buckets of their own, are filled up with zeros."""
+    sizes = pc.binary_length(rows["vector"]).to_numpy() // 8
+    vectors = np.zeros((len(sizes), sizes.max()))
+    vectors[np.arange(vectors.shape[1]) < sizes[:, None]] = np.frombuffer(b"".join(rows["vector"].to_pylist()))
+    return vectors, np.frombuffer(b"".join(rows["keys"].to_pylist()), np.uint32).reshape(len(sizes), -1)
 
 
 def similar_vectors(vectors: DataFrame, folder: str) -> DataFrame:
