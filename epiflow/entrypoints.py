@@ -204,6 +204,11 @@ def notification_delete(spark: SparkSession, data_dir: str) -> DataFrame:
                                  _t(spark, data_dir, "notifications"))[0]
 
 
+def notification_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    from epiflow.plans.timeline import notification_replay as replay
+    return replay(_t(spark, data_dir, "request_log"), _t(spark, data_dir, "notifications"))["table"].drop("id")
+
+
 # --- users ---
 
 def user_serialize(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,6 +39,8 @@ is then folded again from its true entry, all blocks in parallel.
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -50,39 +52,32 @@ DEFAULT_WINDOW_SECONDS = 60
 
 
 def fold_windows(keys: list, times_us: np.ndarray, limit: int, window_us: int, state: dict):
-    """Decide a sorted run of requests; ``state`` carries over between runs."""
+    """Decide a run of requests in which each key's stand together; ``state`` carries
+    over between runs.  Goes from window to window, not from request to request."""
     n = len(keys)
-    allowed = np.empty(n, dtype=bool)
+    allowed = np.zeros(n, dtype=bool)
     starts = np.empty(n, dtype=np.int64)
-    cur_key = state.get("key", _NO_KEY)
-    start = state.get("start")
-    reset = state.get("reset")
-    count = state.get("count", 0)
-    for i in range(n):
-        k = keys[i]
-        t = int(times_us[i])
-        if k != cur_key:
-            cur_key, reset = k, None
-        if reset is None or t > reset:
-            start, reset, count = t, t + window_us, 1
-            allowed[i] = True
-        elif count >= limit:
-            allowed[i] = False
-        else:
-            count += 1
-            allowed[i] = True
-        starts[i] = start
-    state.update(key=cur_key, start=start, reset=reset, count=count)
+    edges = [0, *(i for i in range(1, n) if keys[i] != keys[i - 1]), n] if n else []
+    for begin, end in pairwise(edges):
+        if "key" not in state or state["key"] != keys[begin]:
+            state.clear()
+            state["key"] = keys[begin]
+        # a late request belongs to the open window, so only new highest times can open one
+        highest = np.maximum.accumulate(times_us[begin:end])
+        at = begin
+        while at < end:
+            if state.get("reset") is None or times_us[at] > state["reset"]:
+                start = int(times_us[at])
+                state.update(start=start, reset=start + window_us, count=0)
+            after = begin + int(np.searchsorted(highest, state["reset"], side="right"))
+            taken = min(limit - state["count"], after - at)
+            allowed[at:at + taken] = True
+            starts[at:after] = state["start"]
+            state["count"] += taken
+            at = after
     return allowed, starts
 
 
-class _NoKey:
-    pass
-
-
-_NO_KEY = _NoKey()
-
-
 DAY_US = 86_400 * 1_000_000
 
 
@@ -116,11 +111,11 @@ NO_ENTRY = -(2**63)
 
 def _block_exits(entry_t: np.ndarray, t: np.ndarray, window_us: int,
                  block_end: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each entry (an open window started at ``entry_t``, or -1 for no
+    """For each entry (an open window started at ``entry_t``, or ``NO_ENTRY`` for no
     open window), the index of the last window start inside the block (-1
     when none) and whether that window is still open at the block's end."""
     n = len(t)
-    fresh = entry_t < 0
+    fresh = entry_t == NO_ENTRY
     # first request that opens a new window after the entry's window
     cur = np.where(fresh, 0, np.searchsorted(t, entry_t + window_us, side="right"))
     last = np.full(len(entry_t), -1, dtype=np.int64)
@@ -192,7 +187,7 @@ def _true_entries(table: DataFrame) -> DataFrame:
     top = blocks.agg(F.max("_q")).first()[0]
     if top is None:
         # hot clients whose segments are all small: nothing takes this path
-        return blocks.select("_k", "_seg", "_block", F.lit(-1).cast("bigint").alias("start_t"),
+        return blocks.select("_k", "_seg", "_block", F.lit(NO_ENTRY).alias("start_t"),
                              F.lit(0).cast("bigint").alias("start_count"))
     blocks_max = top + 1
     levels = [(level, meta)]
@@ -200,7 +195,7 @@ def _true_entries(table: DataFrame) -> DataFrame:
         level, meta = _compose_up(*levels[-1])
         levels.append((level.checkpoint(), meta.checkpoint()))
 
-    fresh = [F.lit(NO_ENTRY).alias("entry_o"), F.lit(-1).cast("bigint").alias("start_t"),
+    fresh = [F.lit(NO_ENTRY).alias("entry_o"), F.lit(NO_ENTRY).alias("start_t"),
              F.lit(0).cast("bigint").alias("start_count")]
     entries = levels[-1][1].select("_k", "_seg", "_q", *fresh)
     for level, meta in reversed(levels[:-1]):
@@ -216,7 +211,7 @@ def _true_entries(table: DataFrame) -> DataFrame:
                          *[F.when((F.col("_rf") == F.col("_ll") + 1) & (F.col("exit_o") != NO_ENTRY), F.col(c))
                            .otherwise(d).alias(a)
                            for c, d, a in (("exit_o", F.lit(NO_ENTRY), "entry_o"),
-                                           ("exit_t", F.lit(-1).cast("bigint"), "start_t"),
+                                           ("exit_t", F.lit(NO_ENTRY), "start_t"),
                                            ("exit_count", F.lit(0).cast("bigint"), "start_count"))]))
         entries = left.unionByName(right).checkpoint()
     return entries.join(blocks, ["_k", "_seg", "_q"]).select("_k", "_seg", "_block", "start_t", "start_count")
@@ -249,7 +244,7 @@ def _hot_segment_decisions(staged: DataFrame, limit: int, window_us: int) -> Dat
         ct = cand["_t"].to_numpy(dtype=np.int64)
         # requests of a candidate's window before this block: from it to the end
         ccount = np.minimum(limit, len(ct) - np.arange(len(ct)))
-        entry_t = np.concatenate([[-1], ct])
+        entry_t = np.concatenate([[NO_ENTRY], ct])
         entry_o = np.concatenate([[NO_ENTRY], cand["_o"].to_numpy(dtype=np.int64)])
         entry_count = np.concatenate([[0], ccount])
         if len(t) == 0:
@@ -261,7 +256,7 @@ def _hot_segment_decisions(staged: DataFrame, limit: int, window_us: int) -> Dat
             "_k": k, "_seg": seg, "_block": block,
             "entry_o": entry_o, "entry_t": entry_t, "entry_count": entry_count,
             "exit_o": np.where(open_end, o[np.maximum(last, 0)], NO_ENTRY),
-            "exit_t": np.where(open_end, t[np.maximum(last, 0)], -1),
+            "exit_t": np.where(open_end, t[np.maximum(last, 0)], NO_ENTRY),
             "exit_count": exit_count,
         })
 
@@ -277,7 +272,7 @@ def _hot_segment_decisions(staged: DataFrame, limit: int, window_us: int) -> Dat
         pdf = pdf.sort_values(["_t", "_o"], kind="stable")
         start_t, count = int(pdf["start_t"].iloc[0]), int(pdf["start_count"].iloc[0])
         state = {"key": pdf["_k"].iloc[0]}
-        if start_t >= 0:
+        if start_t != NO_ENTRY:
             state.update(start=start_t, reset=start_t + window_us, count=count)
         allowed, starts = fold_windows([state["key"]] * len(pdf), pdf["_t"].to_numpy(), limit, window_us, state)
         return pdf.assign(_allowed=allowed, _start=starts)

@@ -22,11 +22,12 @@ NEW_ID_PREFIX = "med_"
 
 
 def media_register(uploads: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(new media rows, refused uploads with a reason).  The id is derived
+    """(new media rows, refused uploads with a reason).  Files of unknown size
+    are refused too.  The id is derived
     from the stored file name, which is unique per stored file, so a re-run
     of the same batch yields the same rows."""
-    too_big = F.col("size") > MAX_UPLOAD_BYTES
-    rows = uploads.where(~too_big).select(
+    fits = F.coalesce(F.col("size") <= MAX_UPLOAD_BYTES, F.lit(False))
+    rows = uploads.where(fits).select(
         F.concat(F.lit(NEW_ID_PREFIX), F.substring(F.sha2(F.col("filename"), 256), 1, 24)).alias("id"),
         "filename", "originalName", "mimeType", F.col("size").cast("int").alias("size"),
         F.concat(F.lit(UPLOAD_PATH), F.col("filename")).alias("path"),
@@ -34,8 +35,9 @@ def media_register(uploads: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.coalesce(F.col("tags"), F.array().cast("array<string>")).alias("tags"),
         F.col("uploaded_at").alias("createdAt"), F.col("uploaded_at").alias("updatedAt"),
     )
-    refused = uploads.where(too_big).select("filename", "originalName", "size",
-                                            F.lit("file larger than 25 MiB").alias("reason"))
+    refused = uploads.where(~fits).select(
+        "filename", "originalName", "size",
+        F.when(F.col("size").isNull(), "size unknown").otherwise("file larger than 25 MiB").alias("reason"))
     return rows, refused
 
 

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epiflow.functions.common import trim_unicode
-from epiflow.functions.json_body import decode_body, redact_body
+from epiflow.functions.json_body import body_fields, decode_body, redact_body
+from epiflow.functions.json_fields import as_variant
 from epiflow.operators.rate_limit import (
     DEFAULT_LIMIT,
     DEFAULT_WINDOW_SECONDS,
@@ -95,11 +96,16 @@ def segment_from_end(n: int) -> Column:
 
 
 def with_decoded_body(requests: DataFrame) -> DataFrame:
-    """Add ``body_kind``, ``body_json`` (compact text) and ``body`` as a
-    VARIANT when the decoded body is a JSON object (else NULL)."""
-    from epiflow.functions.json_fields import as_variant
-    d = requests.withColumn("_d", decode_body("body"))
+    """Add ``body_kind`` and, where the decoded body is a JSON object, the
+    fields that jobs read as the VARIANT ``body`` (else NULL).  The logged text
+    stays as ``body_text``."""
+    d = requests.withColumnRenamed("body", "body_text").withColumn("_d", body_fields("body_text"))
     return (d.withColumn("body_kind", F.col("_d.kind"))
-            .withColumn("body_json", F.col("_d.decoded"))
-            .withColumn("body", F.when(F.col("body_kind") == "object", as_variant(F.col("body_json"))))
+            .withColumn("body", as_variant(F.col("_d.fields")))
             .drop("_d"))
+
+
+def quarantined_body() -> Column:
+    """The body as a quarantine may show it: masked, and null if it does not
+    decode to an object or array, as a broken text may hold secrets anywhere."""
+    return F.when(F.col("body_kind").isin("object", "array"), redact_body("body_text"))

@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiflow import schemas
-from epiflow.functions.json_body import redact_body
 from epiflow.plans import messaging, notifications, requests, users
 from epiflow.sources import read_table
 
@@ -125,7 +124,7 @@ def run_notification_requests(spark: SparkSession, data_dir: str, out_dir: str)
 
 def run_user_validate(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
     checked = users.validated_requests(_read(spark, data_dir, out_dir, "request_log"))
-    rejected = checked.where(~F.col("valid")).select("request_id", "received_at", "route", "errors", redact_body("body_json").alias("body_json"))
+    rejected = checked.where(~F.col("valid")).select("request_id", "received_at", "route", "errors", requests.quarantined_body().alias("body_json"))
     return publish(spark, out_dir, {"user_request_quarantine": rejected}, "user_validate")
 
 

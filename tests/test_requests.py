@@ -1,3 +1,4 @@
+import datetime as dt
 import json
 
 import pytest
@@ -5,7 +6,7 @@ import pytest
 from epiflow import entrypoints
 from epiflow.functions import json_body
 from epiflow.operators.rate_limit import fixed_window_decisions
-from epiflow.plans import requests
+from epiflow.plans import requests, users
 from epiflow.plans import sql as reference_sql
 
 from .compare import assert_same, duck
@@ -213,3 +214,35 @@ def test_bodies_of_any_depth_and_number_length_are_masked():
     assert redact_text('{"n": %s, "x": 1e400, "token": [1]}' % digits) == '{"n":%s,"x":1e400,"token":"***MASKED***"}' % digits
     for broken in ('{"a":1', '{"a" 1}', "[1,]", "{,}", "[1] 2", '{"a":01}', "]", "[}"):
         assert redact_text(broken) == broken
+
+
+def test_unknown_fields_never_matter(spark):
+    # made-up bodies: fields that no job reads, with a number and a nesting beyond what Spark itself parses
+    odd = ['"n": ' + "9" * 1500, '"deep": ' + "[" * 1200 + "]" * 1200, '"deep": ' + "[" * 200_000 + "]" * 200_000, '"x": 1e999']
+    rows = [(i, None, "POST", "/api/users", '{"name": "Ann", "email": "ann@example.org", %s}' % o) for i, o in enumerate(odd)]
+    rows.append((9, None, "POST", "/api/users", '{"name": %s, "email": "ann@example.org"}' % ("9" * 1500)))
+    log = spark.createDataFrame(rows, "request_id long, received_at timestamp, method string, path string, body string")
+    found = {r.request_id: (r.valid, r.errors) for r in users.user_validate(log).collect()}
+    assert found == {**{i: (True, []) for i in range(len(odd))}, 9: (False, ["name"])}
+
+
+def test_numbers_keep_their_digits():
+    for text in ("1.0", "1e5", "1.50", "-0", "-0.0", "12345678901234567890123", "0.1", "1E400"):
+        assert json_body.dumps(json_body.unwrap('{"a":[%s]}' % text)) == '{"a":[%s]}' % text
+    assert json_body.unwrap("[NaN]") == "[NaN]"
+
+
+@pytest.mark.parametrize("hot_key_rows", [None, 50])
+def test_rate_limit_of_early_dates(spark, hot_key_rows):
+    # made-up requests before and after 1970, decided alike by every path
+    t0 = dt.datetime(1969, 12, 31, 23, 50)
+    times = [t0 + dt.timedelta(seconds=2 * i + i % 3) for i in range(600)]
+    log = spark.createDataFrame([(i, t, "a") for i, t in enumerate(times)], "request_id long, received_at timestamp, client_key string")
+    found = {r.request_id: (r.allowed, r.window_start) for r in fixed_window_decisions(
+        log, "client_key", "received_at", "request_id", limit=7, window_seconds=60, hot_key_rows=hot_key_rows, block_windows=2).collect()}
+    start = count = None
+    for i, t in sorted(enumerate(times), key=lambda x: (x[1], x[0])):
+        if start is None or t > start + dt.timedelta(seconds=60):
+            start, count = t, 0
+        count += 1
+        assert found[i] == (count <= 7, start)
