@@ -211,6 +211,11 @@ def notification_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- users ---
 
+def user_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    from epiflow.plans.user_timeline import user_replay as replay
+    return replay(*[_t(spark, data_dir, name) for name in ("request_log", "app_users", "auth_accounts", "auth_sessions")])["summary"]
+
+
 def user_serialize(spark: SparkSession, data_dir: str) -> DataFrame:
     from epiflow.plans import users as U
     return U.serialize(_t(spark, data_dir, "app_users"))

@@ -180,7 +180,7 @@ def user_validate(log: DataFrame) -> DataFrame:
 
 # --- replays ---
 
-def _target_user(me_means_caller: bool) -> Column:
+def target_user(me_means_caller: bool) -> Column:
     seg = segment_from_end(2)
     if me_means_caller:
         return F.when(seg == "me", F.col("user_id")).otherwise(seg)
@@ -285,7 +285,7 @@ def user_me_patch(log: DataFrame, users: DataFrame) -> DataFrame:
 
 def user_deactivate(log: DataFrame, users: DataFrame, sessions: DataFrame) -> dict[str, DataFrame]:
     req = validated_requests(log).where((F.col("route") == "deactivate") & F.col("valid"))
-    req = req.withColumn("target", _target_user(me_means_caller=True))
+    req = req.withColumn("target", target_user(me_means_caller=True))
     known, unknown = _existing(req, users, "target")
     reason = trim_unicode(J.string_field(F.col("body"), "reason"))
     last = known.groupBy("target").agg(
@@ -448,21 +448,24 @@ def _decided_again(events: DataFrame) -> DataFrame:
 
     ``was_refused`` keeps the earlier decision.  An accepted event takes its
     address and gives it back at the user's next accepted one, so the holders
-    of an address at any moment are a running sum."""
+    of an address at any moment are a running sum.  Events without an address
+    only give back, as when a user is deleted, and are never refused."""
     later_first = Window.partitionBy("user").orderBy(F.desc("at")).rowsBetween(Window.unboundedPreceding, -1)
     moves = events.withColumn("until", F.last(F.when(~F.col("refused"), F.col("at")), ignorenulls=True).over(later_first))
-    takes = moves.select("user", "email", "at", "refused", F.when(F.col("refused"), 0).otherwise(1).alias("step"))
-    leaves = moves.where(~F.col("refused") & F.col("until").isNotNull()).select(
+    takes = moves.where(F.col("email").isNotNull()).select("user", "email", "at", "refused", F.when(F.col("refused"), 0).otherwise(1).alias("step"))
+    leaves = moves.where(F.col("email").isNotNull() & ~F.col("refused") & F.col("until").isNotNull()).select(
         "user", "email", F.col("until").alias("at"), F.lit(None).cast("boolean").alias("refused"), F.lit(-1).alias("step"))
     everyone = F.sum("step").over(Window.partitionBy("email").orderBy("at"))
     same_user = F.sum("step").over(Window.partitionBy("email", "user").orderBy("at"))
     return (takes.unionByName(leaves).withColumn("others", everyone - same_user).where(F.col("refused").isNotNull())
             .select("user", "email", "at", F.col("refused").alias("was_refused"),
-                    (F.col("at.is_request") & (F.col("others") > 0)).alias("refused")))
+                    (F.col("at.is_request") & (F.col("others") > 0)).alias("refused"))
+            .unionByName(events.where(F.col("email").isNull()).select("user", "email", "at", F.lit(False).alias("was_refused"), "refused")))
 
 
-def _refused_email_changes(email_req: DataFrame, users: DataFrame) -> DataFrame:
-    """(request_id, refused) for edits that change an e-mail.
+def refused_email_changes(email_req: DataFrame, users: DataFrame, deleted: DataFrame | None = None) -> DataFrame:
+    """(request_id, refused) for requests (target, new_email, received_at, request_id)
+    that give a user an e-mail; ``deleted`` are requests after which their target holds none.
 
     An edit is refused when another user holds its normalised e-mail at that
     moment, which depends on earlier edits.  All edits are first taken as
@@ -472,17 +475,20 @@ def _refused_email_changes(email_req: DataFrame, users: DataFrame) -> DataFrame:
     from epiflow.sources import shared_dir
     shared_dir(users.sparkSession)
     targeted = email_req.select(F.col("new_email").alias("email")).distinct()
+    given = email_req.select("target", "new_email", "received_at", "request_id")
+    if deleted is not None:
+        given = given.unionByName(deleted.select("target", F.lit(None).cast("string").alias("new_email"), "received_at", "request_id"))
     held = (users.where(F.col("email").isNotNull()).select(F.col("id").alias("user"), normalise_email("email").alias("email"))
             .join(targeted, "email", "left_semi").distinct())
     events = held.select("user", "email", F.struct(
         F.lit(False).alias("is_request"), F.lit(None).cast("timestamp").alias("received_at"),
-        F.lit(None).cast("bigint").alias("request_id")).alias("at")).unionByName(email_req.select(
+        F.lit(None).cast("bigint").alias("request_id")).alias("at")).unionByName(given.select(
             F.col("target").alias("user"), F.col("new_email").alias("email"),
             F.struct(F.lit(True).alias("is_request"), "received_at", "request_id").alias("at")))
     events = _decided_again(events.withColumn("refused", F.lit(False))).checkpoint()
     while not events.where("refused != was_refused").isEmpty():
         events = _decided_again(events).checkpoint()
-    return events.where("at.is_request").select("at.request_id", "refused")
+    return events.where("at.is_request and email is not null").select("at.request_id", "refused")
 
 
 def user_patch(log: DataFrame, users: DataFrame) -> dict[str, DataFrame]:
@@ -505,7 +511,7 @@ def user_patch(log: DataFrame, users: DataFrame) -> dict[str, DataFrame]:
     shared_dir(log.sparkSession)
     staged = staged.checkpoint()
     email_req = staged.where(F.col("new_email").isNotNull())
-    refused = _refused_email_changes(email_req, users).where(F.col("refused")).select("request_id")
+    refused = refused_email_changes(email_req, users).where(F.col("refused")).select("request_id")
     applied = staged.join(refused, "request_id", "left_anti")
     order = F.struct("received_at", "request_id")
 
