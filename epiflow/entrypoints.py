@@ -35,6 +35,12 @@ def last_updated(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def metrics_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    from epiflow.plans import history
+    return history.metrics_history(*[_t(spark, data_dir, f"report_{name}") for name in (
+        "case_investigation", "contact_registration", "lab_result", "screening", "treatment_outcome")])
+
+
 def lab_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.lab_summary(_t(spark, data_dir, "report_lab_result"))
 
@@ -204,6 +210,11 @@ def notification_delete(spark: SparkSession, data_dir: str) -> DataFrame:
                                  _t(spark, data_dir, "notifications"))[0]
 
 
+def notification_search_text(spark: SparkSession, data_dir: str, search: str = "ALERT_") -> DataFrame:
+    from epiflow.plans import notifications as N
+    return N.notification_search_all(_t(spark, data_dir, "notifications"), search)
+
+
 def notification_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     from epiflow.plans.timeline import notification_replay as replay
     return replay(_t(spark, data_dir, "request_log"), _t(spark, data_dir, "notifications"))["table"].drop("id")
@@ -211,6 +222,11 @@ def notification_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- users ---
 
+def user_page_search(spark: SparkSession, data_dir: str, search: str = "AD", status: str = "active") -> DataFrame:
+    from epiflow.plans import users as U
+    return U.user_search_all(_t(spark, data_dir, "app_users"), search, status)
+
+
 def user_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     from epiflow.plans.user_timeline import user_replay as replay
     return replay(*[_t(spark, data_dir, name) for name in ("request_log", "app_users", "auth_accounts", "auth_sessions")])["summary"]

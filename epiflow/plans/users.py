@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from epiflow.functions import json_fields as J
 from epiflow.functions.common import containing, normalise_email, trim_unicode, utc_millis_text
-from epiflow.operators.paging import DEFAULT_LIMIT, DEFAULT_PAGE, page_of
+from epiflow.operators.paging import DEFAULT_LIMIT, DEFAULT_PAGE, page_of, with_pages
+from epiflow.operators.ranking import with_positions
 from epiflow.plans.requests import segment_from_end, with_decoded_body
 
 USER_COLUMNS = ["id", "name", "email", "emailVerified", "image", "role", "banned", "banReason",
@@ -54,7 +55,8 @@ def js_length(c: Column) -> Column:
 
 # --- public view and listings ---
 
-def serialize(users: DataFrame) -> DataFrame:
+def serialize(users: DataFrame, *others: str) -> DataFrame:
+    """The public view of users, with ``others`` of their columns unchanged."""
     role = F.col("role")
     return users.select(
         "id",
@@ -68,6 +70,7 @@ def serialize(users: DataFrame) -> DataFrame:
         utc_millis_text("banExpires").alias("banExpires"),
         utc_millis_text("createdAt").alias("createdAt"),
         utc_millis_text("updatedAt").alias("updatedAt"),
+        *others,
     )
 
 
@@ -85,21 +88,30 @@ def role_normalise(users: DataFrame) -> DataFrame:
                         .alias("role_normalised"))
 
 
-def user_page(users: DataFrame, search: str | None = None, status: str | None = None,
-              page: int = DEFAULT_PAGE, limit: int = DEFAULT_LIMIT) -> DataFrame:
-    matches = users
+def matching_users(users: DataFrame, search: str | None, status: str | None) -> DataFrame:
+    """Users whose stored name, e-mail or role contains the text, and who are active or inactive, if either is given."""
     if search:
         pattern = containing(search)
-        hit = (F.coalesce(F.col("name").ilike(pattern), F.lit(False))
-               | F.coalesce(F.col("email").ilike(pattern), F.lit(False))
-               | F.coalesce(F.col("role").ilike(pattern), F.lit(False)))
-        matches = matches.where(hit)
-    if status == "active":
-        matches = matches.where(~F.col("banned"))
-    elif status == "inactive":
-        matches = matches.where(F.col("banned"))
-    paged = page_of(matches.select(*USER_COLUMNS), [F.col("createdAt").desc(), F.col("id").asc()], page, limit)
-    return serialize(paged).join(paged.select("id", "position", "total"), "id").orderBy("position")
+        users = users.where(F.coalesce(F.col("name").ilike(pattern), F.lit(False)) | F.coalesce(F.col("email").ilike(pattern), F.lit(False))
+                            | F.coalesce(F.col("role").ilike(pattern), F.lit(False)))
+    if status in ("active", "inactive"):
+        users = users.where(F.col("banned") == (status == "inactive"))
+    return users.select(*USER_COLUMNS)
+
+
+def newest_users_first() -> list[Column]:
+    return [F.col("createdAt").desc(), F.col("id").asc()]
+
+
+def user_page(users: DataFrame, search: str | None = None, status: str | None = None,
+              page: int = DEFAULT_PAGE, limit: int = DEFAULT_LIMIT) -> DataFrame:
+    return serialize(page_of(matching_users(users, search, status), newest_users_first(), page, limit), "position", "total").orderBy("position")
+
+
+def user_search_all(users: DataFrame, search: str | None, status: str | None = None, limit: int = DEFAULT_LIMIT) -> DataFrame:
+    """All matches of a search, newest first, each with its position, the page that shows it and the total."""
+    placed = with_positions(matching_users(users, search, status), newest_users_first())
+    return serialize(with_pages(placed, limit), "position", "page", "total")
 
 
 def email_conflicts(users: DataFrame) -> DataFrame:

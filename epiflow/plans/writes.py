@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiflow import schemas
-from epiflow.plans import messaging, notifications, requests, users
+from epiflow.plans import messaging, notifications, requests, timeline, user_timeline, users
 from epiflow.sources import read_table
 
 
@@ -103,23 +103,37 @@ def run_redact_secrets(spark: SparkSession, data_dir: str, out_dir: str) -> dict
         _read(spark, data_dir, out_dir, "request_log"))}, "redact_secrets")
 
 
+def not_applied(spark: SparkSession, data_dir: str, out_dir: str, job: str, path: str) -> tuple[DataFrame, DataFrame]:
+    """(requests below ``path`` that the job has not applied yet, ids of all it has applied after this run).
+
+    The ids are published with the tables that the requests changed, so a request
+    is applied once, whatever fails between two runs."""
+    log = _read(spark, data_dir, out_dir, "request_log").where(F.col("path").startswith(path))
+    published = latest_tables(spark, out_dir).get(f"{job}_applied")
+    ids = log.select("request_id")
+    if published:
+        applied = spark.read.schema(ids.schema).parquet(published)
+        log = log.join(applied, "request_id", "left_anti")
+        ids = applied.unionByName(log.select("request_id"))
+    return log, ids
+
+
 def run_notification_requests(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
-    """All notification replays in one run: creates appended, then marks,
-    patches and deletes applied in that order, one notifications snapshot."""
-    log, table = _read(spark, data_dir, out_dir, "request_log"), _read(spark, data_dir, out_dir, "notifications")
-    created, quarantine = notifications.notification_create_batch(log, table)
-    table = table.unionByName(with_defaults(created.drop("request_id"), "notifications"))
-    marked, mark_missing = notifications.notification_mark_read(log, table)
-    table = marked.drop("found_requests")
-    _, table = notifications.notification_mark_all_read(log, table)
-    patched, patch_missing = notifications.notification_patch(log, table)
-    table = merge_rows(table, patched)
-    table, delete_missing = notifications.notification_delete(log, table)
-    not_found = (mark_missing.select("request_id", "received_at", "notification_id")
-                 .unionByName(patch_missing.select("request_id", "received_at", "notification_id"))
-                 .unionByName(delete_missing.select("request_id", "received_at", "notification_id")))
-    return publish(spark, out_dir, {"notifications": table, "notification_quarantine": quarantine,
-                                    "notification_not_found": not_found}, "notification_requests")
+    """All notification requests not applied yet, in one order, and one notifications snapshot."""
+    job = "notification_requests"
+    log, applied = not_applied(spark, data_dir, out_dir, job, notifications.BASE_PATH)
+    out = timeline.notification_replay(log, _read(spark, data_dir, out_dir, "notifications"))
+    return publish(spark, out_dir, {"notifications": with_defaults(out["table"], "notifications"), "notification_quarantine": out["quarantine"],
+                                    "notification_not_found": out["not_found"], f"{job}_applied": applied}, job)
+
+
+def run_user_requests(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
+    """All user requests not applied yet, in one order; users, accounts and sessions are published together."""
+    job = "user_requests"
+    log, applied = not_applied(spark, data_dir, out_dir, job, users.USERS_PATH)
+    out = user_timeline.user_replay(log, *[_read(spark, data_dir, out_dir, name) for name in ("app_users", "auth_accounts", "auth_sessions")])
+    return publish(spark, out_dir, {"app_users": out["users"], "auth_accounts": out["accounts"], "auth_sessions": out["sessions"],
+                                    "user_requests_refused": out["refused"], "user_requests_unknown": out["unknown"], f"{job}_applied": applied}, job)
 
 
 def run_user_validate(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
