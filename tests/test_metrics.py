@@ -5,36 +5,11 @@ from pyspark.sql import functions as F
 
 from epiflow import entrypoints, schemas
 from epiflow.plans import metrics
-from epiflow.plans import sql as reference_sql
 
-from .compare import assert_same, duck
 
-ORDERED = {"lab_trend"}
-METRIC_QUERIES = ["last_updated", "lab_trend", "case_summary", "gold_coverage"]
-
-
-@pytest.fixture(scope="module")
-def con(sf001):
-    return duck(sf001)
-
-
-@pytest.mark.parametrize("name", METRIC_QUERIES)
-def test_matches_reference_sql(spark, sf001, con, name):
-    df = getattr(entrypoints, name)(spark, sf001)
-    assert_same(df, con, reference_sql.load(name), ordered=name in ORDERED)
-
-
-@pytest.mark.parametrize("name", METRIC_QUERIES)
-def test_odd_tables(spark, odd_dir, name):
-    odd_con = duck(odd_dir)
-    df = getattr(entrypoints, name)(spark, odd_dir)
-    assert_same(df, odd_con, reference_sql.load(name), ordered=name in ORDERED)
-
-
-def test_patients_estimate_within_five_percent(spark, sf001, con):
-    est = entrypoints.lab_patients_approx(spark, sf001).collect()[0][0]
-    exact = con.execute(reference_sql.load("lab_patients_approx")).fetchone()[0]
-    assert abs(est - exact) <= 0.05 * exact
+def test_patients_estimate_within_five_percent(spark, sf001):
+    exact = entrypoints.lab_summary(spark, sf001).first().patients_tested
+    assert abs(entrypoints.lab_patients_approx(spark, sf001).first()[0] - exact) <= 0.05 * exact
 
 
 def test_point_totals_reconcile_with_summary(spark, sf001):
@@ -161,3 +136,59 @@ def test_counties_and_weeks_join_cases_with_outcomes(spark):
     assert [r.county for r in metrics.geography_by_county(cases, outcomes, top=1).collect()] == ["Kisumu"]
     weeks = metrics.case_trend(cases, outcomes).collect()
     assert [(r.label, r.total_cases, r.suspected, r.confirmed, r.deaths) for r in weeks] == [("2026-W28", 4, 1, 1, 2)]
+
+
+def test_lab_results_by_period(spark):
+    test = {"test_code": "86518-8", "total_test_count": 1}
+    week, collected, day = dt.date(2026, 7, 18), dt.date(2026, 7, 11), dt.date(2026, 7, 14)
+    rows = metrics.lab_trend(_rows(spark, schemas.REPORT_LAB_RESULT, [
+        test | {"reporting_result_epi_week_end_date": week, "reporting_collection_epi_week_end_date": collected, "positive_test_count": 1},
+        test | {"reporting_collection_epi_week_end_date": collected, "reporting_result_date": day, "negative_test_count": 1},
+        test | {"reporting_result_date": day, "reporting_collection_date": week, "positive_test_count": 2},
+        test | {"reporting_collection_date": week, "total_test_count": 4},
+        test | {"test_code": "86574-1", "reporting_result_date": day},
+        test,  # no date at all: in no period
+    ])).collect()
+    assert [tuple(r) for r in rows] == [("2026-07-11", 1, 0, 1), ("2026-07-14", 1, 2, 0), ("2026-07-18", 5, 1, 0)]
+
+
+def test_case_totals(spark):
+    early, late = NOON - dt.timedelta(hours=24), NOON - dt.timedelta(hours=23)
+    case = {"total_investigation_count": 1}
+    cases = _rows(spark, schemas.REPORT_CASE_INVESTIGATION, [
+        case | {"investigation_datetime": NOON, "final_confirmed_count": 1, "specimen_identifier": "s", "sample_collected_count": 1},
+        case | {"investigation_datetime": early, "final_confirmed_count": 1, "specimen_identifier": "  "},
+        case | {"investigation_datetime": late, "final_suspected_count": 1, "source_final_laboratory_result": "\t"},
+        case | {"reporting_date": dt.date(2026, 7, 1), "final_probable_count": 1, "source_final_laboratory_result": "positive"},
+        {"total_investigation_count": None}])
+    # the newest outcome is older than the newest case: its own 24 hours count
+    outcomes = _rows(spark, schemas.REPORT_TREATMENT_OUTCOME, [
+        {"outcome_recorded_datetime": early, "deceased_count": 2, "recovered_count": 1},
+        {"outcome_date": dt.date(2026, 7, 22), "deceased_count": 1},
+        {"reporting_date": dt.date(2026, 7, 2), "deceased_count": 5, "recovered_count": 3}])
+    contacts = _rows(spark, schemas.REPORT_CONTACT_REGISTRATION, [{"total_contact_registration_count": 4}, {}])
+    out = metrics.case_summary(cases, outcomes, contacts).first()
+    assert (out.total_cases, out.suspected, out.probable, out.confirmed) == (4, 1, 1, 2)
+    assert (out.deaths, out.recoveries, out.contacts_listed) == (8, 4, 4)
+    assert (out.tested, out.with_specimen_id) == (2, 1)
+    assert (out.cases_24h, out.confirmed_24h, out.deaths_24h, out.recoveries_24h) == (2, 1, 3, 1)
+    assert out.window_end == "2026-07-23T12:00:00"
+
+
+def test_newest_day_of_all_tables(spark):
+    tables = [_rows(spark, schema, rows) for schema, rows in (
+        (schemas.REPORT_CASE_INVESTIGATION, [{"investigation_datetime": dt.datetime(2026, 7, 3, 23, 59)}]),
+        (schemas.REPORT_CONTACT_REGISTRATION, [{"registration_date": dt.date(2026, 7, 4)}]),
+        (schemas.REPORT_LAB_RESULT, [{"test_code": "other", "result_datetime": NOON}, {"test_code": "86518-8", "collection_date": dt.date(2026, 7, 5)}]),
+        (schemas.REPORT_SCREENING, []), (schemas.REPORT_TREATMENT_OUTCOME, [{}]))]
+    assert metrics.last_updated(*tables).first()[0] == "2026-07-05T00:00:00.000Z"
+    empty = [t.limit(0) for t in tables]
+    assert metrics.last_updated(*empty, as_of=F.lit(NOON).cast("timestamp")).first()[0] == "2026-07-23T12:00:00.000Z"
+
+
+def test_coverage(spark):
+    cases = _rows(spark, schemas.REPORT_CASE_INVESTIGATION, [{"reporting_date": DAY}, {"reporting_date": dt.date(1900, 1, 1)}, {}])
+    lab = _rows(spark, schemas.REPORT_LAB_RESULT, [{"test_code": "86518-8", "reporting_result_date": DAY}, {"test_code": "other"}])
+    found = metrics.gold_coverage(cases, lab, _screenings(spark).limit(0)).collect()
+    assert [tuple(r) for r in found] == [
+        ("report_case_investigation", 3, dt.date(1900, 1, 1), DAY), ("report_lab_result", 1, DAY, DAY), ("report_screening", 0, None, None)]

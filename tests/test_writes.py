@@ -1,5 +1,6 @@
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from epiflow import entrypoints
@@ -119,6 +120,13 @@ def test_replays_into_one_folder_build_on_each_other(spark, sf001, scratch):
     assert first["notifications"] != writes.latest_tables(spark, scratch)["notifications"]
 
 
+@pytest.mark.parametrize("job, name", [("run_notification_requests", "notifications"), ("run_user_requests", "app_users")])
+def test_each_request_is_applied_once(spark, sf001, scratch, job, name):
+    first, second = (spark.read.parquet(getattr(writes, job)(spark, sf001, scratch)[name]) for _ in range(2))
+    assert first.exceptAll(second).isEmpty() and second.exceptAll(first).isEmpty()
+    assert not first.exceptAll(spark.read.parquet(f"{sf001}/{name}.parquet").select(first.columns)).isEmpty()
+
+
 def test_accounts_keep_their_tokens(spark):
     import json
 
