@@ -13,7 +13,10 @@ pass others.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from epiflow.plans import metrics
 from epiflow.sources import read_table
@@ -375,3 +378,30 @@ def stream_rate_limit(spark: SparkSession, data_dir: str) -> DataFrame:
     log = redact.read_log_stream(spark, data_dir, "request_log.parquet")
     rate_limit.start(log, f"{home}/output", f"{home}/checkpoint").awaitTermination()
     return spark.read.parquet(f"{home}/output")
+
+
+# --- write-back of logs and media, loading, access ---
+
+def send_results_apply(spark: SparkSession, data_dir: str) -> DataFrame:
+    """State of every message of both logs after all answers of the providers."""
+    from epiflow.plans import messaging
+    out = messaging.send_results_apply(*[_t(spark, data_dir, name) for name in ("send_results", "sms_logs", "mail_logs")])
+    sms, mail = (out[f"{channel}_logs"].select(F.lit(channel).alias("channel"), "id", "status", "providerMessageId", "error", "updatedAt")
+                 for channel in messaging.CHANNELS)
+    return sms.unionByName(mail)
+
+
+def media_requests_apply(spark: SparkSession, data_dir: str) -> DataFrame:
+    from epiflow.plans import media
+    lines, stored = _t(spark, data_dir, "request_log_files"), _t(spark, data_dir, "media")
+    return media.media_requests_apply(lines, stored, uuid.uuid4().hex)["table"].drop("id")
+
+
+def operational_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    from epiflow.plans import catalog, loading
+    return loading.operational_load(spark, data_dir, catalog.database_for(f"{data_dir}/loaded"))
+
+
+def admin_access_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    from epiflow.plans import requests
+    return requests.admin_access_audit(_t(spark, data_dir, "request_log"), _t(spark, data_dir, "app_users"))

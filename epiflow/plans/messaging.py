@@ -121,3 +121,28 @@ def sms_log_status(logs: DataFrame, results: DataFrame) -> DataFrame:
 
 def mail_log_status(logs: DataFrame, results: DataFrame) -> DataFrame:
     return apply_send_results(logs, results, MAIL_COLUMNS)
+
+
+FAILED_SENDS = ("Failed", "Rejected")
+CHANNELS = ("sms", "mail")
+
+
+def answers(results: DataFrame, channel: str) -> DataFrame:
+    """What the providers answered on one channel, as changes to its log.  A send
+    that failed itself says nothing about the provider's message id."""
+    sms = channel == "sms"
+    refused = F.col("provider_status").isin(*FAILED_SENDS) if sms else F.lit(False)
+    message_id = F.col("provider_message_id")
+    return results.where(F.col("channel") == channel).select(
+        "log_id", F.col("result_seq").alias("seq"), F.col("received_at").alias("at"),
+        F.when(F.col("error").isNotNull() | refused, "failed").otherwise("sent").alias("status"),
+        F.when(F.col("error").isNull() & (message_id != "" if sms else F.lit(True)), message_id).alias("providerMessageId"),
+        F.coalesce("error", F.when(refused, F.col("provider_status"))).alias("error"))
+
+
+def send_results_apply(results: DataFrame, sms_logs: DataFrame, mail_logs: DataFrame) -> dict[str, DataFrame]:
+    """Both message logs after all answers, and the answers that name no row of them (``unmatched``)."""
+    logs = {"sms": (sms_logs, SMS_COLUMNS), "mail": (mail_logs, MAIL_COLUMNS)}
+    rows = [log.select(F.lit(channel).alias("channel"), F.col("id").alias("log_id")) for channel, (log, _) in logs.items()]
+    return {f"{channel}_logs": apply_send_results(log, answers(results, channel), columns) for channel, (log, columns) in logs.items()} | {
+        "unmatched": results.join(rows[0].unionByName(rows[1]), ["channel", "log_id"], "left_anti").select(*results.columns)}

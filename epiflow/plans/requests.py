@@ -109,3 +109,21 @@ def quarantined_body() -> Column:
     """The body as a quarantine may show it: masked, and null if it does not
     decode to an object or array, as a broken text may hold secrets anywhere."""
     return F.when(F.col("body_kind").isin("object", "array"), redact_body("body_text"))
+
+
+# methods and path patterns of the routes that only administrators may call
+ADMIN_ROUTES = [
+    (("GET", "POST"), r"^/api/(users|notifications)\z"),
+    (("GET", "PATCH", "DELETE"), r"^/api/(users|notifications)/(?!me\z)[^/]+\z"),
+    (("POST",), r"^/api/users/(?!me/)[^/]+/(deactivate|activate|password)\z"),
+]
+
+
+def admin_access_audit(log: DataFrame, users: DataFrame) -> DataFrame:
+    """Every request on an admin-only route with the stored role of its user, and whether that allows it."""
+    on_route = F.lit(False)
+    for methods, pattern in ADMIN_ROUTES:
+        on_route = on_route | (F.col("method").isin(*methods) & F.col("path").rlike(pattern))
+    roles = users.select(F.col("id").alias("user_id"), "role")
+    return log.where(on_route).join(roles, "user_id", "left").select(
+        "request_id", "received_at", "method", "path", "user_id", "role", F.coalesce(F.col("role") == "admin", F.lit(False)).alias("allowed"))

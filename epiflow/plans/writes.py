@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epiflow import schemas
-from epiflow.plans import messaging, notifications, requests, timeline, user_timeline, users
+from epiflow.plans import media, messaging, notifications, requests, timeline, user_timeline, users
 from epiflow.sources import read_table
 
 
@@ -136,6 +136,24 @@ def run_user_requests(spark: SparkSession, data_dir: str, out_dir: str) -> dict[
                                     "user_requests_refused": out["refused"], "user_requests_unknown": out["unknown"], f"{job}_applied": applied}, job)
 
 
+def run_send_results(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
+    """Both message logs are published together."""
+    out = messaging.send_results_apply(*[_read(spark, data_dir, out_dir, name) for name in ("send_results", "sms_logs", "mail_logs")])
+    return publish(spark, out_dir, {"sms_logs": out["sms_logs"], "mail_logs": out["mail_logs"], "send_results_unmatched": out["unmatched"]}, "send_results")
+
+
+def run_media_requests(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
+    """All logged uploads and deletions not applied yet."""
+    job = "media_requests"
+    lines = _read(spark, data_dir, out_dir, "request_log_files").where(F.col("action").isNotNull())
+    ids, published = lines.select("request_id"), latest_tables(spark, out_dir).get(f"{job}_applied")
+    if published:
+        lines = lines.join(spark.read.schema(ids.schema).parquet(published), "request_id", "left_anti")
+    out = media.media_requests_apply(lines, _read(spark, data_dir, out_dir, "media"), uuid.uuid4().hex)
+    return publish(spark, out_dir, {"media": with_defaults(out["table"], "media"), "media_refused": out["refused"],
+                                    "media_not_found": out["not_found"], f"{job}_applied": ids}, job)
+
+
 def run_user_validate(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
     checked = users.validated_requests(_read(spark, data_dir, out_dir, "request_log"))
     rejected = checked.where(~F.col("valid")).select("request_id", "received_at", "route", "errors", requests.quarantined_body().alias("body_json"))

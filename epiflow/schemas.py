@@ -144,6 +144,19 @@ REQUEST_LOG = _struct(
     ("body", S),
 )
 
+# Request lines as log collectors deliver them, with uploads and deletions of media.
+REQUEST_LOG_FILES = _struct(
+    ("request_id", L), ("file_no", L), ("line_no", L), ("received_at", TS), ("ip", S), ("remote_address", S),
+    ("action", S), ("media_id", S), ("filename", S), ("originalName", S), ("mimeType", S), ("uploadedBy", S),
+    ("size", L), ("tags", T.ArrayType(S)),
+)
+
+# What the providers answered to messages sent.
+SEND_RESULTS = _struct(
+    ("result_seq", L), ("channel", S), ("log_id", S), ("received_at", TS), ("provider_status", S),
+    ("provider_message_id", S), ("error", S),
+)
+
 # The five report tables the dashboard metrics are computed from.
 REPORT_TABLES: dict[str, T.StructType] = {
     "report_case_investigation": REPORT_CASE_INVESTIGATION,
@@ -169,6 +182,8 @@ OPERATIONAL_TABLES: dict[str, T.StructType] = {
 EVENT_TABLES: dict[str, T.StructType] = {
     "sms_delivery_reports": SMS_DELIVERY_REPORTS,
     "request_log": REQUEST_LOG,
+    "request_log_files": REQUEST_LOG_FILES,
+    "send_results": SEND_RESULTS,
 }
 
 ALL_TABLES: dict[str, T.StructType] = {**REPORT_TABLES, **OPERATIONAL_TABLES, **EVENT_TABLES}
