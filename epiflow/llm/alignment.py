@@ -42,7 +42,7 @@ from epiflow.llm.words import spread, text_groups
 
 RADIX = 16
 FAN_IN = 128
-RUN_LINKS = 3_000_000
+RUN_LINKS = 1_500_000
 RUN_DOCS = 1 << 18
 KNOWN_CHARS = 4_000_000
 ID_BITS = 22

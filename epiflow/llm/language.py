@@ -25,6 +25,7 @@ from epiflow.llm.words import pieces, text_groups, word_bounds
 PER_LANGUAGE = 1000
 SWITCH_PENALTY = 12.0
 TABLE_BITS = 17
+GROUP_CHARS = 4_000_000  # texts whose words take each step of the path together
 UNKNOWN = "und"
 
 # first code points of runs of letters, and the script from there on
@@ -193,7 +194,7 @@ def with_language(docs: DataFrame, model: Model) -> DataFrame:
     spans = pa.list_(pa.struct([("lang", pa.string()), ("first_word", pa.int64()), ("last_word", pa.int64())]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole, part in ((b, part) for b in batches for part in text_groups(b["text"].to_pylist())):
+        for whole, part in ((b, part) for b in batches for part in text_groups(b["text"].to_pylist(), GROUP_CHARS)):
             batch = whole.slice(part.start, len(part))
             found = shared.value.label(batch["text"].to_pylist())
             yield pa.RecordBatch.from_arrays(

@@ -103,11 +103,12 @@ def spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - before, lengths) + np.arange(int(lengths.sum()))
 
 
-def text_groups(texts: list[str | None]) -> Iterator[range]:
-    """Ranges of texts of bounded size together, single long texts aside."""
+def text_groups(texts: list[str | None], chars: int | None = None) -> Iterator[range]:
+    """Ranges of texts of at most so many characters together, single long texts aside."""
+    chars = chars or GROUP_CHARS
     start, size = 0, 0
     for i, text in enumerate(texts):
-        if size and size + len(text or "") > GROUP_CHARS:
+        if size and size + len(text or "") > chars:
             yield range(start, i)
             start, size = i, 0
         size += len(text or "")
