@@ -218,6 +218,11 @@ def notification_search_text(spark: SparkSession, data_dir: str, search: str = "
     return N.notification_search_all(_t(spark, data_dir, "notifications"), search)
 
 
+def place_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
+    from epiflow.plans import notifications as N
+    return N.place_notifications(*[_t(spark, data_dir, name) for name in ("report_case_investigation", "report_screening", "notifications")])
+
+
 def notification_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     from epiflow.plans.timeline import notification_replay as replay
     return replay(_t(spark, data_dir, "request_log"), _t(spark, data_dir, "notifications"))["table"].drop("id")
@@ -380,6 +385,16 @@ def stream_rate_limit(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{home}/output")
 
 
+def stream_rate_limit_late(spark: SparkSession, data_dir: str) -> DataFrame:
+    from epiflow.sources import prepare
+    from epiflow.streaming import late_rate_limit
+    prepare(spark)
+    home = _stream_home(spark, "stream_rate_limit_late", data_dir)
+    lines = late_rate_limit.read_lines_stream(spark, data_dir, "request_log_files.parquet")
+    late_rate_limit.start(lines, home).awaitTermination()
+    return late_rate_limit.read_decisions(spark, home)
+
+
 # --- write-back of logs and media, loading, access ---
 
 def send_results_apply(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -405,3 +420,12 @@ def operational_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def admin_access_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     from epiflow.plans import requests
     return requests.admin_access_audit(_t(spark, data_dir, "request_log"), _t(spark, data_dir, "app_users"))
+
+
+def record_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    from epiflow.plans import catalog, lookup
+    from epiflow.sources import shared_dir
+    database = catalog.database_for(f"{data_dir}/by-key")
+    tables = {name: _t(spark, data_dir, name) for name in ("app_users", "notifications", "media")}
+    lookup.store_records(spark, tables, database, f"{shared_dir(spark)}/by-key/{uuid.uuid4().hex}")
+    return lookup.record_lookup(spark, _t(spark, data_dir, "request_log"), _t(spark, data_dir, "request_log_files"), database)

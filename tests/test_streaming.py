@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from epiflow.plans import messaging, requests
-from epiflow.streaming import rate_limit, redact, sms_delivery
+from epiflow.streaming import late_rate_limit, rate_limit, redact, sms_delivery
 
 
 def _split(src: str, out_dir: str, order_col: str, parts: int) -> list[str]:
@@ -110,3 +110,33 @@ def test_registered_streams_end_at_their_batch_twins(spark, folder):
     got = {r.request_id: r.allowed for r in entrypoints.stream_rate_limit(spark, sf001).collect()}
     want = _fold_in_id_order(pd.read_parquet(f"{sf001}/request_log.parquet"), 100, 60)
     assert got == {rid: allowed for rid, (allowed, _) in want.items()}
+
+
+def _fold_in_arrival_order(lines: pd.DataFrame, limit: int, window_s: int) -> dict:
+    lines = lines.sort_values(["file_no", "line_no", "request_id"])
+    decided = _fold_in_id_order(lines.assign(request_id=range(len(lines))), limit, window_s)
+    return {lines.request_id.iloc[place]: decision for place, decision in decided.items()}
+
+
+@pytest.mark.parametrize("limit, window_s, parts", [(2, 3600, 5), (100, 60, 2)])
+def test_late_lines_are_decided_as_they_arrive(spark, sf001, scratch, limit, window_s, parts):
+    lines = pd.read_parquet(f"{sf001}/request_log_files.parquet", columns=["file_no", "line_no", "request_id", "ip", "remote_address", "received_at"])
+    files = os.path.join(scratch, "files")
+    os.makedirs(files)
+    table = pq.read_table(f"{sf001}/request_log_files.parquet").sort_by([(c, "ascending") for c in ("file_no", "line_no", "request_id")])
+    bounds = np.linspace(0, len(table), parts + 1).astype(int)      # cuts through files of the collectors
+    names = [f"part-{i}.parquet" for i in range(parts)]
+    for i, (name, lo, hi) in enumerate(zip(names, bounds[:-1], bounds[1:])):
+        pq.write_table(table.slice(lo, hi - lo), os.path.join(files, name))
+        os.utime(os.path.join(files, name), (1_700_000_000 + i, 1_700_000_000 + i))
+    live, home = os.path.join(scratch, "live"), os.path.join(scratch, "home")
+    for batch in (names[:1], names[1:], []):                        # stop and restart twice
+        _stage(files, live, batch)
+        stream = late_rate_limit.read_lines_stream(spark, live, max_files_per_trigger=1)
+        late_rate_limit.start(stream, home, limit, window_s).awaitTermination()
+    # what an attempt that failed half-way left behind is not read
+    spark.createDataFrame([(1, "x", True, None)], late_rate_limit.DECISIONS).write.parquet(f"{home}/decisions/batch_id=0/attempt=failed")
+    found = late_rate_limit.read_decisions(spark, home).toPandas()
+    got = {rid: (ok, at.as_unit("us").value) for rid, ok, at in zip(found.request_id, found.allowed, found.window_start)}
+    assert len(found) == len(got) and got == _fold_in_arrival_order(lines, limit, window_s)
+    assert not all(ok for ok, _ in got.values())
