@@ -414,7 +414,8 @@ def media_requests_apply(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def operational_load(spark: SparkSession, data_dir: str) -> DataFrame:
     from epiflow.plans import catalog, loading
-    return loading.operational_load(spark, data_dir, catalog.database_for(f"{data_dir}/loaded"))
+    # a database of its own for each run: another session's catalogue may not know tables whose files are there
+    return loading.operational_load(spark, data_dir, catalog.database_for(f"{data_dir}/loaded/{uuid.uuid4().hex}"))
 
 
 def admin_access_audit(spark: SparkSession, data_dir: str) -> DataFrame:
