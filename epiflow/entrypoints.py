@@ -430,3 +430,25 @@ def record_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = {name: _t(spark, data_dir, name) for name in ("app_users", "notifications", "media")}
     lookup.store_records(spark, tables, database, f"{shared_dir(spark)}/by-key/{uuid.uuid4().hex}")
     return lookup.record_lookup(spark, _t(spark, data_dir, "request_log"), _t(spark, data_dir, "request_log_files"), database)
+
+
+# --- surveillance ---
+
+def outbreak_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    from epiflow.plans import surveillance
+    return surveillance.outbreak_signals(_t(spark, data_dir, "report_case_investigation"), _t(spark, data_dir, "report_screening"))
+
+
+def lab_nowcast(spark: SparkSession, data_dir: str) -> DataFrame:
+    from epiflow.plans import surveillance
+    return surveillance.lab_nowcast(_t(spark, data_dir, "report_lab_result"))
+
+
+def report_conform(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the cleaned report tables to the shared folder and return the names of places."""
+    from epiflow import schemas
+    from epiflow.plans import conform, writes
+    from epiflow.sources import shared_dir
+    cleaned = conform.report_conform({name: _t(spark, data_dir, name) for name in schemas.REPORT_TABLES})
+    paths = writes.publish(spark, f"{shared_dir(spark)}/conformed/{uuid.uuid4().hex}", cleaned, "report_conform")
+    return spark.read.parquet(paths["place_names"])
