@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 
 from epiflow import entrypoints
-from epiflow.operators.text_search import search_all
+from epiflow.operators import text_search
 from epiflow.plans import lookup
 
 
@@ -58,11 +58,13 @@ def contains(title, search):
     return re.search("".join(wild.get(c, re.escape(c)) for c in search.lower()), title.lower(), re.S) is not None
 
 
-def test_searches_equal_a_scan_for_each(spark):
+@pytest.mark.parametrize("broadcast_characters", [0, text_search.BROADCAST_CHARACTERS])
+def test_searches_equal_a_scan_for_each(spark, monkeypatch, broadcast_characters):
+    monkeypatch.setattr(text_search, "BROADCAST_CHARACTERS", broadcast_characters)
     titles = ["Alert for Soko Kuu Airport", "soko kuu", "a", "", None, "50% of beds", "back\\slash", "line\nbreak", "Élan ÉCOLE", "ab ab ab", "soko kuu"]
     searches = ["soko kuu", "soko kuu airport", "a", "ab", "%", "_", "a%t", "s_ko", "0% o", "k\\s", "e_b", "école", "zzz", "", None, "__", "b a"]
     rows = spark.createDataFrame(list(enumerate(titles)), "id int, title string")
-    found = search_all(rows, "title", spark.createDataFrame([(s,) for s in searches], "search string"), "search").collect()
+    found = text_search.search_all(rows, "title", spark.createDataFrame([(s,) for s in searches], "search string"), "search").collect()
     expected = [(s, i) for s in searches if s is not None for i, t in enumerate(titles) if t is not None and contains(t, s)]
     assert sorted((r.search, r.id) for r in found) == sorted(expected)
 
