@@ -414,8 +414,11 @@ def media_requests_apply(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def operational_load(spark: SparkSession, data_dir: str) -> DataFrame:
     from epiflow.plans import catalog, loading
-    # a database of its own for each run: another session's catalogue may not know tables whose files are there
-    return loading.operational_load(spark, data_dir, catalog.database_for(f"{data_dir}/loaded/{uuid.uuid4().hex}"))
+    from epiflow.sources import shared_dir
+    database = catalog.database_for(f"{data_dir}/loaded")
+    # a new folder wherever the catalogue is new: files of another session's tables may lie in the usual one
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{shared_dir(spark)}/loaded/{uuid.uuid4().hex}'")
+    return loading.operational_load(spark, data_dir, database)
 
 
 def admin_access_audit(spark: SparkSession, data_dir: str) -> DataFrame:
