@@ -8,6 +8,7 @@ from epiflow.sources.tables import (
     read_table,
     shared_dir,
     ship_library,
+    stream_path,
     table_path,
     use_utc,
     write_snapshot,

@@ -112,6 +112,17 @@ def test_registered_streams_end_at_their_batch_twins(spark, folder):
     assert got == {rid: allowed for rid, (allowed, _) in want.items()}
 
 
+def test_registered_streams_read_folders_of_part_files(spark, sf001, scratch):
+    from epiflow import entrypoints
+    for name, order in (("request_log", "request_id"), ("request_log_files", "request_id"),
+                        ("sms_delivery_reports", "received_seq"), ("sms_logs", "id")):
+        _split(f"{sf001}/{name}.parquet", os.path.join(scratch, f"{name}.parquet"), order, 3)
+    for stream in (entrypoints.stream_rate_limit, entrypoints.stream_sms_delivery):
+        got, want = stream(spark, scratch), stream(spark, sf001)
+        assert got.count() == want.count() > 0, stream.__name__
+        assert got.exceptAll(want).count() == 0, stream.__name__
+
+
 def _fold_in_arrival_order(lines: pd.DataFrame, limit: int, window_s: int) -> dict:
     lines = lines.sort_values(["file_no", "line_no", "request_id"])
     decided = _fold_in_id_order(lines.assign(request_id=range(len(lines))), limit, window_s)
