@@ -117,7 +117,7 @@ def test_registered_streams_read_folders_of_part_files(spark, sf001, scratch):
     for name, order in (("request_log", "request_id"), ("request_log_files", "request_id"),
                         ("sms_delivery_reports", "received_seq"), ("sms_logs", "id")):
         _split(f"{sf001}/{name}.parquet", os.path.join(scratch, f"{name}.parquet"), order, 3)
-    for stream in (entrypoints.stream_rate_limit, entrypoints.stream_sms_delivery):
+    for stream in (entrypoints.stream_rate_limit, entrypoints.stream_rate_limit_late, entrypoints.stream_sms_delivery):
         got, want = stream(spark, scratch), stream(spark, sf001)
         assert got.count() == want.count() > 0, stream.__name__
         assert got.exceptAll(want).count() == 0, stream.__name__
@@ -148,6 +148,6 @@ def test_late_lines_are_decided_as_they_arrive(spark, sf001, scratch, limit, win
     # what an attempt that failed half-way left behind is not read
     spark.createDataFrame([(1, "x", True, None)], late_rate_limit.DECISIONS).write.parquet(f"{home}/decisions/batch_id=0/attempt=failed")
     found = late_rate_limit.read_decisions(spark, home).toPandas()
-    got = {rid: (ok, at.as_unit("us").value) for rid, ok, at in zip(found.request_id, found.allowed, found.window_start)}
+    got = {rid: (ok, at.value // 1000) for rid, ok, at in zip(found.request_id, found.allowed, found.window_start)}
     assert len(found) == len(got) and got == _fold_in_arrival_order(lines, limit, window_s)
     assert not all(ok for ok, _ in got.values())
