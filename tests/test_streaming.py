@@ -117,7 +117,8 @@ def test_registered_streams_read_folders_of_part_files(spark, sf001, scratch):
     for name, order in (("request_log", "request_id"), ("request_log_files", "request_id"),
                         ("sms_delivery_reports", "received_seq"), ("sms_logs", "id")):
         _split(f"{sf001}/{name}.parquet", os.path.join(scratch, f"{name}.parquet"), order, 3)
-    for stream in (entrypoints.stream_rate_limit, entrypoints.stream_rate_limit_late, entrypoints.stream_sms_delivery):
+    for stream in (entrypoints.stream_rate_limit, entrypoints.stream_rate_limit_late,
+                   entrypoints.stream_redact_secrets, entrypoints.stream_sms_delivery):
         got, want = stream(spark, scratch), stream(spark, sf001)
         assert got.count() == want.count() > 0, stream.__name__
         assert got.exceptAll(want).count() == 0, stream.__name__
