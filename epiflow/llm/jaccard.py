@@ -13,7 +13,9 @@ subsets, and in some segments also by each subset with one shingle left out.
 * Every candidate is verified on the full sets.
 
 Equal sets count as one node from the start.  Keys travel in packed arrays,
-one row per batch and bucket, and are matched there with numpy."""
+one row per batch and bucket, and are matched there with numpy.  An entry has
+8 bytes: 30 bits of the key, a tag of 32 bits for the set and two flags.  Sets
+with equal tags are told apart when candidates are looked up."""
 
 from __future__ import annotations
 
@@ -44,6 +46,7 @@ FEW_SEARCHERS = 8
 PART_SETS = 2048
 BROADCAST_NODES = 4_000_000  # ids of 8 bytes
 PROBES, WHOLE = np.uint64(1), np.uint64(2)
+TAG = 0xFFFFFFFF  # the bits of a node that its index entries hold
 
 
 def most_different(size: int, partner: int | None = None) -> int:
@@ -198,21 +201,22 @@ def common_shingles(sets: DataFrame) -> np.ndarray:
 
 
 def _packed_keys(docs: DataFrame, buckets: int, common: np.ndarray) -> DataFrame:
-    """All index keys, as rows of (bucket, keys, nodes) with packed 64-bit numbers."""
+    """All index keys, as rows of (bucket, entries) with packed 64-bit numbers: key, tag of the node, flags."""
     shared = docs.sparkSession.sparkContext.broadcast(common)
 
     def packed(sets: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
         keys = [set_keys(s, shared.value) for s in sets.values()]
-        nodes = np.repeat(np.array(list(sets), np.int64), [len(k) for k in keys])
+        tags = np.repeat(np.array(list(sets), np.int64).view(np.uint64) & np.uint64(TAG), [len(k) for k in keys])
         keys = np.concatenate(keys)
         bucket = ((keys >> np.uint64(34)) % np.uint64(buckets)).astype(np.int32)
         order = np.argsort(bucket, kind="stable")
         found, first = np.unique(bucket[order], return_index=True)
         ends = [*first[1:].tolist(), len(order)]
-        keys, nodes = keys[order], nodes[order]
+        # the bits of a key that chose its bucket fall off
+        entries = ((keys >> np.uint64(2) << np.uint64(34)) | (tags << np.uint64(2)) | (keys & (PROBES | WHOLE)))[order]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(found, pa.int32()), *(pa.array([x[a:b].tobytes() for a, b in zip(first.tolist(), ends, strict=True)], pa.binary())
-                                            for x in (keys, nodes))], names=["bucket", "keys", "nodes"])
+            [pa.array(found, pa.int32()), pa.array([entries[a:b].tobytes() for a, b in zip(first.tolist(), ends, strict=True)], pa.binary())],
+            names=["bucket", "entries"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sets: dict[int, np.ndarray] = {}
@@ -228,18 +232,16 @@ def _packed_keys(docs: DataFrame, buckets: int, common: np.ndarray) -> DataFrame
                     sets, held = {}, 0
         if sets:
             yield from packed(sets)
-    return docs.select(F.col("text").cast("string")).mapInArrow(run, "bucket int, keys binary, nodes binary")
+    return docs.select(F.col("text").cast("string")).mapInArrow(run, "bucket int, entries binary")
 
 
 def _matched(table: pa.Table) -> pa.Table:
-    """Candidates within one bucket: (a, b) for pairs, and (a, null, key) for the
-    members of keys that more than ``FEW_SEARCHERS`` sets search for."""
-    keys, nodes = (np.concatenate([np.frombuffer(x.as_buffer(), t) for x in table[c]]) for c, t in (("keys", np.uint64), ("nodes", np.int64)))
-    order = np.lexsort((nodes, keys >> np.uint64(2)))
-    keys, nodes = keys[order], nodes[order]
-    place = keys >> np.uint64(2)
-    own = np.flatnonzero((np.diff(place, prepend=~place[:1]) != 0) | (np.diff(nodes, prepend=~nodes[:1]) != 0))
-    keys, place, nodes = np.bitwise_or.reduceat(keys, own), place[own], nodes[own]
+    """Candidates within one bucket, by their tags: (a, b) for pairs, and (a, null, key)
+    for the members of keys that more than ``FEW_SEARCHERS`` sets search for."""
+    keys = np.sort(np.concatenate([np.frombuffer(x.as_buffer(), np.uint64) for x in table["entries"]]))
+    owner = keys >> np.uint64(2)
+    keys = np.bitwise_or.reduceat(keys, np.flatnonzero(np.diff(owner, prepend=~owner[:1]) != 0))
+    place, nodes = keys >> np.uint64(34), (keys >> np.uint64(2) & np.uint64(TAG)).astype(np.int64)
     new = np.flatnonzero(np.diff(place, prepend=~place[:1]))
     count = np.diff(np.append(new, len(place)))
     useful = (count > 1) & (np.bitwise_or.reduceat(keys, new) & PROBES > 0)
@@ -258,9 +260,10 @@ def _matched(table: pa.Table) -> pa.Table:
     ends = np.unique(ends, axis=1) if ends.shape[1] else ends
     rest = inside[crowded[group]]
     n, m = ends.shape[1], len(rest)
+    shared = (table["bucket"][0].as_py() << 30) + place[rest].astype(np.int64)
     return pa.table({
         "a": np.concatenate([ends[0], nodes[rest]]), "b": pa.array(np.concatenate([ends[1], np.zeros(m, np.int64)]), mask=np.arange(n + m) >= n),
-        "shared": pa.array(np.concatenate([np.zeros(n, np.int64), place[rest].view(np.int64)]), mask=np.arange(n + m) < n),
+        "shared": pa.array(np.concatenate([np.zeros(n, np.int64), shared]), mask=np.arange(n + m) < n),
         "searches": np.concatenate([np.zeros(n, bool), keys[rest] & PROBES > 0])})
 
 
@@ -284,11 +287,20 @@ def _linked(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([check(x, y) for x, y in zip(a, b, strict=True)], dtype=bool)
 
 
+def _tag() -> Column:
+    return F.col("node").bitwiseAND(F.lit(TAG))
+
+
 def _possible(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The pairs (a, b) that sizes and bitmaps do not rule out."""
-    a, b = (nodes.select(F.col("node").alias(c), F.col("n").alias(f"n_{c}"), F.col("bitmap").alias(f"bits_{c}")) for c in "ab")
+    """The pairs (a, b) of nodes that sizes and bitmaps do not rule out, among those with
+    the tags in ``pairs`` (a, b) and those with equal tags, which the index cannot tell apart."""
+    alike = nodes.groupBy(_tag().alias("a")).count().where("count > 1").select("a", F.col("a").alias("b"))
+    a, b = (nodes.select(_tag().alias(c), F.col("node").alias(f"node_{c}"), F.col("n").alias(f"n_{c}"), F.col("bitmap").alias(f"bits_{c}"))
+            for c in "ab")
     near = DENOMINATOR * F.least("n_a", "n_b") >= NUMERATOR * F.greatest("n_a", "n_b")
-    return pairs.join(a, "a").join(b, "b").where(near & _may_link("bits_a", "bits_b", F.col("n_a") + F.col("n_b"))).select("a", "b")
+    found = pairs.unionByName(alike).join(a, "a").join(b, "b").where(
+        "a != b or node_a < node_b").where(near & _may_link("bits_a", "bits_b", F.col("n_a") + F.col("n_b")))
+    return found.select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b"))
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -378,7 +390,8 @@ def similar_documents(docs: DataFrame, folder: str) -> DataFrame:
     labels = stored(component_labels(links), "labels")
     # in keys that many sets search for, only one set was compared with all others; compare the rest where it may
     # still matter: first the nearest ones, which joins most of a group of near copies, then all that are still apart
-    members = found.where("shared is not null").select("a", "shared", "searches")
+    members = (found.where("shared is not null").select(F.col("a").alias("tag"), "shared", "searches")
+               .join(nodes.select(_tag().alias("tag"), F.col("node").alias("a")), "tag").drop("tag"))
     for step, nearest in (("nearest", True), ("apart", False)):
         left = stored(_unsettled(members, labels, nodes, nearest), f"{step}-pairs")
         more = stored(_verified(left, docs, nodes), f"{step}-links")

@@ -89,6 +89,25 @@ def test_sets_of_a_crowded_key_meet_in_small_groups(spark, monkeypatch):
     assert max(r.a for r in jaccard._unsettled(members, labels.limit(0), nodes, False).collect()) < 50
 
 
+def test_index_entries_take_eight_bytes(spark):
+    import numpy as np
+    common = np.zeros(0, np.uint64)
+    texts = [prose(i, 90) for i in range(30)]
+    rows = jaccard._packed_keys(documents(spark, texts).coalesce(1), 7, common).collect()
+    keys = sum(len(jaccard.set_keys(jaccard.shingle_set(t), common)) for t in texts)
+    assert sum(len(value) for row in rows for value in row if isinstance(value, (bytes, bytearray))) == 8 * keys
+
+
+def test_sets_with_equal_tags_are_still_compared(spark):
+    near = spark.createDataFrame([(5,), (5 + (1 << 32),), (-(1 << 32) + 5,), (6,)], "node long").selectExpr(
+        "node", "50L as n", "unhex(repeat('00', 16)) as bitmap")
+    nodes = [5 - (1 << 32), 5, 5 + (1 << 32)]
+    alike = {(a, b) for a in nodes for b in nodes if a < b}
+    pairs = spark.createDataFrame([(5, 6)], "a long, b long")
+    found = [tuple(r) for r in jaccard._possible(pairs, near).collect()]
+    assert sorted(found) == sorted(alike | {(min(a, 6), max(a, 6)) for a in nodes})
+
+
 def test_phrases_equal_brute_force(spark, folder):
     passage = prose(7, 14)
     texts = [*ODD, f"{prose(8, 30)}, {passage.upper()}! {prose(9, 5)}", f"{passage} {passage}", " ".join(passage.split()[:9]), "short Item!"]
