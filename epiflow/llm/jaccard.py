@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import functools
 from collections.abc import Callable, Iterator
+from itertools import chain
 from math import exp
 
 import numpy as np
@@ -44,6 +45,7 @@ MOST_COMMON = 500_000
 GROUP_SHINGLES = 1_000_000
 FEW_SEARCHERS = 8
 PART_SETS = 2048
+STEP_WORDS = 1 << 20  # of bitmaps that are compared at once
 BROADCAST_NODES = 4_000_000  # ids of 8 bytes
 PROBES, WHOLE = np.uint64(1), np.uint64(2)
 TAG = 0xFFFFFFFF  # the bits of a node that its index entries hold
@@ -311,23 +313,43 @@ def _verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame) -> DataFrame:
     return pairs.join(x, "a").join(y, "b").where(_linked("set_a", "set_b")).select("a", "b")
 
 
-def _crossing(table: pa.Table, nearest: bool) -> pa.Table:
-    """Of two parts of one key's sets, the pairs in different components that their bitmaps do not rule out.
-
-    Sets of side 0 are compared with those of side 1, sets of side 2 with each
-    other.  With ``nearest``, each compared set names just its nearest partner."""
-    a, label, size, searches, side = (table[c].to_numpy() for c in ("a", "label", "n", "searches", "side"))
-    maps = [np.frombuffer(x.as_buffer(), np.uint64) for x in table["bitmap"]]
-    words = min(map(len, maps))
-    maps = np.stack([folded(m, words) for m in maps])
+def _crossing(rows: pa.Table, nearest: bool) -> pa.Table:
+    """Of the sets that meet, the pairs in different components that their bitmaps do not rule out.
+
+    The rows of a meeting follow one another.  In it, sets of side 0 are compared with
+    those of side 1, sets of side 2 with each other.  With ``nearest``, each compared
+    set names just its nearest partner."""
+    meeting, node, label, size, searches, side = (rows[c].to_numpy() for c in ("meeting", "a", "label", "n", "searches", "side"))
+    packed = rows["bitmap"].to_pylist()
+    words = np.array([len(x) for x in packed]) // 8
+    flat, begin = np.frombuffer(b"".join(packed), np.uint64), np.cumsum(words) - words
+
+    def bitmaps(of: np.ndarray, width: int) -> np.ndarray:
+        out = flat[begin[of][:, None] + np.arange(width)]
+        wide = np.flatnonzero(words[of] > width)  # sets of similar size: twice as wide at most
+        out[wide] ^= flat[begin[of[wide]][:, None] + np.arange(width, 2 * width)]
+        return out
+
+    first = np.flatnonzero(np.diff(meeting, prepend=~meeting[:1]))
+    held = np.diff(np.append(first, len(meeting)))
+    start, held = np.repeat(first, held), np.repeat(held, held)
+    compared = np.flatnonzero(side != 1)
+    step = np.cumsum((held * words)[compared]) // STEP_WORDS
     found = [np.zeros((2, 0), np.int64)]
-    for i in np.flatnonzero(side != 1):
-        apart = np.bitwise_count(maps ^ maps[i]).sum(1, dtype=np.int64)
-        near = np.flatnonzero((apart <= (size + size[i]) * (DENOMINATOR - NUMERATOR) // (DENOMINATOR + NUMERATOR))
-                              & (label != label[i]) & (searches | searches[i]) & (side != 0))
-        if nearest and len(near):
-            near = near[[apart[near].argmin()]]
-        found.append(np.stack([np.minimum(a[near], a[i]), np.maximum(a[near], a[i])]))
+    for some in np.split(compared, np.flatnonzero(np.diff(step)) + 1):
+        a, b = np.repeat(some, held[some]), spread(start[some], held[some])
+        most = (size[a] + size[b]) * (DENOMINATOR - NUMERATOR) // (DENOMINATOR + NUMERATOR)
+        fits = (np.abs(size[a] - size[b]) <= most) & (label[a] != label[b]) & (searches[a] | searches[b]) & (side[b] != 0)
+        a, b, most = a[fits], b[fits], most[fits]
+        apart, narrow = np.zeros(len(a), np.int64), np.minimum(words[a], words[b])
+        for width in np.unique(narrow).tolist():
+            own = np.flatnonzero(narrow == width)
+            apart[own] = np.bitwise_count(bitmaps(a[own], width) ^ bitmaps(b[own], width)).sum(1, dtype=np.int64)
+        near = np.flatnonzero(apart <= most)
+        if nearest:
+            near = near[np.lexsort((apart[near], a[near]))]
+            near = near[np.diff(a[near], prepend=-1) > 0]
+        found.append(np.sort(np.stack([node[a[near]], node[b[near]]]), axis=0))
     ends = np.unique(np.concatenate(found, axis=1), axis=1)
     return pa.table({"a": ends[0], "b": ends[1]})
 
@@ -337,7 +359,27 @@ def _unsettled(members: DataFrame, labels: DataFrame, nodes: DataFrame, nearest:
 
     The sets in a key's largest component and those outside it are dealt into
     parts of some ``PART_SETS`` each.  Every part from outside meets every other
-    part, two at a time, so no group holds more than two parts."""
+    part, two at a time, so no meeting holds more than two parts.  Small meetings
+    are compared together, up to as many sets."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest: list[pa.RecordBatch] = []
+        for batch in chain(batches, [None]):
+            held = rest if batch is None else [*rest, batch]
+            if not held:
+                continue
+            rows = pa.Table.from_batches(held)
+            # the last meeting may go on in the next batch
+            ends = (np.flatnonzero(np.diff(rows["meeting"].to_numpy())) + 1).tolist()
+            begin = end = 0
+            for after in [*ends, len(rows)] if batch is None else ends:
+                if after - begin > 2 * PART_SETS and end > begin:
+                    yield from _crossing(rows.slice(begin, end - begin), nearest).to_batches()
+                    begin = end
+                end = after
+            if end > begin:
+                yield from _crossing(rows.slice(begin, end - begin), nearest).to_batches()
+            rest = rows.slice(end).to_batches()
+
     labelled = members.join(labels, members["a"] == labels["node"], "left").select(
         "shared", "a", "searches", F.coalesce("label", "a").alias("label"))
     held = labelled.groupBy("shared", "label").agg(F.count("*").alias("held"))
@@ -360,8 +402,9 @@ def _unsettled(members: DataFrame, labels: DataFrame, nodes: DataFrame, nearest:
     outside = meetings("guest_parts", lambda x: F.greatest(own, x), lambda x: -1 - F.least(own, x),
                        lambda x: F.when(own == x, 2).when(own > x, 0).otherwise(1))
     met = mixed.withColumn("met", F.explode(F.when(guest, F.concat(visits, outside)).otherwise(at_home)))
-    return met.select("shared", "met.*", "a", "label", "searches").join(full, "a").groupBy("shared", "part", "other").applyInArrow(
-        lambda table: _crossing(table, nearest), "a long, b long").distinct()
+    meeting = F.xxhash64("shared", "met.part", "met.other").alias("meeting")
+    return (met.select(meeting, "met.side", "a", "label", "searches").join(full, "a").repartition("meeting").sortWithinPartitions("meeting")
+            .mapInArrow(run, "a long, b long").distinct())
 
 
 def similar_documents(docs: DataFrame, folder: str) -> DataFrame:

@@ -89,6 +89,19 @@ def test_sets_of_a_crowded_key_meet_in_small_groups(spark, monkeypatch):
     assert max(r.a for r in jaccard._unsettled(members, labels.limit(0), nodes, False).collect()) < 50
 
 
+def test_many_small_crowded_keys_are_compared_together(spark, monkeypatch):
+    import pyarrow as pa
+    # 300 keys with 4 sets each; sets of different keys never meet
+    members = spark.range(1200).selectExpr("id as a", "id div 4 as shared", "true as searches").coalesce(1)
+    nodes = spark.range(1200).selectExpr("id as node", "50L as n", "unhex(repeat('00', if(id % 2 = 0, 16, 32))) as bitmap")
+    labels = spark.range(0).selectExpr("id as node", "0L as label")
+    found = [(r.a, r.b) for r in jaccard._unsettled(members, labels, nodes, False).collect()]
+    assert sorted(found) == [(a, b) for a in range(1200) for b in range(a + 1, a - a % 4 + 4)]
+    monkeypatch.setattr(jaccard, "_crossing", lambda table, nearest: pa.table({"a": [table.num_rows], "b": [table["meeting"][0].as_py()]}))
+    calls = jaccard._unsettled(members, labels, nodes, False).collect()
+    assert len(calls) < 150
+
+
 def test_index_entries_take_eight_bytes(spark):
     import numpy as np
     common = np.zeros(0, np.uint64)
