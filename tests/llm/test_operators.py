@@ -7,6 +7,7 @@ import os
 import random
 import re
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -291,3 +292,13 @@ def test_only_http_messages_lose_their_headers(spark, folder):
     read = [(r.payload.decode(), r.payload_length) for r in spark.read.format("warc").load(f"{folder}/texts").collect()]
     wanted = [*(block for _, _, block in records[:3]), "body\r\n\r\nend"]
     assert sorted(read) == sorted((w, len(w)) for w in wanted * 2)
+
+
+def test_long_texts_reach_workers_in_small_batches(spark, folder):
+    spark.range(0, 3000, 1, 1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("long "), 2000).alias("text")).write.parquet(f"{folder}/long/documents.parquet")
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"doc_id": [batch.nbytes]})
+    held = [r.doc_id for r in entrypoints.load(spark, f"{folder}/long", "documents").mapInArrow(sizes, "doc_id long").collect()]
+    assert sum(held) >= 30_000_000 and max(held) < 10_000_000
