@@ -96,17 +96,22 @@ def allocation(band: int) -> tuple[int, int]:
     return (best[1], best[2]) if best else (1, 1)
 
 
-def _segment_keys(shingles: np.ndarray, band: int, search: bool, rare: np.ndarray) -> np.ndarray:
+@functools.cache
+def _salts(band: int) -> np.ndarray:
+    """A number for each segment of a band, which keeps its keys apart from all others."""
+    return mix(np.arange(allocation(band)[0], dtype=np.uint64) + np.uint64(band << 40))
+
+
+def _segment_keys(shingles: np.ndarray, mixed: np.ndarray, sums: np.ndarray, band: int, search: bool, rare: np.ndarray) -> np.ndarray:
     """The index keys of one set in one band; the two lowest bits say whether the
-    key is searched for and whether it stands for a whole subset.  ``rare`` tells
+    key is searched for and whether it stands for a whole subset.  ``mixed`` are the
+    scrambled shingles, ``sums`` their running sums from 0 on, and ``rare`` tells
     which shingles are not in the list of common ones."""
     segments, open_ones = allocation(band)
     at = (((shingles >> np.uint64(32)) * np.uint64(segments)) >> np.uint64(32)).astype(np.int64)
     sizes = np.bincount(at, minlength=segments)
     ends = np.cumsum(sizes)
-    sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(shingles))])
-    subset = sums[ends] - sums[ends - sizes]
-    salt = mix(np.arange(segments, dtype=np.uint64) + np.uint64(band << 40))
+    salted = sums[ends] - sums[ends - sizes] + _salts(band)
     depth = np.zeros(segments, np.int64)
     if search:
         # the subsets that fewest sets share come first, until together they withstand every allowed difference
@@ -121,9 +126,9 @@ def _segment_keys(shingles: np.ndarray, band: int, search: bool, rare: np.ndarra
         taken = np.cumsum(can[order])
         chosen = order[:np.searchsorted(taken, needed) + 1]
         depth[chosen] = can[chosen]
-    whole = (mix(subset + salt) & ~np.uint64(3)) | WHOLE | (depth > 0).astype(np.uint64)
-    inner = np.flatnonzero(at < open_ones)
-    less = (mix(subset[at[inner]] - mix(shingles[inner]) + salt[at[inner]]) & ~np.uint64(3)) | (depth[at[inner]] > 1).astype(np.uint64)
+    whole = (mix(salted) & ~np.uint64(3)) | WHOLE | (depth > 0).astype(np.uint64)
+    inner = at[:ends[open_ones - 1] if open_ones else 0]  # shingles are sorted, so those of the first segments come first
+    less = (mix(salted[inner] - mixed[:len(inner)]) & ~np.uint64(3)) | (depth[inner] > 1).astype(np.uint64)
     return np.concatenate([whole, less])
 
 
@@ -134,7 +139,9 @@ def set_keys(shingles: np.ndarray, common: np.ndarray) -> np.ndarray:
     size = len(shingles)
     own = int(np.searchsorted(_band_starts(), size, side="right")) - 1
     top = int(np.searchsorted(_band_starts(), size * DENOMINATOR // NUMERATOR, side="right")) - 1
-    return np.concatenate([_segment_keys(shingles, band, band == own, rare) for band in range(own, top + 1)])
+    mixed = mix(shingles)
+    sums = np.concatenate([[np.uint64(0)], np.cumsum(mixed)])
+    return np.concatenate([_segment_keys(shingles, mixed, sums, band, band == own, rare) for band in range(own, top + 1)])
 
 
 def set_number(shingles: np.ndarray) -> int:
@@ -316,9 +323,10 @@ def _verified(pairs: DataFrame, docs: DataFrame, nodes: DataFrame) -> DataFrame:
 def _crossing(rows: pa.Table, nearest: bool) -> pa.Table:
     """Of the sets that meet, the pairs in different components that their bitmaps do not rule out.
 
-    The rows of a meeting follow one another.  In it, sets of side 0 are compared with
-    those of side 1, sets of side 2 with each other.  With ``nearest``, each compared
-    set names just its nearest partner."""
+    The rows of a meeting follow one another, those of sets that search first.  In it,
+    sets of side 0 are compared with those of side 1, sets of side 2 with each other;
+    sets that do not search only with those that do.  With ``nearest``, each compared set
+    names just its nearest partner."""
     meeting, node, label, size, searches, side = (rows[c].to_numpy() for c in ("meeting", "a", "label", "n", "searches", "side"))
     packed = rows["bitmap"].to_pylist()
     words = np.array([len(x) for x in packed]) // 8
@@ -332,14 +340,15 @@ def _crossing(rows: pa.Table, nearest: bool) -> pa.Table:
 
     first = np.flatnonzero(np.diff(meeting, prepend=~meeting[:1]))
     held = np.diff(np.append(first, len(meeting)))
-    start, held = np.repeat(first, held), np.repeat(held, held)
+    searchers = np.add.reduceat(searches.astype(np.int64), first)
+    start, held = np.repeat(first, held), np.where(searches, np.repeat(held, held), np.repeat(searchers, held))
     compared = np.flatnonzero(side != 1)
     step = np.cumsum((held * words)[compared]) // STEP_WORDS
     found = [np.zeros((2, 0), np.int64)]
     for some in np.split(compared, np.flatnonzero(np.diff(step)) + 1):
         a, b = np.repeat(some, held[some]), spread(start[some], held[some])
         most = (size[a] + size[b]) * (DENOMINATOR - NUMERATOR) // (DENOMINATOR + NUMERATOR)
-        fits = (np.abs(size[a] - size[b]) <= most) & (label[a] != label[b]) & (searches[a] | searches[b]) & (side[b] != 0)
+        fits = (np.abs(size[a] - size[b]) <= most) & (label[a] != label[b]) & (side[b] != 0)
         a, b, most = a[fits], b[fits], most[fits]
         apart, narrow = np.zeros(len(a), np.int64), np.minimum(words[a], words[b])
         for width in np.unique(narrow).tolist():
@@ -359,8 +368,9 @@ def _unsettled(members: DataFrame, labels: DataFrame, nodes: DataFrame, nearest:
 
     The sets in a key's largest component and those outside it are dealt into
     parts of some ``PART_SETS`` each.  Every part from outside meets every other
-    part, two at a time, so no meeting holds more than two parts.  Small meetings
-    are compared together, up to as many sets."""
+    part, two at a time, so no meeting holds more than two parts.  Where one part is
+    not enough, the sets that search, often few, have parts of their own, and parts
+    without any do not meet.  Small meetings are compared together, up to as many sets."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest: list[pa.RecordBatch] = []
         for batch in chain(batches, [None]):
@@ -382,28 +392,39 @@ def _unsettled(members: DataFrame, labels: DataFrame, nodes: DataFrame, nearest:
 
     labelled = members.join(labels, members["a"] == labels["node"], "left").select(
         "shared", "a", "searches", F.coalesce("label", "a").alias("label"))
-    held = labelled.groupBy("shared", "label").agg(F.count("*").alias("held"))
-    largest = held.groupBy("shared").agg(F.max_by("label", "held").alias("largest"), F.max("held").alias("inside"),
-                                         F.sum("held").alias("held"), F.count("*").alias("labels")).where("labels > 1")
-    parts = {"home_parts": F.ceil(F.col("inside") / PART_SETS).cast("int"),
-             "guest_parts": F.ceil((F.col("held") - F.col("inside")) / PART_SETS).cast("int")}
+    held = labelled.groupBy("shared", "label").agg(F.count("*").alias("held"), F.count_if("searches").alias("searching"))
+    largest = held.groupBy("shared").agg(
+        F.max_by(F.struct("label", "held", "searching"), F.struct("held", "label")).alias("home"),
+        F.sum("held").alias("held"), F.sum("searching").alias("searching"), F.count("*").alias("labels")).where("labels > 1")
+
+    def parts(name: str, held: Column, searching: Column) -> dict[str, Column]:
+        """How many parts a side has, and how many of them, the first ones, may hold sets that search."""
+        one = held <= PART_SETS
+        active = F.when(one, 1).otherwise(F.ceil(searching / PART_SETS)).cast("int")
+        return {f"{name}_active": active, f"{name}_parts": active + F.when(one, 0).otherwise(F.ceil((held - searching) / PART_SETS)).cast("int")}
+    sides = largest.select("shared", F.col("home.label").alias("largest"), *(c.alias(name) for name, c in {
+        **parts("home", F.col("home.held"), F.col("home.searching")),
+        **parts("guest", F.col("held") - F.col("home.held"), F.col("searching") - F.col("home.searching"))}.items()))
     full = nodes.select(F.col("node").alias("a"), "n", "bitmap")
     guest = F.col("label") != F.col("largest")
-    mixed = (labelled.join(largest, "shared").withColumns(parts)
-             .withColumn("own", F.pmod(F.xxhash64("a"), F.when(guest, F.col("guest_parts")).otherwise(F.col("home_parts"))).cast("int")))
-
-    def meetings(count: str, part: Callable[[Column], Column], other: Callable[[Column], Column], side: Callable[[Column], Column]) -> Column:
-        return F.transform(F.sequence(F.lit(0), F.col(count) - 1), lambda x: F.struct(
+    active, count = (F.when(guest, F.col(f"guest_{c}")).otherwise(F.col(f"home_{c}")) for c in ("active", "parts"))
+    idle = ~F.col("searches") & (count > active)
+    mixed = labelled.join(sides, "shared").withColumn("own", (
+        F.when(idle, active + F.pmod(F.xxhash64("a"), count - active)).otherwise(F.pmod(F.xxhash64("a"), active))).cast("int"))
+
+    def meetings(name: str, part: Callable[[Column], Column], other: Callable[[Column], Column], side: Callable[[Column], Column]) -> Column:
+        partners = F.when(own < active, F.col(f"{name}_parts")).otherwise(F.col(f"{name}_active"))
+        return F.transform(F.slice(F.sequence(F.lit(0), partners), F.lit(1), partners), lambda x: F.struct(
             part(x).alias("part"), other(x).alias("other"), side(x).alias("side")))
     own = F.col("own")
     # parts of the largest component count from 0 up, parts from outside, where they are the other one, from -1 down
-    at_home = meetings("guest_parts", lambda x: x, lambda x: own, lambda x: F.lit(1))
-    visits = meetings("home_parts", lambda x: own, lambda x: x, lambda x: F.lit(0))
-    outside = meetings("guest_parts", lambda x: F.greatest(own, x), lambda x: -1 - F.least(own, x),
+    at_home = meetings("guest", lambda x: x, lambda x: own, lambda x: F.lit(1))
+    visits = meetings("home", lambda x: own, lambda x: x, lambda x: F.lit(0))
+    outside = meetings("guest", lambda x: F.greatest(own, x), lambda x: -1 - F.least(own, x),
                        lambda x: F.when(own == x, 2).when(own > x, 0).otherwise(1))
     met = mixed.withColumn("met", F.explode(F.when(guest, F.concat(visits, outside)).otherwise(at_home)))
     meeting = F.xxhash64("shared", "met.part", "met.other").alias("meeting")
-    return (met.select(meeting, "met.side", "a", "label", "searches").join(full, "a").repartition("meeting").sortWithinPartitions("meeting")
+    return (met.select(meeting, "met.side", "a", "label", "searches").join(full, "a").repartition("meeting").sortWithinPartitions("meeting", F.desc("searches"))
             .mapInArrow(run, "a long, b long").distinct())
 
 

@@ -94,7 +94,8 @@ def shingle_set(text: str | None, width: int = SHINGLE_WORDS) -> np.ndarray:
     total = np.full(len(words) - n + 1, n, np.uint64)
     for i in range(n):
         total = total * np.uint64(_BASE) + words[i:len(words) - n + 1 + i]
-    return np.unique(mix(total))
+    found = np.sort(mix(total))
+    return found[np.append(True, found[1:] != found[:-1])]
 
 
 def spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

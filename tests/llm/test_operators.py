@@ -103,6 +103,21 @@ def test_many_small_crowded_keys_are_compared_together(spark, monkeypatch):
     assert len(calls) < 150
 
 
+def test_sets_that_do_not_search_never_meet(spark, monkeypatch):
+    import pyarrow as pa
+    monkeypatch.setattr(jaccard, "PART_SETS", 10)
+    members = spark.range(200).selectExpr("id as a", "7L as shared", "id % 67 = 3 as searches")
+    nodes = spark.range(200).selectExpr("id as node", "50L as n", "unhex(repeat('00', 16)) as bitmap")
+    searching = {3, 70, 137}
+    for joined in (0, 2, 60, 150):
+        labels = spark.range(joined).selectExpr("id as node", "0L as label")
+        found = {(r.a, r.b) for r in jaccard._unsettled(members, labels, nodes, False).collect()}
+        assert found == {(a, b) for b in range(joined or 1, 200) for a in range(b) if {a, b} & searching}
+    # each of the others is handed on once or twice, not once for every ten of them
+    monkeypatch.setattr(jaccard, "_crossing", lambda table, nearest: pa.table({"a": table["a"], "b": table["meeting"]}))
+    assert jaccard._unsettled(members, labels.limit(0), nodes, False).count() < 500
+
+
 def test_index_entries_take_eight_bytes(spark):
     import numpy as np
     common = np.zeros(0, np.uint64)
