@@ -37,7 +37,7 @@ from epiflow.llm.words import spread
 
 LEXICON_WORDS = 60_000
 LEAST_SHARE = 1e-5
-GROUP_CHARS = 2_000_000
+GROUP_CHARS = 1_000_000
 
 # white space as the vocabularies define it, which is less than what \s matches in Python
 BLANKS = r"\t-\r \x85\xa0  -     　"
@@ -306,12 +306,12 @@ class Codec:
         bounds = before[np.concatenate([[0], np.cumsum([len(p) for p in parts], dtype=np.int64)])]
         return pool[spread(starts[code], counts[code])], np.diff(bounds)
 
-    def written(self, ids: np.ndarray, counts: np.ndarray, names: Words) -> list[memoryview]:
-        """For every text, the names of its tokens joined by one blank."""
-        lengths = names.ends[ids] - names.starts[ids]
-        data = memoryview(names.data[spread(names.starts[ids], lengths)])
-        ends = np.concatenate([[0], np.cumsum(lengths)])[np.concatenate([[0], np.cumsum(counts)])].tolist()
-        return [data[a:max(b - 1, a)] for a, b in zip(ends[:-1], ends[1:], strict=True)]
+    def written(self, ids: np.ndarray, counts: np.ndarray, names: Words) -> Iterator[memoryview]:
+        """For every text, one at a time, the names of its tokens joined by one blank."""
+        ends = np.cumsum(counts).tolist()
+        for start, end in zip([0, *ends[:-1]], ends, strict=True):
+            starts = names.starts[ids[start:end]]
+            yield memoryview(names.data[spread(starts, names.ends[ids[start:end]] - starts)])[:-1]
 
     @functools.cached_property
     def numbers(self) -> Words:

@@ -170,6 +170,18 @@ def test_tokens_equal_the_vocabularys_own_encoder(spark):
     assert out == {i: len(own.encode(t or "", add_special_tokens=False).ids) for i, t in enumerate(texts)}
 
 
+def test_token_names_are_written_in_little_memory():
+    import tracemalloc
+    codec = bpe.Codec.from_vocabulary(entrypoints.default_vocabulary(), WORDS)
+    ids, counts = codec.encode_texts([prose(i, 300) for i in range(500)])
+    names = codec.names
+    tracemalloc.start()
+    size = sum(len(text) for text in codec.written(ids, counts, names))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert size > 500_000 > peak
+
+
 def test_toxicity_on_held_out_documents(spark):
     out = entrypoints.document_toxicity(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"))
     labels = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1", "labels.parquet"))
