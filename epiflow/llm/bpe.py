@@ -309,7 +309,7 @@ class Codec:
     def written(self, ids: np.ndarray, counts: np.ndarray, names: Words) -> Iterator[memoryview]:
         """For every text, one at a time, the names of its tokens joined by one blank."""
         ends = np.cumsum(counts).tolist()
-        for start, end in zip([0, *ends[:-1]], ends, strict=True):
+        for start, end in itertools.pairwise([0, *ends]):
             starts = names.starts[ids[start:end]]
             yield memoryview(names.data[spread(starts, names.ends[ids[start:end]] - starts)])[:-1]
 
@@ -383,7 +383,8 @@ def with_tokens(docs: DataFrame, codec: str, ids: bool = True) -> DataFrame:
             if size > GROUP_CHARS:
                 yield group
                 group, size = [], 0
-        yield group
+        if group:
+            yield group
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = shipped(codec)

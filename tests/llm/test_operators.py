@@ -170,6 +170,16 @@ def test_tokens_equal_the_vocabularys_own_encoder(spark):
     assert out == {i: len(own.encode(t or "", add_special_tokens=False).ids) for i, t in enumerate(texts)}
 
 
+def test_a_batch_may_end_with_a_full_group_of_texts(spark):
+    path = entrypoints.default_vocabulary()
+    texts = ["oak ash", "oak " * (bpe.GROUP_CHARS // 4 + 1)]
+    oak = bpe.Codec.from_vocabulary(path).encode("oak")
+    ids = " ".join(map(str, oak * (bpe.GROUP_CHARS // 4 + 1)))
+    out = {r.doc_id: r for r in bpe.encode_documents(documents(spark, texts).coalesce(1), path).collect()}
+    assert set(out) == {0, 1}
+    assert (out[1].n_tokens, out[1].ids_sha256) == (ids.count(" ") + 1, hashlib.sha256(ids.encode()).hexdigest())
+
+
 def test_token_names_are_written_in_little_memory():
     import tracemalloc
     codec = bpe.Codec.from_vocabulary(entrypoints.default_vocabulary(), WORDS)
